@@ -20,9 +20,11 @@ def with_total_flow(df: DataFrame) -> DataFrame:
     return df.withColumn("sum_flow", checked_add("up_flow", "down_flow", "sum_flow"))
 
 
-def flow_totals(flows: DataFrame, key: str = "phone") -> DataFrame:
-    """Per ``key``: summed ``up_flow`` and ``down_flow`` and their total."""
-    totals = flows.groupBy(key).agg(
+def flow_totals(flows: DataFrame, key: str | list[str] = "phone") -> DataFrame:
+    """Per ``key`` (one column or several): summed ``up_flow`` and ``down_flow``
+    and their total."""
+    keys = [key] if isinstance(key, str) else list(key)
+    totals = flows.groupBy(*keys).agg(
         checked_sum("up_flow", "up_flow").alias("up_flow"),
         checked_sum("down_flow", "down_flow").alias("down_flow"),
     )

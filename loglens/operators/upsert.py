@@ -1,22 +1,23 @@
 """A keyed table updated in place, one merge per batch of incoming rows.
 
 The table is Parquet, partitioned into ``buckets`` hash buckets of its key. A
-merge reads only the buckets the incoming rows touch, merges them, cuts the
-lineage with a checkpoint (the rows come from the files about to be replaced),
-and overwrites just those bucket folders with dynamic partition overwrite.
+merge reads only the buckets the incoming rows touch, merges them, writes the
+merged buckets to a staging table (they are read from the files about to be
+replaced, so the lineage must be cut), and overwrites just those bucket folders
+with dynamic partition overwrite.
 Applied batch ids are recorded in a ledger table next to the data, so running a
 batch again is a no-op.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loglens.session import checkpoint_root
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _LEDGER_SCHEMA = StructType([StructField("batch", StringType())])
@@ -26,7 +27,7 @@ class BucketedTable:
     """A Parquet table at ``path`` keyed by ``keys`` with ``schema`` columns."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 buckets: int = 16):
+                 buckets: int = 8):
         self.spark, self.path, self.keys, self.schema, self.buckets = (
             spark, path.rstrip("/"), list(keys), schema, buckets)
         self.data_path = f"{self.path}/data"
@@ -63,23 +64,27 @@ class BucketedTable:
             return set()
         return {r.batch for r in rows}
 
-    def merge(self, batch_id: str, incoming: DataFrame, merge: Merge) -> bool:
+    def merge(self, batch_id: str, incoming: DataFrame, merge: Merge,
+              applied: set[str] | None = None) -> bool:
         """Merge ``incoming`` (the table's columns) with ``merge(current, incoming)``
-        unless ``batch_id`` was applied already. Returns whether it ran."""
-        if batch_id in self.applied():
+        unless ``batch_id`` was applied already (pass ``applied`` to skip reading
+        the ledger again). Returns whether it ran."""
+        applied = self.applied() if applied is None else applied
+        if batch_id in applied:
             return False
-        checkpoint_root(self.spark)
-        inc = incoming.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
-        touched = [r[0] for r in inc.select("_bucket").distinct().collect()]
-        if touched:
-            current = self.read().where(F.col("_bucket").isin(touched)).drop("_bucket")
-            merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
-            merged = merged.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
-            (merged.repartition("_bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_bucket").parquet(self.data_path))
+        inc = incoming.withColumn("_bucket", self._bucket())
+        touched = inc.select("_bucket").distinct()
+        current = self.read().join(touched, "_bucket", "left_semi").drop("_bucket")
+        merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
+        stage = f"{self.path}/staging/batch={uuid.uuid4().hex}"
+        merged.withColumn("_bucket", self._bucket()).write.parquet(stage)
+        (self.spark.read.parquet(stage).repartition(self.buckets, "_bucket")
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.data_path))
         self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append").parquet(
             self.ledger_path)
+        applied.add(batch_id)
         return True
 
 

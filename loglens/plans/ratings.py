@@ -74,12 +74,13 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("rate").alias("avg_rate"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def latest_by_key(df: DataFrame) -> DataFrame:
-    """The valid rating with the greatest (ts, rate) per (user_id, movie_id)."""
+def latest_by_key(df: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """The valid rating with the greatest (ts, rate) per (user_id, movie_id) and
+    any ``extra_keys``."""
+    keys = list(extra_keys or []) + ["user_id", "movie_id"]
     best = F.max(F.struct("ts", "rate"))
-    per = valid_ratings(df).groupBy("user_id", "movie_id").agg(best.alias("_b"))
-    return per.select("user_id", "movie_id", F.col("_b.rate").alias("rate"),
-                      F.col("_b.ts").alias("ts"))
+    per = valid_ratings(df).groupBy(*keys).agg(best.alias("_b"))
+    return per.select(*keys, F.col("_b.rate").alias("rate"), F.col("_b.ts").alias("ts"))
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,22 +19,28 @@ RATING_SCHEMA = StructType([
 _DAY_IN_PATH = r"^/logs/flow/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
-def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 16) -> DataFrame:
+def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> DataFrame:
     """Merge each day's log files (by the date in their path) into a per-phone
-    totals table, day by day; days already merged are skipped. Invalid lines of
-    each day are set aside under ``rejected/day=...``."""
+    totals table, day by day; days already merged are skipped.
+
+    One pass over the log totals every (day, phone) and writes them partitioned
+    by day, with the invalid lines set aside beside them; each daily merge then
+    reads only its own day's folder.
+    """
     spark = lines.sparkSession
     target = BucketedTable(spark, f"{target_dir}/totals", ["phone"],
                            StructType(TOTALS_SCHEMA.fields[:3]), buckets)
-    dated = lines.withColumn("_day", F.regexp_extract("file_path", _DAY_IN_PATH, 1))
-    days = sorted(r[0] for r in dated.select("_day").distinct().collect())
+    dated = lines.withColumn("day", F.regexp_extract("file_path", _DAY_IN_PATH, 1))
+    daily_path = f"{target_dir}/daily"
+    total_by_phone(valid_flows(dated), key=["day", "phone"]).drop("sum_flow").write.partitionBy(
+        "day").parquet(daily_path)
+    rejected_lines(dated).write.parquet(f"{target_dir}/rejected")
+    daily = spark.read.parquet(daily_path)
+    days = sorted(r[0] for r in daily.select("day").distinct().collect())
     merge = add_merge(["phone"], ["up_flow", "down_flow"])
+    applied = target.applied()
     for day in days:
-        todays = dated.where(F.col("_day") == day).drop("_day")
-        day_totals = total_by_phone(valid_flows(todays)).select("phone", "up_flow", "down_flow")
-        if target.merge(day, day_totals, merge):
-            rejected_lines(todays).write.mode("overwrite").parquet(
-                f"{target_dir}/rejected/day={day or 'undated'}")
+        target.merge(str(day), daily.where(F.col("day") == day).drop("day"), merge, applied)
     return target.table().withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
 
 
@@ -43,18 +49,22 @@ def flow_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_flow_days(flow_lines(spark, data_dir), run_dir(spark, "flow_totals_upsert"))
 
 
-def merge_rating_days(rates: DataFrame, target_dir: str, buckets: int = 16) -> DataFrame:
+def merge_rating_days(rates: DataFrame, target_dir: str, buckets: int = 8) -> DataFrame:
     """Merge valid ratings day by day (UTC day of ts) into a current-ratings table:
     a newer (ts, rate) replaces the stored row."""
     spark = rates.sparkSession
     target = BucketedTable(spark, f"{target_dir}/current", ["user_id", "movie_id"],
                            RATING_SCHEMA, buckets)
-    dated = rates.withColumn("_day", F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")))
-    days = sorted(r[0] for r in dated.select("_day").distinct().collect() if r[0] is not None)
+    dated = rates.withColumn("day", F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")))
+    daily_path = f"{target_dir}/daily"
+    latest_by_key(dated, extra_keys=["day"]).write.partitionBy("day").parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
+    days = sorted(str(r[0]) for r in daily.select("day").distinct().collect())
     merge = newest_merge(["user_id", "movie_id"], ["ts", "rate"])
+    applied = target.applied()
     for day in days:
-        todays = latest_by_key(dated.where(F.col("_day") == day).drop("_day"))
-        target.merge(day.isoformat(), todays, merge)
+        todays = daily.where(F.col("day") == day).select("user_id", "movie_id", "rate", "ts")
+        target.merge(day, todays, merge, applied)
     return target.table()
 
 
