@@ -52,3 +52,47 @@ def config_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("writes"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("deletes"),
         F.countDistinct("value").alias("distinct_values"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+SNAPSHOT_DIFF_SQL = """
+WITH o AS (SELECT key, value FROM config_snapshots WHERE snapshot = '2026-03-10'),
+n AS (SELECT key, value FROM config_snapshots WHERE snapshot = '2026-03-31')
+SELECT coalesce(o.key, n.key) AS key,
+       CASE WHEN o.key IS NULL THEN 'add' WHEN n.key IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.value AS old_value, n.value AS new_value
+FROM o FULL OUTER JOIN n ON o.key = n.key
+WHERE o.key IS NULL OR n.key IS NULL OR o.value IS DISTINCT FROM n.value
+"""
+
+WRITES_SQL = "WITH w AS (SELECT DISTINCT key, seq, value, ts FROM config_changes)\n"
+
+CHANGE_FEED_SQL = WRITES_SQL + """
+, p AS (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY seq) AS prev FROM w)
+SELECT key, seq,
+       CASE WHEN prev IS NULL AND value IS NOT NULL THEN 'add'
+            WHEN prev IS NOT NULL AND value IS NOT NULL THEN 'update'
+            WHEN prev IS NOT NULL AND value IS NULL THEN 'delete' END AS change,
+       value, prev AS previous_value
+FROM p WHERE value IS NOT NULL OR prev IS NOT NULL
+"""
+
+LATEST_STATE_SQL = WRITES_SQL + """
+SELECT key, value, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS r FROM w)
+WHERE r = 1 AND value IS NOT NULL
+"""
+
+STATE_AS_OF_SQL = WRITES_SQL + """
+SELECT key, value, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS r FROM w
+  WHERE ts < TIMESTAMPTZ '2026-03-15 00:00:00+00')
+WHERE r = 1 AND value IS NOT NULL
+"""
+
+CHANGE_COUNTS_SQL = WRITES_SQL + """
+SELECT key, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS writes,
+       count(*) FILTER (WHERE value IS NULL) AS deletes, count(DISTINCT value) AS distinct_values
+FROM w GROUP BY 1, 2
+"""

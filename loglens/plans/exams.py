@@ -59,3 +59,43 @@ def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("sheets"),
         F.count(F.when(F.col("route") == "pass", 1)).alias("passed"))
     return per.withColumn("pass_rate", F.col("passed").cast("double") / F.col("sheets"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+EXAM_PARSE_SQL = r"""
+WITH f AS (
+  SELECT file_path, line_no, line,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',') AS f
+  FROM exam_lines
+), p AS (
+  SELECT *, list_slice(f, 3, len(f)) AS raw FROM f
+), v AS (
+  SELECT *,
+    len(f) < 2 AS few,
+    len(list_filter(raw, lambda x: NOT regexp_full_match(x, '[+-]?[0-9]+') OR TRY_CAST(x AS INTEGER) IS NULL)) > 0 AS bad
+  FROM p
+), g AS (
+  SELECT file_path, line_no, f[1] AS course, f[2] AS name, CAST(len(raw) AS INTEGER) AS scores,
+    CASE WHEN len(raw) = 0 THEN 0
+         ELSE CAST(floor(list_sum(list_transform(raw, lambda x: CAST(x AS BIGINT))) / len(raw) + 0.5) AS BIGINT)
+    END AS avg_score
+  FROM v WHERE NOT few AND NOT bad
+)
+"""
+
+EXAM_MEANS_SQL = EXAM_PARSE_SQL + "SELECT * FROM g"
+
+EXAM_ROUTES_SQL = EXAM_PARSE_SQL + """
+SELECT course, name, avg_score, CASE WHEN avg_score >= 60 THEN 'pass' ELSE 'fail' END AS route FROM g
+"""
+
+EXAM_REJECTS_SQL = EXAM_PARSE_SQL.replace("\n), g AS (", "\n), unused AS (") + """
+SELECT file_path, line_no, line, CASE WHEN few THEN 'too_few_fields' ELSE 'bad_score' END AS reason
+FROM v WHERE few OR bad
+"""
+
+EXAM_PASS_RATES_SQL = EXAM_PARSE_SQL + """
+SELECT course, count(*) AS sheets, count(*) FILTER (WHERE avg_score >= 60) AS passed,
+       count(*) FILTER (WHERE avg_score >= 60) / count(*) AS pass_rate FROM g GROUP BY course
+"""

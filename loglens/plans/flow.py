@@ -360,3 +360,180 @@ def flow_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: in
     return model.transform(feats).select(
         "phone", F.col("cluster").cast("int"), "active_days", "mean_daily_lines",
         "mean_daily_bytes", "up_share")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+# Independent statements of what the jobs return, over views named after the tables.
+
+STRICT_LINES_SQL = r"""
+WITH split_lines AS (
+  SELECT file_path, line_no, line,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '\t+$', ''), chr(9)) AS f
+  FROM flow_lines
+), parsed AS (
+  SELECT *, len(f) AS nf,
+    CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS BIGINT) END AS up,
+    CASE WHEN regexp_full_match(f[10], '[+-]?[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END AS down,
+    CASE WHEN regexp_full_match(replace(f[1], ' ', ''), '[+-]?[0-9]+')
+         THEN TRY_CAST(replace(f[1], ' ', '') AS BIGINT) END AS t_ms
+  FROM split_lines
+), valid AS (
+  SELECT *, f[2] AS phone FROM parsed WHERE nf >= 10 AND up IS NOT NULL AND down IS NOT NULL
+), timed AS (
+  SELECT *, make_timestamp(t_ms * 1000) AS t FROM valid WHERE t_ms IS NOT NULL
+)
+"""
+
+PHONE_TOTALS_SQL = STRICT_LINES_SQL + """
+SELECT phone, CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow,
+       CAST(sum(up) + sum(down) AS BIGINT) AS sum_flow
+FROM valid GROUP BY phone
+"""
+
+RANKED_PHONE_TOTALS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sum_flow DESC, phone) AS BIGINT) AS position, *
+FROM (""" + PHONE_TOTALS_SQL + ")"
+
+RAGGED_PHONE_TOTALS_SQL = r"""
+WITH r AS (
+  SELECT list_filter(string_split(regexp_replace(line, '\r$', ''), chr(9)), lambda x: x <> '') AS f
+  FROM flow_lines
+), p AS (
+  SELECT f[2] AS phone,
+    CASE WHEN regexp_full_match(f[len(f) - 2], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 2] AS BIGINT) END AS up,
+    CASE WHEN regexp_full_match(f[len(f) - 1], '[+-]?[0-9]+') THEN TRY_CAST(f[len(f) - 1] AS BIGINT) END AS down
+  FROM r WHERE len(f) >= 3
+)
+SELECT phone, CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow,
+       CAST(sum(up) + sum(down) AS BIGINT) AS sum_flow
+FROM p WHERE up IS NOT NULL AND down IS NOT NULL GROUP BY phone
+"""
+
+BUCKETED_PHONE_TOTALS_SQL = """
+SELECT *, CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
+       WHEN '138' THEN 3 WHEN '139' THEN 4 ELSE 5 END AS INTEGER) AS bucket
+FROM (""" + PHONE_TOTALS_SQL + ")"
+
+REJECTED_LINES_SQL = STRICT_LINES_SQL + """
+SELECT file_path, line_no, line,
+       CASE WHEN nf < 10 THEN 'short' ELSE 'not_integer' END AS reason
+FROM parsed WHERE nf < 10 OR up IS NULL OR down IS NULL
+"""
+
+DAILY_PHONE_TOTALS_SQL = STRICT_LINES_SQL + """
+SELECT phone, CAST(t AS DATE) AS day, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up_flow,
+       CAST(sum(down) AS BIGINT) AS down_flow, CAST(sum(up) + sum(down) AS BIGINT) AS sum_flow
+FROM timed GROUP BY 1, 2
+"""
+
+HOURLY_TRAFFIC_SQL = STRICT_LINES_SQL + """
+SELECT date_trunc('hour', t) AS hour_start, count(*) AS lines, count(DISTINCT phone) AS phones,
+       CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow
+FROM timed GROUP BY 1
+"""
+
+HOURLY_WINDOWS_SQL = STRICT_LINES_SQL + """
+SELECT date_trunc('hour', t) AS hour_start, count(*) AS lines,
+       CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow
+FROM timed GROUP BY 1
+"""
+
+TOP_HOSTS_SQL = STRICT_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, host) AS INTEGER) AS rank, host, bytes, lines
+FROM (SELECT translate(f[5], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+             CAST(sum(up + down) AS BIGINT) AS bytes, count(*) AS lines
+      FROM valid WHERE f[5] <> '' GROUP BY 1)
+ORDER BY bytes DESC, host LIMIT 20
+"""
+
+ACCESS_POINT_TOTALS_SQL = STRICT_LINES_SQL + """
+SELECT upper(split_part(f[3], ':', 1)) AS access_point, count(*) AS lines,
+       count(DISTINCT phone) AS phones, CAST(sum(up + down) AS BIGINT) AS sum_flow
+FROM valid GROUP BY 1
+"""
+
+STATUS_COUNTS_SQL = STRICT_LINES_SQL + """
+SELECT CASE WHEN nf >= 11 THEN f[11] END AS status, count(*) AS lines FROM valid GROUP BY 1
+"""
+
+DUPLICATE_LINES_SQL = r"""
+SELECT file_path, line, count(*) AS copies FROM flow_lines
+WHERE NOT regexp_full_match(line, '[ \t\r]*')
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+LATE_LINES_SQL = STRICT_LINES_SQL + r"""
+, files AS (
+  SELECT *, epoch_ms(strptime(regexp_extract(file_path, '^/logs/flow/([0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2})/', 1),
+                              '%Y-%m-%d/%H')) AS file_ms
+  FROM timed WHERE regexp_matches(file_path, '^/logs/flow/[0-9]{4}-[0-9]{2}-[0-9]{2}/[0-9]{2}/')
+)
+SELECT file_path, line_no, phone, t AS event_time, file_ms - t_ms AS lateness_ms
+FROM files WHERE t_ms < file_ms
+"""
+
+SESSIONS_SQL = STRICT_LINES_SQL + """
+, gaps AS (
+  SELECT phone, t_ms, up, down,
+         CASE WHEN lag(t_ms) OVER w IS NULL OR t_ms - lag(t_ms) OVER w > 1800000 THEN 1 ELSE 0 END AS s
+  FROM timed WINDOW w AS (PARTITION BY phone ORDER BY t_ms)
+), numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY phone ORDER BY t_ms ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
+)
+SELECT phone, make_timestamp(min(t_ms) * 1000) AS session_start,
+       make_timestamp(max(t_ms) * 1000) AS session_end, count(*) AS lines,
+       CAST(sum(up) AS BIGINT) AS up_flow, CAST(sum(down) AS BIGINT) AS down_flow
+FROM numbered GROUP BY phone, sid
+"""
+
+IP_COUNT_SQL = STRICT_LINES_SQL + """
+SELECT phone, count(DISTINCT CASE WHEN f[4] <> '' THEN f[4] END) AS ips, count(*) AS lines
+FROM valid GROUP BY phone
+"""
+
+PHONE_PERCENTILE_SQL = """
+SELECT phone, sum_flow, percent_rank() OVER (ORDER BY sum_flow) AS pct_rank
+FROM (""" + PHONE_TOTALS_SQL + ")"
+
+PREFIX_BUCKETS_SQL = STRICT_LINES_SQL + """
+SELECT bucket, count(*) AS lines, count(DISTINCT phone) AS phones, CAST(sum(up + down) AS BIGINT) AS sum_flow,
+       sum(up + down) / sum(sum(up + down)) OVER () AS share
+FROM (SELECT *, CAST(CASE substr(phone, 1, 3) WHEN '135' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
+             WHEN '138' THEN 3 WHEN '139' THEN 4 ELSE 5 END AS INTEGER) AS bucket FROM valid)
+GROUP BY bucket
+"""
+
+PARSER_DISAGREEMENT_SQL = r"""
+WITH s AS (
+  SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS body FROM flow_lines
+), p AS (
+  SELECT file_path, line_no,
+         string_split(regexp_replace(body, '\t+$', ''), chr(9)) AS sf,
+         list_filter(string_split(body, chr(9)), lambda x: x <> '') AS rf
+  FROM s
+), v AS (
+  SELECT file_path, line_no, sf, rf,
+    CASE WHEN regexp_full_match(sf[9], '[+-]?[0-9]+') THEN TRY_CAST(sf[9] AS BIGINT) END AS su,
+    CASE WHEN regexp_full_match(sf[10], '[+-]?[0-9]+') THEN TRY_CAST(sf[10] AS BIGINT) END AS sd,
+    CASE WHEN len(rf) >= 3 AND regexp_full_match(rf[len(rf) - 2], '[+-]?[0-9]+') THEN TRY_CAST(rf[len(rf) - 2] AS BIGINT) END AS ru,
+    CASE WHEN len(rf) >= 3 AND regexp_full_match(rf[len(rf) - 1], '[+-]?[0-9]+') THEN TRY_CAST(rf[len(rf) - 1] AS BIGINT) END AS rd
+  FROM p
+), t AS (
+  SELECT file_path, line_no,
+    CASE WHEN len(sf) >= 10 AND su IS NOT NULL AND sd IS NOT NULL THEN sf[2] END AS strict_phone,
+    CASE WHEN len(sf) >= 10 AND su IS NOT NULL AND sd IS NOT NULL THEN su END AS strict_up,
+    CASE WHEN len(sf) >= 10 AND su IS NOT NULL AND sd IS NOT NULL THEN sd END AS strict_down,
+    CASE WHEN ru IS NOT NULL AND rd IS NOT NULL THEN rf[2] END AS ragged_phone,
+    CASE WHEN ru IS NOT NULL AND rd IS NOT NULL THEN ru END AS ragged_up,
+    CASE WHEN ru IS NOT NULL AND rd IS NOT NULL THEN rd END AS ragged_down
+  FROM v
+)
+SELECT * FROM t
+WHERE strict_phone IS DISTINCT FROM ragged_phone OR strict_up IS DISTINCT FROM ragged_up
+   OR strict_down IS DISTINCT FROM ragged_down
+"""
+
+HEAVY_HITTERS_SQL = STRICT_LINES_SQL + """
+SELECT phone, count(*) AS est_lines FROM valid GROUP BY phone
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
+"""

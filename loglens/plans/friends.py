@@ -106,3 +106,62 @@ def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of people whose friend lists largely overlap (Jaccard, MinHash)."""
     return graph.similar_pairs(edges(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+EDGES_SQL = """
+WITH e AS (
+  SELECT DISTINCT person, friend FROM (SELECT person, unnest(friends) AS friend FROM friend_lists)
+  WHERE friend IS NOT NULL AND friend <> ''
+)
+"""
+
+FRIEND_EDGES_SQL = EDGES_SQL + "SELECT person, friend FROM e"
+
+INVERTED_LISTS_SQL = EDGES_SQL + """
+SELECT friend, list_sort(list(person)) AS persons FROM e GROUP BY friend
+"""
+
+SHARED_PAIRS_SQL = EDGES_SQL + """
+SELECT a.person AS person_a, b.person AS person_b, a.friend
+FROM e a JOIN e b ON a.friend = b.friend AND a.person < b.person
+"""
+
+COMMON_FRIENDS_SQL = EDGES_SQL + """
+SELECT a.person AS person_a, b.person AS person_b, list_sort(list(a.friend)) AS friends
+FROM e a JOIN e b ON a.friend = b.friend AND a.person < b.person GROUP BY 1, 2
+"""
+
+MUTUAL_SQL = EDGES_SQL + """
+SELECT a.person AS person_a, a.friend AS person_b
+FROM e a JOIN e b ON a.person = b.friend AND a.friend = b.person WHERE a.person < a.friend
+"""
+
+DEGREES_SQL = EDGES_SQL + """
+, n AS (SELECT person AS name FROM friend_lists UNION SELECT friend FROM e)
+SELECT n.name, coalesce(o.d, 0) AS out_degree, coalesce(i.d, 0) AS in_degree FROM n
+LEFT JOIN (SELECT person AS name, count(*) AS d FROM e GROUP BY 1) o ON n.name = o.name
+LEFT JOIN (SELECT friend AS name, count(*) AS d FROM e GROUP BY 1) i ON n.name = i.name
+"""
+
+RECOMMENDATIONS_SQL = EDGES_SQL + """
+, c AS (
+  SELECT a.person AS person, b.person AS candidate, count(*) AS common
+  FROM e a JOIN e b ON a.friend = b.friend AND a.person <> b.person GROUP BY 1, 2
+), fresh AS (
+  SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.person = c.person AND e.friend = c.candidate)
+)
+SELECT person, CAST(rank AS INTEGER) AS rank, candidate, common FROM (
+  SELECT *, row_number() OVER (PARTITION BY person ORDER BY common DESC, candidate) AS rank FROM fresh)
+WHERE rank <= 10
+"""
+
+TRIANGLES_SQL = EDGES_SQL + """
+, u AS (SELECT DISTINCT least(person, friend) AS x, greatest(person, friend) AS y FROM e
+        WHERE person <> friend),
+t AS (SELECT a.x AS p, a.y AS q, b.y AS r FROM u a JOIN u b ON a.x = b.x AND a.y < b.y
+      JOIN u c ON c.x = a.y AND c.y = b.y)
+SELECT name, count(*) AS triangles FROM (
+  SELECT p AS name FROM t UNION ALL SELECT q FROM t UNION ALL SELECT r FROM t) GROUP BY name
+"""

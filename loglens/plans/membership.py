@@ -41,3 +41,41 @@ def hour_grid(spark: SparkSession, start: str = MONTH_START, hours: int = MONTH_
 def live_member_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live nodes at the end of every hour of March 2026."""
     return membership.live_count_per_hour(node_events(spark, data_dir), hour_grid(spark))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+EVENTS_SQL = "WITH ev AS (SELECT DISTINCT node, seq, is_up, ts FROM node_events WHERE is_up IS NOT NULL)\n"
+
+LIVE_MEMBERS_SQL = EVENTS_SQL + """
+SELECT node, seq, ts FROM (SELECT *, row_number() OVER (PARTITION BY node ORDER BY seq DESC) AS r FROM ev)
+WHERE r = 1 AND is_up
+"""
+
+MEMBER_STATES_SQL = EVENTS_SQL + """
+SELECT node, is_up, seq FROM (SELECT *, row_number() OVER (PARTITION BY node ORDER BY seq DESC) AS r FROM ev)
+WHERE r = 1
+"""
+
+FLAPS_SQL = EVENTS_SQL + """
+SELECT node, count(*) AS events,
+       count(*) FILTER (WHERE prev AND NOT is_up) AS downs,
+       count(*) FILTER (WHERE NOT prev AND is_up) AS ups
+FROM (SELECT *, lag(is_up) OVER (PARTITION BY node ORDER BY seq) AS prev FROM ev) GROUP BY node
+"""
+
+UP_INTERVALS_SQL = EVENTS_SQL + """
+, p AS (SELECT *, lag(is_up) OVER (PARTITION BY node ORDER BY seq) AS prev FROM ev),
+b AS (SELECT node, seq, ts, is_up FROM p WHERE (is_up AND (prev IS NULL OR NOT prev)) OR (NOT is_up AND prev)),
+l AS (SELECT *, lead(ts) OVER (PARTITION BY node ORDER BY seq) AS nxt FROM b)
+SELECT node, ts AS start_ts, nxt AS end_ts FROM l WHERE is_up
+"""
+
+LIVE_HOURLY_SQL = EVENTS_SQL + """
+, h AS (SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00' + INTERVAL (i) HOUR AS hour_start
+        FROM range(744) t(i))
+SELECT h.hour_start, count(s.node) AS live_nodes FROM h LEFT JOIN LATERAL (
+  SELECT node FROM (SELECT node, is_up, row_number() OVER (PARTITION BY node ORDER BY seq DESC) AS r
+                    FROM ev WHERE ts < h.hour_start + INTERVAL 1 HOUR) WHERE r = 1 AND is_up) s ON TRUE
+GROUP BY h.hour_start
+"""

@@ -138,3 +138,57 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
     return named.join(titles, "movie_id", "left").select(
         "user_id", F.col("rank").cast("int"), "movie_id", "movie_name",
         F.col("score").cast("double"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+MOVIE_KEYS_SQL = """
+WITH m AS (SELECT movie_id, count(*) AS copies, min(movie_name) AS movie_name,
+                  min(movie_type) AS movie_type FROM movies GROUP BY movie_id)
+"""
+
+ENRICHED_RATINGS_SQL = MOVIE_KEYS_SQL + """
+SELECT r.movie_id, r.user_id, r.rate, m.movie_name, m.movie_type, r.ts
+FROM ratings r JOIN m ON r.movie_id = m.movie_id WHERE m.copies = 1
+"""
+
+ENRICHED_KEEP_MISSING_SQL = MOVIE_KEYS_SQL + """
+SELECT r.movie_id, r.user_id, r.rate,
+       CASE WHEN m.copies = 1 THEN m.movie_name END AS movie_name,
+       CASE WHEN m.copies = 1 THEN m.movie_type END AS movie_type, r.ts
+FROM ratings r LEFT JOIN m ON r.movie_id = m.movie_id
+"""
+
+LOOKUP_MISSES_SQL = MOVIE_KEYS_SQL + """
+SELECT r.user_id, r.movie_id, r.rate, r.ts,
+       CASE WHEN m.copies IS NULL THEN 'unknown' ELSE 'ambiguous' END AS reason
+FROM ratings r LEFT JOIN m ON r.movie_id = m.movie_id WHERE m.copies IS NULL OR m.copies > 1
+"""
+
+VALID_RATINGS_SQL = "WITH v AS (SELECT * FROM ratings WHERE rate BETWEEN 1 AND 5)\n"
+
+MOVIE_STATS_SQL = VALID_RATINGS_SQL + """
+SELECT movie_id, count(*) AS ratings, count(DISTINCT user_id) AS users, avg(rate) AS avg_rate
+FROM v GROUP BY movie_id
+"""
+
+USER_STATS_SQL = VALID_RATINGS_SQL + """
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rate) AS avg_rate,
+       min(ts) AS first_ts, max(ts) AS last_ts FROM v GROUP BY user_id
+"""
+
+LATEST_RATINGS_SQL = VALID_RATINGS_SQL + """
+SELECT user_id, movie_id, rate, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rate DESC) AS r FROM v)
+WHERE r = 1
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = VALID_RATINGS_SQL + """
+, g AS (SELECT DISTINCT movie_id, unnest(string_split(movie_type, '|')) AS genre FROM movies),
+c AS (SELECT movie_id, count(*) AS ratings FROM v GROUP BY movie_id)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, ratings FROM (
+  SELECT g.genre, c.movie_id, c.ratings,
+         row_number() OVER (PARTITION BY g.genre ORDER BY c.ratings DESC, c.movie_id) AS rank
+  FROM (SELECT DISTINCT * FROM g WHERE genre <> '') g JOIN c ON g.movie_id = c.movie_id)
+WHERE rank <= 10
+"""

@@ -94,3 +94,42 @@ def score_histogram(spark: SparkSession, data_dir: str, width: int = 10) -> Data
     band = (F.floor(F.col("score") / width) * width).cast("int")
     return scored(spark, data_dir).withColumn("band", band).groupBy("subject", "band").agg(
         F.count(F.lit(1)).alias("records"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+SCORED_SQL = "WITH s AS (SELECT * FROM score_records WHERE score IS NOT NULL AND NOT isnan(score))\n"
+
+TOP5_SCORES_SQL = SCORED_SQL + """
+SELECT subject, CAST(rank AS INTEGER) AS rank, name, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY score DESC, name) AS rank FROM s)
+WHERE rank <= 5
+"""
+
+TOP3_SCORES_SQL = TOP5_SCORES_SQL.replace("rank <= 5", "rank <= 3")
+
+SECONDARY_SORT_SQL = SCORED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY subject DESC, score DESC, name) AS BIGINT) AS position,
+       subject, name, score FROM s
+"""
+
+SUBJECT_STATS_SQL = SCORED_SQL + """
+SELECT subject, count(*) AS records, count(DISTINCT name) AS students, avg(score) AS avg_score,
+       min(score) AS min_score, max(score) AS max_score FROM s GROUP BY subject
+"""
+
+DENSE_RANK_SQL = SCORED_SQL + """
+SELECT subject, name, score,
+       CAST(dense_rank() OVER (PARTITION BY subject ORDER BY score DESC) AS INTEGER) AS dense_rank FROM s
+"""
+
+BEST_SUBJECT_SQL = SCORED_SQL + """
+SELECT name, subject, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY score DESC, subject) AS r FROM s)
+WHERE r = 1
+"""
+
+SCORE_BANDS_SQL = SCORED_SQL + """
+SELECT subject, CAST(floor(score / 10) * 10 AS INTEGER) AS band, count(*) AS records
+FROM s GROUP BY 1, 2
+"""
