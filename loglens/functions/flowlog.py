@@ -48,31 +48,34 @@ def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
     when either is not an integer within bigint, else null), ``access_point``,
     ``ip``, ``host``, ``status`` (null when there is no field 10), ``t_ms`` (field 0
     without spaces as epoch milliseconds) and ``event_time``.
+
+    Each intermediate is its own column, so the split and the number checks run
+    once per line however many outputs use them.
     """
-    f = "_strict_fields"
-    df = df.withColumn(f, strict_fields(line))
-    fc = F.col(f)
-    up = parse_long(F.get(fc, 8))
-    down = parse_long(F.get(fc, 9))
-    has_flows = F.size(fc) >= 10
-    ok = has_flows & up.isNotNull() & down.isNotNull()
-    t_ms = parse_long(F.regexp_replace(F.get(fc, 0), " ", ""))
+    f = F.col("_strict_fields")
+    parsed = (
+        df.withColumn("_strict_fields", strict_fields(line))
+        .withColumn("_up", parse_long(F.get(f, 8)))
+        .withColumn("_down", parse_long(F.get(f, 9)))
+        .withColumn("_has_flows", F.size(f) >= 10)
+    )
+    ok = F.col("_has_flows") & F.col("_up").isNotNull() & F.col("_down").isNotNull()
+    parsed = parsed.withColumn("is_valid", ok)
+    valid = F.col("is_valid")
     return (
-        df.withColumn("is_valid", ok)
-        .withColumn(
-            "reason",
-            F.when(~has_flows, F.lit("short")).when(~ok, F.lit("not_integer")),
-        )
-        .withColumn("phone", F.when(ok, F.get(fc, 1)))
-        .withColumn("up_flow", F.when(ok, up))
-        .withColumn("down_flow", F.when(ok, down))
-        .withColumn("access_point", F.get(fc, 2))
-        .withColumn("ip", F.get(fc, 3))
-        .withColumn("host", F.get(fc, 4))
-        .withColumn("status", F.get(fc, 10))
-        .withColumn("t_ms", t_ms)
+        parsed
+        .withColumn("reason", F.when(~F.col("_has_flows"), F.lit("short"))
+                    .when(~valid, F.lit("not_integer")))
+        .withColumn("phone", F.when(valid, F.get(f, 1)))
+        .withColumn("up_flow", F.when(valid, F.col("_up")))
+        .withColumn("down_flow", F.when(valid, F.col("_down")))
+        .withColumn("access_point", F.get(f, 2))
+        .withColumn("ip", F.get(f, 3))
+        .withColumn("host", F.get(f, 4))
+        .withColumn("status", F.get(f, 10))
+        .withColumn("t_ms", parse_long(F.regexp_replace(F.get(f, 0), " ", "")))
         .withColumn("event_time", millis_to_timestamp(F.col("t_ms")))
-        .drop(f)
+        .drop("_strict_fields", "_up", "_down", "_has_flows")
     )
 
 

@@ -43,9 +43,35 @@ def flow_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_flows(lines: DataFrame) -> DataFrame:
+    """Only the lines the strict parser accepts."""
     return parse_strict(lines).where("is_valid")
 
 
+def flows(lines: DataFrame) -> DataFrame:
+    """Every line with its strict parse; invalid lines have null phone and flows.
+
+    Aggregating jobs group these rows and then drop the groups without a valid
+    line (``valid_lines() > 0``). A filter on an aggregate result stays above the
+    aggregate, so each line is split and checked once; a row filter would be
+    pushed below the projections and repeat the parsing inside it.
+    """
+    return parse_strict(lines)
+
+
+def timed_flows(lines: DataFrame) -> DataFrame:
+    """Like ``flows``, with the flows also nulled on lines without a usable time."""
+    df = parse_strict(lines)
+    has_time = F.col("event_time").isNotNull()
+    return (df.withColumn("phone", F.when(has_time, F.col("phone")))
+            .withColumn("up_flow", F.when(has_time, F.col("up_flow")))
+            .withColumn("down_flow", F.when(has_time, F.col("down_flow"))))
+
+
+def valid_lines() -> F.Column:
+    """Count of valid lines in a group of ``flows`` rows."""
+    return F.count("up_flow")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines the strict parser rejects: ``file_path``, ``line_no``, ``line``, ``reason``."""
     return parse_strict(lines).where(~F.col("is_valid")).select(
@@ -63,10 +89,15 @@ def read_flow_totals(spark: SparkSession, path: str, recompute: bool = True) ->
 
 # --- totals jobs -------------------------------------------------------------
 
+def phone_totals(lines: DataFrame) -> DataFrame:
+    """Per-phone totals over the valid lines."""
+    return total_by_phone(flows(lines)).where(F.col("up_flow").isNotNull())
+
+
 def totals_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Per-phone totals written to ``out_dir/totals`` as text, invalid lines to
     ``out_dir/rejected``; returns the totals read back from the text."""
-    write_delimited(total_by_phone(valid_flows(lines)), f"{out_dir}/totals", TOTAL_COLUMNS)
+    write_delimited(phone_totals(lines), f"{out_dir}/totals", TOTAL_COLUMNS)
     rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     return read_flow_totals(lines.sparkSession, f"{out_dir}/totals", recompute=False)
 
@@ -78,7 +109,7 @@ def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_totals_job(lines: DataFrame, out_dir: str) -> DataFrame:
     parsed = parse_ragged(lines)
-    totals = total_by_phone(parsed.where("is_valid"))
+    totals = total_by_phone(parsed).where(F.col("up_flow").isNotNull())
     write_delimited(totals, f"{out_dir}/totals", TOTAL_COLUMNS)
     parsed.where(~F.col("is_valid")).select("file_path", "line_no", "line").write.mode(
         "overwrite").parquet(f"{out_dir}/rejected")
@@ -93,7 +124,7 @@ def flow_totals_ragged(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Totals then one global ranking, in one lazy plan; the ranked rows are
     written in order as text and returned with their positions."""
-    ranked = sort_by_total_flow(total_by_phone(valid_flows(lines)))
+    ranked = sort_by_total_flow(phone_totals(lines))
     write_delimited(ranked, f"{out_dir}/ranked", TOTAL_COLUMNS)
     return ranked
 
@@ -113,7 +144,7 @@ def resort_totals_job(spark: SparkSession, totals_path: str, out_dir: str) -> Da
 
 def bucket_totals_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Totals with a phone-prefix bucket, one ``bucket=N`` folder per bucket."""
-    totals = total_by_phone(valid_flows(lines)).withColumn("bucket", prefix_bucket("phone"))
+    totals = phone_totals(lines).withColumn("bucket", prefix_bucket("phone"))
     path = f"{out_dir}/buckets"
     write_partitioned(totals, path, "bucket", ["phone"], TOTAL_COLUMNS)
     spark = lines.sparkSession
@@ -159,8 +190,6 @@ def flow_parser_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- per-phone, per-time and per-attribute reports ---------------------------
 
-def _timed(lines: DataFrame) -> DataFrame:
-    return valid_flows(lines).where(F.col("event_time").isNotNull())
 
 
 def _line_bytes() -> F.Column:
@@ -169,29 +198,30 @@ def _line_bytes() -> F.Column:
 
 def flow_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload, download and total bytes per phone per UTC day."""
-    df = _timed(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
+    df = timed_flows(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
     out = df.groupBy("phone", "day").agg(
-        F.count(F.lit(1)).alias("lines"),
+        valid_lines().alias("lines"),
         checked_sum("up_flow", "up_flow").alias("up_flow"),
-        checked_sum("down_flow", "down_flow").alias("down_flow"))
+        checked_sum("down_flow", "down_flow").alias("down_flow")).where(F.col("lines") > 0)
     return out.withColumn("sum_flow", checked_add("up_flow", "down_flow", "sum_flow"))
 
 
 def flow_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct phones and bytes per UTC hour of the line's own time."""
-    df = _timed(flow_lines(spark, data_dir)).withColumn(
+    df = timed_flows(flow_lines(spark, data_dir)).withColumn(
         "hour_start", utc_hour_of_millis(F.col("t_ms")))
     return df.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("phone").alias("phones"),
+        valid_lines().alias("lines"), F.countDistinct("phone").alias("phones"),
         checked_sum("up_flow", "up_flow").alias("up_flow"),
-        checked_sum("down_flow", "down_flow").alias("down_flow"))
+        checked_sum("down_flow", "down_flow").alias("down_flow")).where(F.col("lines") > 0)
 
 
 def flow_top_hosts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` hosts with the most bytes; hosts compared case-insensitively."""
-    df = valid_flows(flow_lines(spark, data_dir)).withColumn("host", ascii_lower("host"))
-    per_host = df.where(F.col("host") != "").groupBy("host").agg(
-        checked_sum(_line_bytes(), "bytes").alias("bytes"), F.count(F.lit(1)).alias("lines"))
+    df = flows(flow_lines(spark, data_dir)).withColumn("host", ascii_lower("host"))
+    per_host = df.groupBy("host").agg(
+        checked_sum(_line_bytes(), "bytes").alias("bytes"), valid_lines().alias("lines")).where(
+        (F.col("lines") > 0) & (F.col("host") != ""))
     top = per_host.orderBy(F.desc("bytes"), F.asc("host")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("bytes"), F.asc("host"))).cast("int")
     return top.select(rank.alias("rank"), "host", "bytes", "lines")
@@ -200,16 +230,16 @@ def flow_top_hosts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 def flow_access_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct phones and bytes per access point hardware address."""
     ap = F.upper(F.substring_index(F.col("access_point"), ":", 1))
-    df = valid_flows(flow_lines(spark, data_dir)).withColumn("access_point", ap)
+    df = flows(flow_lines(spark, data_dir)).withColumn("access_point", ap)
     return df.groupBy("access_point").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("phone").alias("phones"),
-        checked_sum(_line_bytes(), "sum_flow").alias("sum_flow"))
+        valid_lines().alias("lines"), F.countDistinct("phone").alias("phones"),
+        checked_sum(_line_bytes(), "sum_flow").alias("sum_flow")).where(F.col("lines") > 0)
 
 
 def flow_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per status code (null when the line has no status field)."""
-    return valid_flows(flow_lines(spark, data_dir)).groupBy("status").agg(
-        F.count(F.lit(1)).alias("lines"))
+    return flows(flow_lines(spark, data_dir)).groupBy("status").agg(
+        valid_lines().alias("lines")).where(F.col("lines") > 0)
 
 
 def flow_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +261,7 @@ def file_hour_start_ms(path: F.Column) -> F.Column:
 
 def flow_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines whose own time is before the hour of the file they arrived in."""
-    df = _timed(flow_lines(spark, data_dir)).withColumn(
+    df = valid_flows(flow_lines(spark, data_dir)).where(F.col("event_time").isNotNull()).withColumn(
         "_file_ms", file_hour_start_ms(F.col("file_path")))
     late = df.where(F.col("t_ms") < F.col("_file_ms"))
     return late.select("file_path", "line_no", "phone", "event_time",
@@ -240,7 +270,7 @@ def flow_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Per-phone sessions split at gaps of more than ``gap_minutes``."""
-    df = _timed(flow_lines(spark, data_dir))
+    df = valid_flows(flow_lines(spark, data_dir)).where(F.col("event_time").isNotNull())
     s = sessionize(df, "phone", "t_ms", gap_minutes * 60_000, ["up_flow", "down_flow"])
     return s.select("phone", millis_to_timestamp(F.col("session_start_ms")).alias("session_start"),
                     millis_to_timestamp(F.col("session_end_ms")).alias("session_end"),
@@ -249,15 +279,15 @@ def flow_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 
 def flow_ip_count_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-empty IP addresses and valid lines per phone."""
-    df = valid_flows(flow_lines(spark, data_dir))
+    df = flows(flow_lines(spark, data_dir)).withColumn(
+        "ip", F.when(F.col("is_valid") & (F.col("ip") != ""), F.col("ip")))
     return df.groupBy("phone").agg(
-        F.countDistinct(F.when(F.col("ip") != "", F.col("ip"))).alias("ips"),
-        F.count(F.lit(1)).alias("lines"))
+        F.countDistinct("ip").alias("ips"), valid_lines().alias("lines")).where(F.col("lines") > 0)
 
 
 def flow_phone_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's total bytes and percentile rank (ties share the lowest rank)."""
-    totals = total_by_phone(valid_flows(flow_lines(spark, data_dir))).select("phone", "sum_flow")
+    totals = phone_totals(flow_lines(spark, data_dir)).select("phone", "sum_flow")
     placed = with_global_position(totals, [F.asc("sum_flow")], "_pos", total="_n")
     first = placed.groupBy("sum_flow").agg(F.min("_pos").alias("_rank"))
     out = placed.join(first, "sum_flow")
@@ -268,10 +298,10 @@ def flow_phone_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_prefix_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines, distinct phones, bytes and byte share per phone-prefix bucket."""
-    df = valid_flows(flow_lines(spark, data_dir)).withColumn("bucket", prefix_bucket("phone"))
+    df = flows(flow_lines(spark, data_dir)).withColumn("bucket", prefix_bucket("phone"))
     per = df.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("phone").alias("phones"),
-        checked_sum(_line_bytes(), "sum_flow").alias("sum_flow"))
+        valid_lines().alias("lines"), F.countDistinct("phone").alias("phones"),
+        checked_sum(_line_bytes(), "sum_flow").alias("sum_flow")).where(F.col("lines") > 0)
     # At most six rows remain, so the total over all of them is cheap.
     total = F.sum("sum_flow").over(Window.partitionBy())
     return per.withColumn("share", F.col("sum_flow").cast("double") / total.cast("double"))
@@ -281,15 +311,17 @@ def phone_prefix_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_distinct_phones_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct phones per UTC day (1% relative error)."""
-    df = _timed(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
-    return df.groupBy("day").agg(F.approx_count_distinct("phone", rsd=0.01).alias("phones"))
+    df = timed_flows(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
+    return df.groupBy("day").agg(
+        F.approx_count_distinct("phone", rsd=0.01).alias("phones"), valid_lines().alias("_n")).where(
+        F.col("_n") > 0).drop("_n")
 
 
 def flow_traffic_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of bytes per line per UTC day."""
-    df = _timed(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
+    df = timed_flows(flow_lines(spark, data_dir)).withColumn("day", utc_day_of_millis(F.col("t_ms")))
     q = F.percentile_approx(_line_bytes(), [0.5, 0.9, 0.99], 10000)
-    per = df.groupBy("day").agg(q.alias("_q"))
+    per = df.groupBy("day").agg(q.alias("_q"), valid_lines().alias("_n")).where(F.col("_n") > 0)
     return per.select("day", *[F.col("_q")[i].cast("bigint").alias(n)
                                for i, n in enumerate(["p50", "p90", "p99"])])
 
@@ -301,20 +333,20 @@ def flow_heavy_hitters_approx(spark: SparkSession, data_dir: str, share: float =
     shuffle carries one row per phone per task; the line total is a scalar
     subquery. The reported counts are exact, well inside the allowed error.
     """
-    df = valid_flows(flow_lines(spark, data_dir)).select("phone")
-    n = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy("phone").agg(F.count(F.lit(1)).alias("est_lines"))
-    return counts.where(F.col("est_lines") >= F.lit(share) * n)
+    df = flows(flow_lines(spark, data_dir)).select("phone", "up_flow")
+    n = df.select(valid_lines()).scalar()
+    counts = df.groupBy("phone").agg(valid_lines().alias("est_lines"))
+    return counts.where((F.col("est_lines") > 0) & (F.col("est_lines") >= F.lit(share) * n))
 
 
 # --- profiles ------------------------------------------------------------------
 
 def daily_phone_features(lines: DataFrame) -> DataFrame:
-    df = _timed(lines).withColumn("day", utc_day_of_millis(F.col("t_ms")))
+    df = timed_flows(lines).withColumn("day", utc_day_of_millis(F.col("t_ms")))
     daily = df.groupBy("phone", "day").agg(
-        F.count(F.lit(1)).alias("lines"),
+        valid_lines().alias("lines"),
         checked_sum("up_flow", "up_flow").alias("up_flow"),
-        checked_sum("down_flow", "down_flow").alias("down_flow"))
+        checked_sum("down_flow", "down_flow").alias("down_flow")).where(F.col("lines") > 0)
     return daily.withColumn("sum_flow", checked_add("up_flow", "down_flow", "sum_flow"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from loglens.operators.traffic import flow_totals as total_by_phone
 from loglens.operators.upsert import BucketedTable, add_merge, newest_merge
-from loglens.plans.flow import TOTALS_SCHEMA, flow_lines, rejected_lines, valid_flows
+from loglens.plans.flow import TOTALS_SCHEMA, flow_lines, flows, rejected_lines
 from loglens.plans.ratings import latest_by_key, ratings
 from loglens.session import run_dir
 
@@ -32,8 +32,8 @@ def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> Data
                            StructType(TOTALS_SCHEMA.fields[:3]), buckets)
     dated = lines.withColumn("day", F.regexp_extract("file_path", _DAY_IN_PATH, 1))
     daily_path = f"{target_dir}/daily"
-    total_by_phone(valid_flows(dated), key=["day", "phone"]).drop("sum_flow").write.partitionBy(
-        "day").parquet(daily_path)
+    total_by_phone(flows(dated), key=["day", "phone"]).where(F.col("up_flow").isNotNull()).drop(
+        "sum_flow").write.partitionBy("day").parquet(daily_path)
     rejected_lines(dated).write.parquet(f"{target_dir}/rejected")
     daily = spark.read.parquet(daily_path)
     days = sorted(r[0] for r in daily.select("day").distinct().collect())
