@@ -69,9 +69,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     boundary = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry")).where(
         F.col("_carry").isNotNull())
-    joined = local.join(boundary, list(keys) + ["_bucket"], "left")
-    first = F.col(prefix + order).isNull()
+    joined = local.join(boundary, list(keys) + ["_bucket"], "left").withColumn(
+        "_first", F.col(prefix + order).isNull())
+    first = F.col("_first")
     for c in carried:
         joined = joined.withColumn(
             prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(prefix + c)))
-    return joined.drop("_bucket", "_carry")
+    return joined.drop("_bucket", "_carry", "_first")
