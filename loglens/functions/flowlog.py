@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.parsing import (
     parse_long,
+    parsed_columns,
     split_dropping_empty,
     split_dropping_trailing,
     strip_one_cr,
@@ -30,6 +31,8 @@ from loglens.functions.timeutil import millis_to_timestamp
 # of the phone map to these bucket numbers, anything else to DEFAULT_BUCKET.
 PREFIX_BUCKETS = {"135": 0, "136": 1, "137": 2, "138": 3, "139": 4}
 DEFAULT_BUCKET = 5
+STRICT_OUTPUTS = ["is_valid", "reason", "phone", "up_flow", "down_flow", "access_point", "ip",
+                  "host", "status", "t_ms", "event_time"]
 
 
 def strict_fields(line: Column | str = "line") -> Column:
@@ -40,7 +43,7 @@ def ragged_fields(line: Column | str = "line") -> Column:
     return split_dropping_empty(strip_one_cr(line), "\t")
 
 
-def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
+def parse_strict(df: DataFrame, line: str = "line", isolate: bool = True) -> DataFrame:
     """Add the strict parse of ``line``.
 
     Adds ``phone``, ``up_flow``, ``down_flow`` (null unless the line is valid),
@@ -50,8 +53,12 @@ def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
     without spaces as epoch milliseconds) and ``event_time``.
 
     Each intermediate is its own column, so the split and the number checks run
-    once per line however many outputs use them.
+    once per line however many outputs use them. With ``isolate`` the outputs
+    leave through ``parsed_columns`` so that later row filters do not repeat the
+    parse; without it, unused outputs are pruned, which suits jobs that only
+    aggregate and filter the aggregated rows.
     """
+    source = list(df.columns)
     f = F.col("_strict_fields")
     parsed = (
         df.withColumn("_strict_fields", strict_fields(line))
@@ -62,7 +69,7 @@ def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
     ok = F.col("_has_flows") & F.col("_up").isNotNull() & F.col("_down").isNotNull()
     parsed = parsed.withColumn("is_valid", ok)
     valid = F.col("is_valid")
-    return (
+    parsed = (
         parsed
         .withColumn("reason", F.when(~F.col("_has_flows"), F.lit("short"))
                     .when(~valid, F.lit("not_integer")))
@@ -75,27 +82,30 @@ def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
         .withColumn("status", F.get(f, 10))
         .withColumn("t_ms", parse_long(F.regexp_replace(F.get(f, 0), " ", "")))
         .withColumn("event_time", millis_to_timestamp(F.col("t_ms")))
-        .drop("_strict_fields", "_up", "_down", "_has_flows")
     )
+    if not isolate:
+        return parsed.drop("_strict_fields", "_up", "_down", "_has_flows")
+    return parsed_columns(parsed, source, STRICT_OUTPUTS)
 
 
-def parse_ragged(df: DataFrame, line: str = "line") -> DataFrame:
+def parse_ragged(df: DataFrame, line: str = "line", isolate: bool = True) -> DataFrame:
     """Add the ragged parse of ``line``: ``phone``, ``up_flow``, ``down_flow`` and
     ``is_valid`` (at least three non-empty fields and integer flows)."""
-    f = "_ragged_fields"
-    df = df.withColumn(f, ragged_fields(line))
-    fc = F.col(f)
-    n = F.size(fc)
-    up = parse_long(F.get(fc, n - 3))
-    down = parse_long(F.get(fc, n - 2))
-    ok = (n >= 3) & up.isNotNull() & down.isNotNull()
-    return (
-        df.withColumn("is_valid", ok)
-        .withColumn("phone", F.when(ok, F.get(fc, 1)))
-        .withColumn("up_flow", F.when(ok, up))
-        .withColumn("down_flow", F.when(ok, down))
-        .drop(f)
-    )
+    source = list(df.columns)
+    fc = F.col("_ragged_fields")
+    parsed = df.withColumn("_ragged_fields", ragged_fields(line)).withColumn("_n", F.size(fc))
+    n = F.col("_n")
+    parsed = (parsed.withColumn("_up", parse_long(F.get(fc, n - 3)))
+              .withColumn("_down", parse_long(F.get(fc, n - 2))))
+    ok = (n >= 3) & F.col("_up").isNotNull() & F.col("_down").isNotNull()
+    parsed = parsed.withColumn("is_valid", ok)
+    valid = F.col("is_valid")
+    parsed = (parsed.withColumn("phone", F.when(valid, F.get(fc, 1)))
+              .withColumn("up_flow", F.when(valid, F.col("_up")))
+              .withColumn("down_flow", F.when(valid, F.col("_down"))))
+    if not isolate:
+        return parsed.drop("_ragged_fields", "_n", "_up", "_down")
+    return parsed_columns(parsed, source, ["is_valid", "phone", "up_flow", "down_flow"])
 
 
 def prefix_bucket(phone: Column | str = "phone", mapping: dict[str, int] | None = None,

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.parsing import INTEGER_PATTERN, split_dropping_trailing, strip_one_cr
+from loglens.functions.parsing import (
+    INTEGER_PATTERN,
+    parsed_columns,
+    split_dropping_trailing,
+    strip_one_cr,
+)
 
 PASS_THRESHOLD = 60
 
@@ -18,19 +23,21 @@ PASS_THRESHOLD = 60
 def parse_exam(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``course``, ``name``, ``scores`` (array<int>), ``reason``
     ('too_few_fields', 'bad_score' or null) and ``is_valid``."""
-    f = "_exam_fields"
-    df = df.withColumn(f, split_dropping_trailing(strip_one_cr(line), ","))
-    fc = F.col(f)
-    raw = F.slice(fc, 3, F.greatest(F.size(fc) - 2, F.lit(0)))
-    good = F.forall(raw, lambda x: x.rlike(INTEGER_PATTERN) & x.try_cast("int").isNotNull())
-    few = F.size(fc) < 2
-    reason = F.when(few, F.lit("too_few_fields")).when(~good, F.lit("bad_score"))
-    return (df.withColumn("reason", reason)
-            .withColumn("is_valid", F.col("reason").isNull())
-            .withColumn("course", F.when(~few, F.get(fc, 0)))
-            .withColumn("name", F.when(~few, F.get(fc, 1)))
-            .withColumn("scores", F.when(F.col("is_valid"), F.transform(raw, lambda x: x.cast("int"))))
-            .drop(f))
+    source = list(df.columns)
+    fc = F.col("_exam_fields")
+    parsed = df.withColumn("_exam_fields", split_dropping_trailing(strip_one_cr(line), ","))
+    parsed = parsed.withColumn("_raw", F.slice(fc, 3, F.greatest(F.size(fc) - 2, F.lit(0))))
+    good = F.forall("_raw", lambda x: x.rlike(INTEGER_PATTERN) & x.try_cast("int").isNotNull())
+    parsed = parsed.withColumn("_few", F.size(fc) < 2).withColumn("_good", good)
+    few = F.col("_few")
+    reason = F.when(few, F.lit("too_few_fields")).when(~F.col("_good"), F.lit("bad_score"))
+    parsed = (parsed.withColumn("reason", reason)
+              .withColumn("is_valid", F.col("reason").isNull())
+              .withColumn("course", F.when(~few, F.get(fc, 0)))
+              .withColumn("name", F.when(~few, F.get(fc, 1)))
+              .withColumn("scores", F.when(F.col("is_valid"),
+                                           F.transform("_raw", lambda x: x.cast("int")))))
+    return parsed_columns(parsed, source, ["reason", "is_valid", "course", "name", "scores"])
 
 
 def mean_score(scores: Column | str = "scores") -> Column:

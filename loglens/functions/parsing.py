@@ -58,3 +58,16 @@ def is_blank(c: Column | str) -> Column:
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case ASCII letters only; other characters are kept as written."""
     return F.translate(col_(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def parsed_columns(df, source_cols, new_cols):
+    """``df`` restricted to ``source_cols`` plus ``new_cols``, with the new columns
+    produced by a one-element generator.
+
+    Catalyst pushes row filters below projections by substituting the projected
+    expressions, so a filter on a parsed column would repeat the whole parse
+    inside the filter. A filter on a generator's output cannot be pushed below
+    the generator: the parse runs once per line, and the plan stays in one
+    whole-stage-codegen stage. Filters on ``source_cols`` still reach the scan.
+    """
+    return df.select(*source_cols, F.inline(F.array(F.struct(*[F.col(c) for c in new_cols]))))

@@ -52,15 +52,15 @@ def flows(lines: DataFrame) -> DataFrame:
 
     Aggregating jobs group these rows and then drop the groups without a valid
     line (``valid_lines() > 0``). A filter on an aggregate result stays above the
-    aggregate, so each line is split and checked once; a row filter would be
-    pushed below the projections and repeat the parsing inside it.
+    aggregate, so each line is split and checked once and unused parsed columns
+    are pruned.
     """
-    return parse_strict(lines)
+    return parse_strict(lines, isolate=False)
 
 
 def timed_flows(lines: DataFrame) -> DataFrame:
     """Like ``flows``, with the flows also nulled on lines without a usable time."""
-    df = parse_strict(lines)
+    df = parse_strict(lines, isolate=False)
     has_time = F.col("event_time").isNotNull()
     return (df.withColumn("phone", F.when(has_time, F.col("phone")))
             .withColumn("up_flow", F.when(has_time, F.col("up_flow")))
@@ -109,7 +109,7 @@ def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_totals_job(lines: DataFrame, out_dir: str) -> DataFrame:
     parsed = parse_ragged(lines)
-    totals = total_by_phone(parsed).where(F.col("up_flow").isNotNull())
+    totals = total_by_phone(parse_ragged(lines, isolate=False)).where(F.col("up_flow").isNotNull())
     write_delimited(totals, f"{out_dir}/totals", TOTAL_COLUMNS)
     parsed.where(~F.col("is_valid")).select("file_path", "line_no", "line").write.mode(
         "overwrite").parquet(f"{out_dir}/rejected")
