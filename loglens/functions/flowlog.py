@@ -117,3 +117,9 @@ def prefix_bucket(phone: Column | str = "phone", mapping: dict[str, int] | None
     lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     prefix = F.when(F.length(c) >= length, F.substring(c, 1, length))
     return F.coalesce(F.try_element_at(lookup, prefix), F.lit(default)).cast("int")
+
+
+def with_prefix_bucket(df: DataFrame, col: str = "phone", mapping: dict[str, int] | None = None,
+                       default: int = DEFAULT_BUCKET, length: int = 3) -> DataFrame:
+    """Add ``bucket``, the prefix bucket of ``col``."""
+    return df.withColumn("bucket", prefix_bucket(col, mapping, default, length))

@@ -15,7 +15,7 @@ from loglens.operators.pairs import pairs_within_groups
 from loglens.session import checkpoint_root
 
 
-def adjacency_edges(lists: DataFrame, person: str = "person", friends: str = "friends") -> DataFrame:
+def explode_adjacency(lists: DataFrame, person: str = "person", friends: str = "friends") -> DataFrame:
     """One row per distinct (person, friend); null and empty names give no edge."""
     e = lists.select(F.col(person).alias("person"), F.explode(friends).alias("friend"))
     return e.where(F.col("friend").isNotNull() & (F.col("friend") != "")).distinct()

@@ -57,3 +57,11 @@ def top_n_per_group(df: DataFrame, n: int, group: Sequence[str],
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def secondary_sort(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = (),
+                   name: str = "position") -> DataFrame:
+    """All rows in one order: every column of ``keys`` descending, then
+    ``tiebreak`` ascending, with the 1-based ``position``."""
+    order = [F.desc(k) for k in keys] + [F.asc(t) for t in tiebreak]
+    return with_global_position(df, order, name)

@@ -29,7 +29,7 @@ def exam_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select("file_path", "line_no", "line", "reason")
 
 
-def grading_job(lines: DataFrame, out_dir: str, threshold: int = PASS_THRESHOLD) -> DataFrame:
+def grade_exams(lines: DataFrame, out_dir: str, threshold: int = PASS_THRESHOLD) -> DataFrame:
     """Grade every line and route it to ``route=pass`` or ``route=fail`` text
     folders (course, name, avg_score); malformed lines go to ``rejected``.
     Returns the routed rows read back with their route."""
@@ -49,7 +49,7 @@ def grading_job(lines: DataFrame, out_dir: str, threshold: int = PASS_THRESHOLD)
 
 def exam_grades_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per sheet line, routed to pass and fail outputs."""
-    return grading_job(table(spark, data_dir, "exam_lines"), run_dir(spark, "exam_grades_routed"))
+    return grade_exams(table(spark, data_dir, "exam_lines"), run_dir(spark, "exam_grades_routed"))
 
 
 def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:

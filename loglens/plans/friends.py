@@ -21,7 +21,7 @@ def lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.adjacency_edges(lists(spark, data_dir))
+    return graph.explode_adjacency(lists(spark, data_dir))
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct people each name lists and is listed by."""
     lst = lists(spark, data_dir)
-    e = graph.adjacency_edges(lst)
+    e = graph.explode_adjacency(lst)
     return graph.degrees(graph.graph_nodes(lst, e), e)
 
 
@@ -87,14 +87,14 @@ def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of the undirected friendship graph."""
     lst = lists(spark, data_dir)
-    e = graph.adjacency_edges(lst)
+    e = graph.explode_adjacency(lst)
     return graph.connected_components(graph.graph_nodes(lst, e), e)
 
 
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every name in the directed graph."""
     lst = lists(spark, data_dir)
-    e = graph.adjacency_edges(lst)
+    e = graph.explode_adjacency(lst)
     return graph.pagerank(graph.graph_nodes(lst, e), e)
 
 

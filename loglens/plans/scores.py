@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.ordering import top_n_per_group, with_global_position
+from loglens.operators.ordering import secondary_sort, top_n_per_group
 from loglens.plans.tables import table
 from loglens.session import run_dir
 from loglens.sources.sinks import write_delimited
@@ -46,9 +46,8 @@ def top3_scores_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records by subject descending, score descending, name ascending."""
-    ranked = with_global_position(
-        scored(spark, data_dir).select("subject", "name", "score"),
-        [F.desc("subject"), F.desc("score"), F.asc("name")])
+    ranked = secondary_sort(scored(spark, data_dir).select("subject", "name", "score"),
+                            ["subject", "score"], ["name"])
     return ranked.select("position", "subject", "name", "score")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators import inventory as inv
-from loglens.plans.files import compaction_job, read_file_lines_job
+from loglens.plans.files import compact_small_files, read_file_lines_job
 from loglens.sources.sinks import write_partitioned, write_routed
 from loglens.streaming import jobs
 
@@ -63,7 +63,7 @@ def test_compaction_orders_by_path_and_refuses_overlap(spark, tmp_path):
     root = str(tmp_path / "files")
     want = _make_files(root)
     out = str(tmp_path / "compacted")
-    got = [(r.file_path, r.line) for r in compaction_job(spark, root, out, num_files=2).collect()]
+    got = [(r.file_path, r.line) for r in compact_small_files(spark, root, out, num_files=2).collect()]
     assert sorted(got) == sorted(want)
     text = []
     for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
@@ -71,7 +71,7 @@ def test_compaction_orders_by_path_and_refuses_overlap(spark, tmp_path):
     paths = [t.split("\t", 1)[0] for t in text]
     assert paths == sorted(paths)
     with pytest.raises(ValueError, match="overlaps"):
-        compaction_job(spark, root, root + "/a")
+        compact_small_files(spark, root, root + "/a")
 
 
 def test_tree_listing_finds_every_entry(spark, tmp_path):

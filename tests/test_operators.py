@@ -76,7 +76,7 @@ ADJ = [("p", ["x", "y", "q"]), ("q", ["x", "y"]), ("r", ["y", "y", None, ""]), (
 
 def _edges(spark):
     df = spark.createDataFrame(ADJ, "person string, friends array<string>")
-    return df, graph.adjacency_edges(df)
+    return df, graph.explode_adjacency(df)
 
 
 def test_inverted_lists_and_common_friends(spark):
@@ -98,7 +98,7 @@ def _random_edges(spark, n_people=60, seed=3):
             friends += ["celeb"]
         rows.append((f"n{i}", friends))
     df = spark.createDataFrame(rows, "person string, friends array<string>")
-    return rows, graph.adjacency_edges(df)
+    return rows, graph.explode_adjacency(df)
 
 
 def test_grid_split_pairs_equal_plain_self_join(spark):
@@ -186,7 +186,7 @@ def test_similar_pairs_recall_and_precision(spark):
     rows = [(f"a{i}", [f"f{j}" for j in range(10)] + [f"own{i}"]) for i in range(6)]
     rows += [(f"b{i}", [f"g{i}_{j}" for j in range(8)]) for i in range(6)]
     df = spark.createDataFrame(rows, "person string, friends array<string>")
-    e = graph.adjacency_edges(df)
+    e = graph.explode_adjacency(df)
     got = {(r.person_a, r.person_b): r.est_jaccard for r in graph.similar_pairs(e).collect()}
     want = {(f"a{i}", f"a{j}") for i in range(6) for j in range(i + 1, 6)}
     assert set(got) == want
