@@ -107,12 +107,14 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
                           rank: int = 8, seed: int = 11) -> DataFrame:
     """Top ``k`` unseen movies per user from an ALS factorisation of the latest
-    valid ratings.
-
-    Ids are numbered densely in parallel (no driver-side index). ALS scores every
-    movie for a user; asking for ``k`` plus the most movies any user has seen
-    leaves at least ``k`` unseen ones for everybody after the seen ones are
-    removed.
+    valid ratings, with the movie name and the predicted score.
+
+    Ids are numbered densely in parallel (no driver-side index). ALS ranks every
+    movie for a user; to keep ``k`` unseen ones after removing the seen ones, a
+    user who has seen s movies needs the top k + s. Users are served in two
+    tiers: most users get k + the 90th-percentile seen count, and the few heavier
+    users get k + the largest seen count, so one heavy user does not widen the
+    lists of everybody else.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -126,10 +128,18 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
         F.col("rate").cast("float").alias("r"))
     model = ALS(userCol="u", itemCol="m", ratingCol="r", rank=rank, maxIter=10, regParam=0.1,
                 seed=seed, coldStartStrategy="drop").fit(train)
-    most_seen = train.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_seen)).select(
-        "u", F.posexplode("recommendations").alias("_p", "_rec"))
-    recs = recs.select("u", F.col("_rec.m").alias("m"), F.col("_rec.rating").alias("score"), "_p")
+    seen = train.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))
+    stats = seen.agg(F.percentile_approx("_seen", 0.9).alias("p90"), F.max("_seen").alias("top")).first()
+    light_k, heavy_k = k + int(stats.p90 or 0), k + int(stats.top or 0)
+    light = model.recommendForUserSubset(seen.where(F.col("_seen") <= stats.p90).select(
+        F.col("u")), light_k)
+    tiers = light
+    if heavy_k > light_k:
+        heavy = model.recommendForUserSubset(seen.where(F.col("_seen") > stats.p90).select(
+            F.col("u")), heavy_k)
+        tiers = light.unionByName(heavy)
+    recs = tiers.select("u", F.explode("recommendations").alias("_rec")).select(
+        "u", F.col("_rec.m").alias("m"), F.col("_rec.rating").alias("score"))
     unseen = recs.join(train.select("u", "m"), ["u", "m"], "left_anti")
     top = top_n_per_group(unseen, k, ["u"], [F.desc("score"), F.asc("m")])
     named = top.join(users.select(F.col("_u").cast("int").alias("u"), "user_id"), "u").join(

@@ -56,3 +56,16 @@ def test_similarity_against_brute_force(spark, data_root):
         if (a, b) in got:
             assert j >= 0.3 and abs(got[(a, b)] - j) <= 0.1
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_recommendations_are_unseen_and_ten_per_user(spark, data_root):
+    from loglens.plans import ratings
+    d = f"{data_root}/sf0.01"
+    recs = ratings.rating_recommendation(spark, d)
+    latest = ratings.latest_ratings(spark, d)
+    assert recs.join(latest, ["user_id", "movie_id"]).isEmpty()
+    movies = latest.select("movie_id").distinct().count()
+    per_user = {r.user_id: r["count"] for r in recs.groupBy("user_id").count().collect()}
+    seen = {r.user_id: r["count"] for r in latest.groupBy("user_id").count().collect()}
+    assert set(per_user) == set(seen)
+    assert all(n == min(10, movies - seen[u]) for u, n in per_user.items())
