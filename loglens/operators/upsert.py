@@ -5,8 +5,12 @@ merge reads only the buckets the incoming rows touch, merges them, writes the
 merged buckets to a staging table (they are read from the files about to be
 replaced, so the lineage must be cut), and overwrites just those bucket folders
 with dynamic partition overwrite.
-Applied batch ids are recorded in a ledger table next to the data, so running a
-batch again is a no-op.
+
+A ledger table next to the data records each batch twice: 'staged' once its
+merged buckets are safely written, 'done' once they replaced the live buckets.
+Running a done batch again is a no-op; a batch that stopped after staging is
+finished from its staged buckets, which were merged from the state before the
+batch, so re-applying them never counts the batch twice.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
-_LEDGER_SCHEMA = StructType([StructField("batch", StringType())])
+_LEDGER_SCHEMA = StructType([StructField("batch", StringType()), StructField("state", StringType())])
 
 
 class BucketedTable:
@@ -54,37 +58,58 @@ class BucketedTable:
     def table(self) -> DataFrame:
         return self.read().drop("_bucket")
 
-    def applied(self) -> set[str]:
-        """Batch ids already merged (one row per batch, so the set stays small)."""
+    def ledger(self) -> dict[str, set[str]]:
+        """Recorded states per batch id (two rows per batch at most, so it stays small)."""
         try:
             rows = self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_path).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-            return set()
-        return {r.batch for r in rows}
+            return {}
+        out: dict[str, set[str]] = {}
+        for r in rows:
+            out.setdefault(r.batch, set()).add(r.state)
+        return out
 
-    def merge(self, batch_id: str, incoming: DataFrame, merge: Merge,
-              applied: set[str] | None = None) -> bool:
-        """Merge ``incoming`` (the table's columns) with ``merge(current, incoming)``
-        unless ``batch_id`` was applied already (pass ``applied`` to skip reading
-        the ledger again). Returns whether it ran."""
-        applied = self.applied() if applied is None else applied
-        if batch_id in applied:
-            return False
-        inc = incoming.withColumn("_bucket", self._bucket())
-        touched = inc.select("_bucket").distinct()
-        current = self.read().join(touched, "_bucket", "left_semi").drop("_bucket")
-        merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
-        stage = f"{self.path}/staging/batch={uuid.uuid4().hex}"
-        merged.withColumn("_bucket", self._bucket()).write.parquet(stage)
+    def applied(self) -> set[str]:
+        """Batch ids already merged into the live buckets."""
+        return {b for b, states in self.ledger().items() if "done" in states}
+
+    def _record(self, batch_id: str, state: str) -> None:
+        self.spark.createDataFrame([(batch_id, state)], _LEDGER_SCHEMA).write.mode(
+            "append").parquet(self.ledger_path)
+
+    def _stage_path(self, batch_id: str) -> str:
+        return f"{self.path}/staging/batch={uuid.uuid5(uuid.NAMESPACE_URL, batch_id).hex}"
+
+    def _publish(self, stage: str) -> None:
         (self.spark.read.parquet(stage).repartition(self.buckets, "_bucket")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.data_path))
-        self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append").parquet(
-            self.ledger_path)
-        applied.add(batch_id)
+
+    def merge(self, batch_id: str, incoming: DataFrame, merge: Merge,
+              ledger: dict[str, set[str]] | None = None) -> bool:
+        """Merge ``incoming`` (the table's columns) with ``merge(current, incoming)``
+        unless ``batch_id`` was applied already. Pass ``ledger`` (from
+        ``ledger()``, kept up to date here) to avoid re-reading it for every
+        batch of a run. Returns whether it ran."""
+        ledger = self.ledger() if ledger is None else ledger
+        states = ledger.setdefault(batch_id, set())
+        if "done" in states:
+            return False
+        stage = self._stage_path(batch_id)
+        if "staged" not in states:
+            inc = incoming.withColumn("_bucket", self._bucket())
+            touched = inc.select("_bucket").distinct()
+            current = self.read().join(touched, "_bucket", "left_semi").drop("_bucket")
+            merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
+            merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").parquet(stage)
+            self._record(batch_id, "staged")
+            states.add("staged")
+        self._publish(stage)
+        self._record(batch_id, "done")
+        states.add("done")
         return True
 
 

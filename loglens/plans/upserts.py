@@ -38,9 +38,9 @@ def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> Data
     daily = spark.read.parquet(daily_path)
     days = sorted(r[0] for r in daily.select("day").distinct().collect())
     merge = add_merge(["phone"], ["up_flow", "down_flow"])
-    applied = target.applied()
+    ledger = target.ledger()
     for day in days:
-        target.merge(str(day), daily.where(F.col("day") == day).drop("day"), merge, applied)
+        target.merge(str(day), daily.where(F.col("day") == day).drop("day"), merge, ledger)
     return target.table().withColumn("sum_flow", F.col("up_flow") + F.col("down_flow"))
 
 
@@ -61,10 +61,10 @@ def merge_rating_days(rates: DataFrame, target_dir: str, buckets: int = 8) -> Da
     daily = spark.read.parquet(daily_path)
     days = sorted(str(r[0]) for r in daily.select("day").distinct().collect())
     merge = newest_merge(["user_id", "movie_id"], ["ts", "rate"])
-    applied = target.applied()
+    ledger = target.ledger()
     for day in days:
         todays = daily.where(F.col("day") == day).select("user_id", "movie_id", "rate", "ts")
-        target.merge(day, todays, merge, applied)
+        target.merge(day, todays, merge, ledger)
     return target.table()
 
 

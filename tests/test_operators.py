@@ -256,3 +256,25 @@ def test_sessions_with_bucket_split_equal_plain_gaps(spark):
             n += 1
         want.add((phone, start, prev, n, n * step))
     assert got == want
+
+
+def test_bucketed_merge_is_applied_once_even_after_a_stop_between_steps(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from loglens.operators.upsert import BucketedTable, add_merge
+    schema = StructType([StructField("phone", StringType()), StructField("up_flow", LongType())])
+    t = BucketedTable(spark, str(tmp_path / "t"), ["phone"], schema, buckets=4)
+    add = add_merge(["phone"], ["up_flow"])
+    day1 = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    day2 = spark.createDataFrame([("a", 10), ("c", 5)], schema)
+    assert t.merge("d1", day1, add)
+    assert not t.merge("d1", day1, add)
+    # stop after staging day 2: its staged buckets exist but were not published
+    publish = t._publish
+    t._publish = lambda stage: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        t.merge("d2", day2, add, ledger={})
+    t._publish = publish
+    assert t.merge("d2", day2, add)
+    assert not t.merge("d2", day2, add)
+    assert {(r.phone, r.up_flow) for r in t.table().collect()} == {("a", 11), ("b", 2), ("c", 5)}
