@@ -96,18 +96,18 @@ def _hourly(df: DataFrame) -> DataFrame:
         checked_sum("down_flow", "down_flow").alias("down_flow"))
 
 
-def _watermark(query) -> _dt.datetime | None:
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return _dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+def _final_watermark(events: DataFrame, time_col: str, delay_hours: int):
+    """The watermark once all of ``events`` is consumed: the largest event time
+    minus the delay. Computed from the input (one aggregate), so it does not
+    depend on the progress report of the last run, which may hold no batch."""
+    latest = events.agg(F.max(time_col)).first()[0]
+    return None if latest is None else latest - _dt.timedelta(hours=delay_hours)
 
 
 def flow_hourly_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
-                       delay: str = "72 hours") -> DataFrame:
+                       delay_hours: int = 72) -> DataFrame:
     """Hourly traffic windows by each line's own time, tolerating lines up to
-    ``delay`` late. An hour is appended to ``work/hours`` once the watermark
+    ``delay_hours`` late. An hour is appended to ``work/hours`` once the watermark
     passes its end, so each hour is written once.
 
     When the input is exhausted the watermark stops moving and the newest hours
@@ -116,18 +116,18 @@ def flow_hourly_stream(spark: SparkSession, source: str, work: str, files_per_ba
     """
     parsed = parse_strict(parquet_stream(spark, source, files_per_batch)).where(
         F.col("is_valid") & F.col("event_time").isNotNull())
-    windows = parsed.withWatermark("event_time", delay).groupBy(
+    windows = parsed.withWatermark("event_time", f"{delay_hours} hours").groupBy(
         F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         checked_sum("up_flow", "up_flow").alias("up_flow"),
         checked_sum("down_flow", "down_flow").alias("down_flow"))
     out = windows.select(F.col("window.start").alias("hour_start"), "lines", "up_flow", "down_flow")
-    q = _start(out.writeStream.outputMode("append").format("parquet")
-               .option("path", f"{work}/hours"), work, "hours")
+    _start(out.writeStream.outputMode("append").format("parquet")
+           .option("path", f"{work}/hours"), work, "hours")
     done = spark.read.parquet(f"{work}/hours") if _has_files(spark, f"{work}/hours") else None
     lines = parse_strict(spark.read.parquet(source)).where(
         F.col("is_valid") & F.col("event_time").isNotNull())
-    mark = _watermark(q)
+    mark = _final_watermark(lines, "event_time", delay_hours)
     if mark is not None:
         lines = lines.where(F.col("event_time") >= F.lit(mark - _dt.timedelta(hours=1)))
     open_hours = _hourly(lines)
@@ -162,12 +162,12 @@ _STATE_SCHEMA = StructType([
 
 
 def change_feed_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
-                       delay: str = "48 hours") -> DataFrame:
+                       delay_hours: int = 48) -> DataFrame:
     """The change feed of ``config_changes`` rows arriving in any order.
 
     ``applyInPandasWithState`` keeps, per key, the last emitted seq and value and
     the writes not yet safe to label; a write is labelled once the watermark (the
-    largest ts seen minus ``delay``) passes its ts, so no earlier write can still
+    largest ts seen minus ``delay_hours``) passes its ts, so no earlier write can still
     arrive. Feed rows are appended to ``work/feed``. When the input is exhausted,
     the writes still buffered are labelled in a batch pass seeded with each key's
     last emitted state, and returned with the appended rows.
@@ -210,12 +210,12 @@ def change_feed_stream(spark: SparkSession, source: str, work: str, files_per_ba
 
     stream = parquet_stream(spark, source, files_per_batch).select(
         "key", "seq", "value", "ts", F.unix_millis("ts").alias("ts_ms"))
-    feed = stream.withWatermark("ts", delay).groupBy("key").applyInPandasWithState(
+    feed = stream.withWatermark("ts", f"{delay_hours} hours").groupBy("key").applyInPandasWithState(
         _feed_step, FEED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    q = _start(feed.writeStream.outputMode("append").format("parquet")
-               .option("path", f"{work}/feed"), work, "feed")
-    mark = _watermark(q)
+    _start(feed.writeStream.outputMode("append").format("parquet")
+           .option("path", f"{work}/feed"), work, "feed")
     writes = spark.read.parquet(source).select("key", "seq", "value", "ts")
+    mark = _final_watermark(writes, "ts", delay_hours)
     if not _has_files(spark, f"{work}/feed"):
         return change_labels(writes)
     emitted = spark.read.parquet(f"{work}/feed")

@@ -134,6 +134,9 @@ def test_stream_change_feed_equals_batch_with_late_rows(spark, tmp_path):
     allrows = spark.createDataFrame([x for b in batches for x in b], schema)
     want = {tuple(r) for r in change_labels(allrows).collect()}
     assert got == want
+    rerun = {tuple(r) for r in jobs.change_feed_stream(spark, src, work).select(
+        "key", "seq", "change", "value", "previous_value").collect()}
+    assert rerun == want
 
 
 def test_stream_members_keep_newest_state(spark, tmp_path):
