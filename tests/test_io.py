@@ -146,3 +146,15 @@ def test_stream_members_keep_newest_state(spark, tmp_path):
     _write_chunk(spark, [("a", 1, False), ("b", 3, False), ("c", 1, None)], schema, src, 1e9 + 1)
     got = {(r.node, r.is_up, r.seq) for r in jobs.live_members_stream(spark, src, work).collect()}
     assert got == {("a", True, 2), ("b", False, 3)}
+
+
+def test_ranked_text_is_in_global_order_across_part_files(spark, data_root, tmp_path):
+    from loglens.plans import flow
+    out = str(tmp_path / "rank")
+    ranked = flow.ranking_job(flow.flow_lines(spark, f"{data_root}/sf0.01"), out)
+    rows = []
+    for name in sorted(f for f in os.listdir(f"{out}/ranked") if f.startswith("part-")):
+        for line in open(f"{out}/ranked/{name}", encoding="utf-8", newline="").read().split("\n")[:-1]:
+            phone, up, down, total = line.split("\t")
+            rows.append((-int(total), phone.encode("utf-8")))
+    assert len(rows) == ranked.count() and rows == sorted(rows)
