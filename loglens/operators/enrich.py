@@ -2,7 +2,8 @@
 
 The dimension is reduced to one row per key with the number of rows that carry
 the key, so ambiguous keys can be told apart from unknown ones. It is broadcast
-only after its row count is checked against ``max_broadcast_rows``; a larger
+only after its size is measured (one aggregate: the bytes of its string columns
+plus eight bytes for every other value) and found below ``max_bytes``; a larger
 dimension falls back to a shuffle join.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def keyed_dimension(dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
@@ -24,27 +25,37 @@ def keyed_dimension(dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame
         *[F.when(F.count(F.lit(1)) == 1, F.first(a)).alias(a) for a in attrs])
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    return F.broadcast(small) if small.count() <= max_rows else small
+def estimated_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s values: UTF-8 length of strings, eight bytes otherwise."""
+    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string"
+             else F.lit(8) for f in df.schema.fields]
+    row = F.lit(0)
+    for p in parts:
+        row = row + p
+    return int(df.agg(F.sum(row.cast("bigint"))).first()[0] or 0)
+
+
+def sized_broadcast(small: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``small`` with a broadcast hint when its measured size is at most ``max_bytes``."""
+    return F.broadcast(small) if estimated_bytes(small) <= max_bytes else small
 
 
 def lookup(facts: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
-           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Every fact row with ``_copies`` (null when the key is unknown) and the
     attributes of its single matching dimension row."""
-    keyed = sized_broadcast(keyed_dimension(dim, key, attrs), max_rows)
+    keyed = sized_broadcast(keyed_dimension(dim, key, attrs), max_bytes)
     return facts.join(keyed, key, "left")
 
 
 def enrich(facts: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
-           on_missing: str = "drop", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           on_missing: str = "drop", max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Facts joined with their single matching dimension row.
 
     ``on_missing``: 'drop' leaves out facts with an unknown or ambiguous key,
     'null' keeps them with null attributes, 'error' fails the job on the first one.
     """
-    joined = lookup(facts, dim, key, attrs, max_rows)
+    joined = lookup(facts, dim, key, attrs, max_bytes)
     matched = F.col("_copies") == 1
     if on_missing == "drop":
         joined = joined.where(matched)
@@ -57,10 +68,10 @@ def enrich(facts: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
 
 
 def lookup_misses(facts: DataFrame, dim: DataFrame, key: str,
-                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Facts whose key matches no dimension row ('unknown') or several ('ambiguous'),
     with ``reason``."""
-    joined = lookup(facts, dim, key, [], max_rows)
+    joined = lookup(facts, dim, key, [], max_bytes)
     reason = F.when(F.col("_copies").isNull(), F.lit("unknown")).when(
         F.col("_copies") > 1, F.lit("ambiguous"))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_copies")

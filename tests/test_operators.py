@@ -278,3 +278,18 @@ def test_bucketed_merge_is_applied_once_even_after_a_stop_between_steps(spark, t
     assert t.merge("d2", day2, add)
     assert not t.merge("d2", day2, add)
     assert {(r.phone, r.up_flow) for r in t.table().collect()} == {("a", 11), ("b", 2), ("c", 5)}
+
+
+def test_enrichment_falls_back_to_a_shuffle_join_for_a_large_dimension(spark):
+    movies = spark.createDataFrame([("1", "n" * 100, "t")], "movie_id string, movie_name string, movie_type string")
+    rates = spark.createDataFrame([("7", "1", 5, 1)], "user_id string, movie_id string, rate int, ts long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = enrich(rates, movies, "movie_id", ["movie_name"])
+        large = enrich(rates, movies, "movie_id", ["movie_name"], max_bytes=10)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert [r.movie_name for r in large.collect()] == ["n" * 100]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
