@@ -37,10 +37,6 @@ def utc_hour_of_millis(ms: Column) -> Column:
     return millis_to_timestamp(floor_millis(ms, MS_PER_HOUR))
 
 
-def timestamp_millis_of(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return utc_day_of_millis(F.unix_millis(ts))

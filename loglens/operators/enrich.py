@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+from loglens.operators.sizing import MAX_BROADCAST_BYTES, sized_broadcast
+
 
 
 def keyed_dimension(dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
@@ -25,21 +26,6 @@ def keyed_dimension(dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame
         *[F.when(F.count(F.lit(1)) == 1, F.first(a)).alias(a) for a in attrs])
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Bytes of ``df``'s values: UTF-8 length of strings, eight bytes otherwise."""
-    parts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string"
-             else F.lit(8) for f in df.schema.fields]
-    row = F.lit(0)
-    for p in parts:
-        row = row + p
-    return int(df.agg(F.sum(row.cast("bigint"))).first()[0] or 0)
-
-
-def sized_broadcast(small: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``small`` with a broadcast hint when its measured size is at most ``max_bytes``."""
-    return F.broadcast(small) if estimated_bytes(small) <= max_bytes else small
-
-
 def lookup(facts: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
            max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Every fact row with ``_copies`` (null when the key is unknown) and the

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.sizing import sized_broadcast
+
 DEFAULT_CHUNK = 20_000
-MAX_BROADCAST_HOT_GROUPS = 200_000
 
 
 def pairs_within_groups(df: DataFrame, group: str, member: str, order: Column | None = None,
@@ -33,9 +34,7 @@ def pairs_within_groups(df: DataFrame, group: str, member: str, order: Column |
         left = base.select(F.col(group), F.col(member).alias(a), F.col("_ord").alias("_oa"))
         right = base.select(F.col(group), F.col(member).alias(b), F.col("_ord").alias("_ob"))
         return left.join(right, group).where(F.col("_oa") < F.col("_ob")).select(group, a, b)
-    hot = sizes.select(group, F.ceil(F.col("_d") / F.lit(chunk)).alias("_s"))
-    if hot_count <= MAX_BROADCAST_HOT_GROUPS:
-        hot = F.broadcast(hot)
+    hot = sized_broadcast(sizes.select(group, F.ceil(F.col("_d") / F.lit(chunk)).alias("_s")))
     sized = base.join(hot, group, "left").withColumn("_s", F.coalesce("_s", F.lit(1)))
     cell = F.pmod(F.xxhash64(F.col(member)), F.col("_s"))
     fan = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_s") - 1))

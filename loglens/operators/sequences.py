@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.sizing import sized_broadcast
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BROADCAST_HOT_KEYS = 200_000
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], order: str, rows_per_bucket: int):
@@ -39,9 +40,7 @@ def assign_buckets(df: DataFrame, keys: Sequence[str], order: str,
     stats, hot_count = _hot_keys(df, keys, order, rows_per_bucket)
     if hot_count == 0:
         return df.withColumn("_bucket", F.lit(0).cast("bigint")), False
-    hot = stats.select(*keys, "_lo", "_hi", "_nb")
-    if hot_count <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
+    hot = sized_broadcast(stats.select(*keys, "_lo", "_hi", "_nb"))
     width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0) / F.col("_nb")
     bucket = F.floor((F.col(order).cast("double") - F.col("_lo").cast("double")) / width)
     out = df.join(hot, list(keys), "left").withColumn(

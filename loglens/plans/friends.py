@@ -8,7 +8,6 @@ are written as an intermediate table, and the pairs are built from them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.operators import graph
 from loglens.plans.tables import table

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens.operators import inventory as inv
 from loglens.plans.files import compact_small_files, read_file_lines_job

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from loglens.functions.flowlog import parse_ragged, parse_strict, prefix_bucket
+from loglens.functions.flowlog import parse_ragged, parse_strict, prefix_bucket, with_prefix_bucket
 from loglens.functions.grading import parse_exam, with_mean_score, with_pass_fail
 
 T = "\t"
@@ -61,3 +61,8 @@ def test_exam_rounding_routes_and_rejects(spark):
     assert bad == {"art,p7,80,,70": "bad_score", "art,p8,abs": "bad_score", "": "too_few_fields",
                    "solo": "too_few_fields", "art,p9, 70\r": "bad_score",
                    "art,p10,99999999999": "bad_score"}
+
+
+def test_with_prefix_bucket_adds_the_column(spark):
+    df = with_prefix_bucket(spark.createDataFrame([("13800000000",)], "phone string"))
+    assert df.first().bucket == 3

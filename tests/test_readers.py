@@ -25,6 +25,17 @@ def test_flow_log_text_round_trip(spark, data_root, tmp_path):
         records.read_flow_log(spark, path).collect()
 
 
+def test_ragged_flow_log_reads_flows_from_the_end(spark, tmp_path):
+    path = tmp_path / "flow"
+    path.mkdir()
+    # made-up log lines for the test: an 11-field line and one that lost field 5
+    (path / "a.log").write_text("1 \t13600000005\tm\ti\t\t1\t1\t7\t8\t200\n"
+                                "1\t13500000001\tm\ti\th\tc\t1\t2\t10\t20\t200\r\n")
+    got = {(r.phone, r.up_flow, r.down_flow)
+           for r in records.read_flow_log_ragged(spark, str(path)).collect()}
+    assert got == {("13600000005", 7, 8), ("13500000001", 10, 20)}
+
+
 def test_scores_text_round_trip(spark, data_root, tmp_path):
     scores = table(spark, f"{data_root}/sf0.01", "score_records").where(F.col("score").isNotNull())
     path = str(tmp_path / "scores")
