@@ -33,8 +33,8 @@ def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> Data
     dated = lines.withColumn("day", F.regexp_extract("file_path", _DAY_IN_PATH, 1))
     daily_path = f"{target_dir}/daily"
     total_by_phone(flows(dated), key=["day", "phone"]).where(F.col("up_flow").isNotNull()).drop(
-        "sum_flow").write.partitionBy("day").parquet(daily_path)
-    rejected_lines(dated).write.parquet(f"{target_dir}/rejected")
+        "sum_flow").write.mode("overwrite").partitionBy("day").parquet(daily_path)
+    rejected_lines(dated).write.mode("overwrite").parquet(f"{target_dir}/rejected")
     daily = spark.read.parquet(daily_path)
     days = sorted(r[0] for r in daily.select("day").distinct().collect())
     merge = add_merge(["phone"], ["up_flow", "down_flow"])
@@ -57,7 +57,8 @@ def merge_rating_days(rates: DataFrame, target_dir: str, buckets: int = 8) -> Da
                            RATING_SCHEMA, buckets)
     dated = rates.withColumn("day", F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int")))
     daily_path = f"{target_dir}/daily"
-    latest_by_key(dated, extra_keys=["day"]).write.partitionBy("day").parquet(daily_path)
+    latest_by_key(dated, extra_keys=["day"]).write.mode("overwrite").partitionBy("day").parquet(
+        daily_path)
     daily = spark.read.parquet(daily_path)
     days = sorted(str(r[0]) for r in daily.select("day").distinct().collect())
     merge = newest_merge(["user_id", "movie_id"], ["ts", "rate"])

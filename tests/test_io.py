@@ -157,3 +157,20 @@ def test_ranked_text_is_in_global_order_across_part_files(spark, data_root, tmp_
             phone, up, down, total = line.split("\t")
             rows.append((-int(total), phone.encode("utf-8")))
     assert len(rows) == ranked.count() and rows == sorted(rows)
+
+
+def test_day_by_day_merges_rerun_without_adding_anything(spark, data_root, tmp_path):
+    from loglens.plans import flow, ratings, upserts
+    d = f"{data_root}/sf0.001"
+    lines = flow.flow_lines(spark, d)
+    target = str(tmp_path / "totals")
+    first = {tuple(r) for r in upserts.merge_flow_days(lines, target).collect()}
+    again = {tuple(r) for r in upserts.merge_flow_days(lines, target).collect()}
+    want = {tuple(r) for r in flow.phone_totals(lines).select(
+        "phone", "up_flow", "down_flow", "sum_flow").collect()}
+    assert first == want and again == want
+    rates = ratings.ratings(spark, d)
+    rtarget = str(tmp_path / "ratings")
+    upserts.merge_rating_days(rates, rtarget)
+    rerun = {tuple(r) for r in upserts.merge_rating_days(rates, rtarget).collect()}
+    assert rerun == {tuple(r) for r in ratings.latest_by_key(rates).collect()}
