@@ -1,7 +1,7 @@
 """Friendship jobs over ``friend_lists`` (person, friends array).
 
 Edges are directed person -> friend, distinct, and a person's rows add up. The
-common-friends job keeps the reference pipeline's two stages: the inverted lists
+common-friends job runs in two stages: the inverted lists
 are written as an intermediate table, and the pairs are built from them.
 """
 
