@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.storage import Workspace
-from loglens.llm.words import mix, slices, word_hashes
+from loglens.llm.words import mix, slices, word_hashes, word_runs
 
 BANDS = 32
 ROWS = 6
@@ -44,14 +44,6 @@ FEATURES = ("doc_id long, n_shingles long, same binary, bands array<long>, "
             "signature binary, shingles binary")
 
 
-def _chain(words: np.ndarray, k: int) -> np.ndarray:
-    """A hash of every run of ``k`` consecutive words."""
-    out = words[:len(words) - k + 1]
-    for j in range(1, k):
-        out = mix(out * np.uint64(3) + words[j:len(words) - k + 1 + j])
-    return out
-
-
 def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each universal hash function over the set."""
     x = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -66,13 +58,13 @@ def _features(k: int):
         for batch in batches:
             for part in slices(batch):
                 words, at = word_hashes(part.column("text"))
-                runs = _chain(words, k) if len(words) >= k else words[:0]
+                runs = word_runs(words, k) if len(words) >= k else words[:0]
                 rows = []
                 for lo, hi in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                     if hi - lo >= k:
                         found = np.unique(runs[lo:hi - k + 1])
                     else:
-                        found = _chain(words[lo:hi], hi - lo) if hi > lo else words[:0]
+                        found = word_runs(words[lo:hi], hi - lo) if hi > lo else words[:0]
                     if len(found) == 0:
                         rows.append((0, None, None, None, None))
                         continue

@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loglens.llm.contamination import find_contamination
+from loglens.llm.mixing import mix_plan
 from loglens.llm.near_duplicates import near_duplicate_groups
+from loglens.llm.quality import judge_quality
+from loglens.llm.storage import Workspace
+from loglens.llm.url_rules import judge_urls
+from loglens.llm.warc import assemble_captures, read_records, write_captures
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,46 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their two-word shingles."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the URL rules on every page."""
+    return judge_urls(_table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict", "reason")
+
+
+def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").where("quality = 1")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document; the documents labelled as
+    good are the trusted target."""
+    return judge_quality(_table(spark, data_dir, "documents"), _trusted(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the mix takes of every document."""
+    plan = mix_plan(_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that lie inside windows of benchmark items."""
+    found = find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back, one row per capture."""
+    path = Workspace(spark, "archives").path("pages")
+    write_captures(_table(spark, data_dir, "pages"), path)
+    captures = assemble_captures(read_records(spark, path))
+    page = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    return captures.select(
+        F.get("metadata", F.lit(0))["headers"]["page-id"].try_cast("long").alias("page_id"), "payload_bytes",
+        "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+        "target_uri")

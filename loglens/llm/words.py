@@ -107,3 +107,12 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.nd
         lo = hi
     hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
     return hashes, np.cumsum(counts)
+
+
+def word_runs(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every run of ``k`` consecutive words."""
+    last = max(len(words) - k + 1, 0)
+    out = words[:last]
+    for j in range(1, k):
+        out = mix(out * np.uint64(3) + words[j:last + j])
+    return out
