@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,11 @@ from loglens.llm.contamination import find_contamination
 from loglens.llm.mixing import mix_plan
 from loglens.llm.near_duplicates import near_duplicate_groups
 from loglens.llm.quality import judge_quality
+from loglens.llm.secrets import KINDS, OPAQUE, scan_secrets
 from loglens.llm.storage import Workspace
+from loglens.llm.token_blocks import read_token_blocks, write_token_blocks
+from loglens.llm.token_counts import count_tokens, read_vocabulary
+from loglens.llm.toxicity import score_toxicity
 from loglens.llm.url_rules import judge_urls
 from loglens.llm.warc import assemble_captures, read_records, write_captures
 
@@ -64,3 +70,46 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("metadata", F.lit(0))["headers"]["page-id"].try_cast("long").alias("page_id"), "payload_bytes",
         "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
         "target_uri")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind and the places of all spans."""
+    found = scan_secrets(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != OPAQUE[0])
+    return found.select("doc_id", *[count(k[0]) for k in KINDS], F.sha2(places(known), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from the labels
+    the models learn from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document under the pieces and scores of ``piece_bpe_32k.model`` in
+    ``tokenizer_dir`` (default: $TOKENIZER_DIR), taken as a unigram vocabulary."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(f"{folder}/piece_bpe_32k.model"))
+
+
+def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` encoded with ``word_bpe_49k.json``, written as token blocks and read back:
+    ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` per document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = Workspace(docs.sparkSession, "token-blocks").path("blocks")
+    write_token_blocks(docs, path, tokenizer)
+    return read_token_blocks(docs.sparkSession, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token blocks, read back."""
+    return store_tokens(_table(spark, data_dir, "documents"))
