@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from loglens.llm.components import connected_components
 from loglens.llm.storage import Workspace
 from loglens.llm.words import mix, slices, word_hashes, word_runs
+from loglens.operators.sizing import sized_broadcast
 
 BANDS = 32
 ROWS = 6
@@ -40,8 +41,8 @@ _RNG = np.random.Generator(np.random.PCG64(7))
 _MUL = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)[:, None] | np.uint32(1)
 _ADD = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)[:, None]
 
-FEATURES = ("doc_id long, n_shingles long, same binary, bands array<long>, "
-            "signature binary, shingles binary")
+FEATURES = "doc_id long, n_shingles long, same binary, bands array<long>"
+SETS = "doc_id long, signature binary, shingles binary"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -53,34 +54,47 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def _shingle_sets(part: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    words, at = word_hashes(part.column("text"))
+    runs = word_runs(words, k)
+    for lo, hi in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+        if hi - lo >= k:
+            yield np.unique(runs[lo:hi - k + 1])
+        else:
+            yield word_runs(words[lo:hi], hi - lo) if hi > lo else words[:0]
+
+
 def _features(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words, at = word_hashes(part.column("text"))
-                runs = word_runs(words, k) if len(words) >= k else words[:0]
                 rows = []
-                for lo, hi in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                    if hi - lo >= k:
-                        found = np.unique(runs[lo:hi - k + 1])
-                    else:
-                        found = word_runs(words[lo:hi], hi - lo) if hi > lo else words[:0]
+                for found in _shingle_sets(part, k):
                     if len(found) == 0:
-                        rows.append((0, None, None, None, None))
+                        rows.append((0, None, None))
                         continue
-                    low = minima(found)
                     keys = np.arange(BANDS, dtype=np.uint64)
-                    for column in low.reshape(BANDS, ROWS).T:
+                    for column in minima(found).reshape(BANDS, ROWS).T:
                         keys = mix(keys * np.uint64(3) + column)
-                    short = found.view(np.uint8).reshape(-1, 8)[:, 8 - _SET_BYTES:]
-                    rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 keys.view(np.int64), low.tobytes(), short.tobytes()))
-                n, same, bands, signature, shingles = zip(*rows, strict=True)
+                    same = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+                    rows.append((len(found), same, keys.view(np.int64)))
+                n, same, bands = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
+                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "same", "bands"])
+    return run
+
+
+def _sets(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = list(_shingle_sets(part, k))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()),
-                     pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array(signature, pa.binary()), pa.array(shingles, pa.binary())],
-                    ["doc_id", "n_shingles", "same", "bands", "signature", "shingles"])
+                    [part.column("doc_id"), pa.array([minima(x).tobytes() for x in sets], pa.binary()),
+                     pa.array([x.view(np.uint8).reshape(-1, 8)[:, 8 - _SET_BYTES:].tobytes() for x in sets],
+                              pa.binary())], ["doc_id", "signature", "shingles"])
     return run
 
 
@@ -151,7 +165,7 @@ def _compare_block(percent: int):
     return run
 
 
-def _late_links(unique: DataFrame, pairs: DataFrame, found: DataFrame, percent: int,
+def _late_links(sets: DataFrame, pairs: DataFrame, found: DataFrame, percent: int,
                 work: Workspace) -> DataFrame:
     """Links that no leader saw, between components that share a cluster of buckets.
 
@@ -170,7 +184,7 @@ def _late_links(unique: DataFrame, pairs: DataFrame, found: DataFrame, percent:
         "cluster", "main", F.ceil(F.col("n") / BLOCK).alias("columns"),
         F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("rows")), "unsettled-clusters")
     rows = work.store(member.join(unsettled, "cluster"), "unsettled-members").join(
-        unique.select("doc_id", "signature", "shingles"), "doc_id")
+        sets, "doc_id")
     place = F.xxhash64("doc_id")
     data = ["doc_id", "cluster", "component", "signature", "shingles"]
     members = rows.select(
@@ -184,8 +198,8 @@ def _late_links(unique: DataFrame, pairs: DataFrame, found: DataFrame, percent:
         _compare_block(percent), "a long, b long")
 
 
-def _with_sets(pairs: DataFrame, unique: DataFrame, end: str) -> DataFrame:
-    return pairs.join(unique.select(F.col("doc_id").alias(end), F.col("signature").alias(f"sig_{end}"),
+def _with_sets(pairs: DataFrame, sets: DataFrame, end: str) -> DataFrame:
+    return pairs.join(sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"sig_{end}"),
                                     F.col("shingles").alias(f"set_{end}")), end)
 
 
@@ -210,30 +224,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ignored, and an empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
-    features = work.store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _features(shingle_words), FEATURES), "features")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    features = work.store(texts.mapInArrow(_features(shingle_words), FEATURES), "features")
     named = features.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     first = work.store(named.groupBy("same").agg(F.min("doc_id").alias("first")), "first-copies")
-    unique = work.store(named.join(first, (named["same"] == first["same"])
+    keys = work.store(named.join(first, (named["same"] == first["same"])
                                    & (named["doc_id"] == first["first"])).select(
-        "doc_id", "bands", "signature", "shingles"), "distinct-sets")
-    keys = unique.select("doc_id", F.explode("bands").alias("key"))
+        "doc_id", F.explode("bands").alias("key")), "band-keys")
     lead = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n"))
     lead = work.store(lead.where("n > 1").select("key", "leader"), "leaders")
     pairs = work.store(keys.join(lead, "key").where("doc_id <> leader").select(
         F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
-    links = work.store(_with_sets(_with_sets(pairs, unique, "a"), unique, "b").mapInArrow(
+    # Only documents that share a bucket need their sets again.
+    ends = work.store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = work.store(texts.join(sized_broadcast(ends), "doc_id").mapInArrow(_sets(shingle_words), SETS), "sets")
+    links = work.store(_with_sets(_with_sets(pairs, sets, "a"), sets, "b").mapInArrow(
         _confirm(percent), "a long, b long"), "links")
     found = work.store(connected_components(links, work), "components")
-    late = work.store(_late_links(unique, pairs, found, percent, work), "late-links")
+    late = work.store(_late_links(sets, pairs, found, percent, work), "late-links")
     # Late links join whole components, so the last pass runs over those only.
     joined = _component_of(_component_of(late, "a", found), "b", found)
     wider = work.store(connected_components(joined, work), "joined-components")
-    sets = first.withColumn("component_id", F.col("first"))
+    label = first.withColumn("component_id", F.col("first"))
     for step in (found, wider):
-        sets = _component_of(sets, "component_id", step)
-    sets = work.store(sets.select("same", "component_id"), "set-components")
-    labelled = features.select("doc_id", "n_shingles", "same").join(sets, "same", "left").withColumn(
+        label = _component_of(label, "component_id", step)
+    label = work.store(label.select("same", "component_id"), "set-components")
+    labelled = features.select("doc_id", "n_shingles", "same").join(label, "same", "left").withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return labelled.select("doc_id", "n_shingles", "component_id", F.coalesce(
         F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
