@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.storage import Workspace
+
 BUCKETS = 1 << 16
 #: Trusted documents that the target multinomial is fitted on, at most.
 TRUSTED_ROWS = 50_000
@@ -82,8 +84,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     marked = docs.select("doc_id", "text").join(
         F.broadcast(target.withColumn("_trusted", F.lit(1))), "doc_id", "left")
     grams = marked.select("_trusted", F.explode(_grams(F.col("text"), buckets)).alias("gram"))
-    counts = grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target"))
+    counts = Workspace(docs.sparkSession, "quality").store(grams.groupBy(
+        F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")), "ngram-counts")
     totals = counts.agg(F.struct(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
     share = lambda c: (F.col(c) + SMOOTHING) / (F.col("_all")[c] + SMOOTHING * buckets)
     return counts.withColumn("_all", totals.scalar()).select(
