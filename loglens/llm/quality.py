@@ -18,7 +18,9 @@ BUCKETS = 1 << 16
 TRUSTED_ROWS = 50_000
 #: Clean texts score about 0; a text passes unless its n-grams are markedly rarer in trusted texts.
 MIN_SCORE = -0.5
-SMOOTHING = 1.0
+#: N-grams added to every bucket, in equal shares of both corpora, so that a bucket
+#: with few n-grams says little.
+SMOOTHING = 4.0
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
@@ -75,7 +77,7 @@ def _grams(text: Column, buckets: int) -> Column:
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
                   trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """``bucket`` and ``weight``, the log of its share of the trusted texts' n-grams
-    over its share of all texts' n-grams, with add-one smoothing. Every n-gram of
+    over its share of all texts' n-grams, smoothed by ``SMOOTHING``. Every n-gram of
     ``docs`` is counted; ``trusted`` gives doc_ids, of which the ``trusted_rows``
     with the smallest hashes are used. The result has at most ``buckets`` rows.
     """
@@ -88,7 +90,7 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")), "ngram-counts")
     totals = counts.agg(F.struct(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
-    share = lambda c: (F.col(c) + SMOOTHING) / (F.col("_all")[c] + SMOOTHING * buckets)
+    share = lambda c: F.col(c) / F.greatest(F.col("_all")[c], F.lit(1)) + SMOOTHING / F.col("_all")["raw"]
     return counts.withColumn("_all", totals.scalar()).select(
         "bucket", F.log(share("target") / share("raw")).alias("weight"))
 

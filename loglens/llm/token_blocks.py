@@ -37,26 +37,59 @@ BLOCKS = ("shard int, block int, doc_ids array<long>, n_tokens array<int>, n_sym
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that never joins what white space separates,
-    and remembers the ids of the pieces between."""
+    """Encodes texts with a tokenizer that never joins what white space separates.
+
+    It remembers the ids of whole words and of the pieces that the tokenizer's own
+    normalizer and pre-tokenizer cut them into, so a piece is merged once, whatever the
+    case and punctuation around it.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._known: dict[bytes, list[int]] = {}
+        self._tokenizer = t = Tokenizer.from_str(tokenizer_json)
+        self.size = t.get_vocab_size(with_added_tokens=True)
+        self._added = [token.content.encode() for token in t.get_added_tokens_decoder().values()]
+        self._words: dict[bytes, list[int]] = {}
+        self._pieces: dict[str, list[int]] = {}
+
+    def _learn_whole(self, words: list[bytes]) -> None:
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self._words.update(zip(words, (e.ids for e in encoded), strict=True))
+
+    def _learn(self, words: list[bytes]) -> None:
+        t = self._tokenizer
+        text = b" ".join(words).decode()
+        if t.normalizer is not None:
+            text = t.normalizer.normalize_str(text)
+        parts = text.split(" ")
+        if t.pre_tokenizer is None or len(parts) != len(words) or any(a in w for a in self._added for w in words):
+            self._learn_whole(words)
+            return
+        found: list[list[int]] = [[] for _ in words]
+        at, end = 0, len(parts[0])
+        pieces, tokenize = self._pieces, t.model.tokenize
+        for piece, (start, _) in t.pre_tokenizer.pre_tokenize_str(text):
+            while start > end:
+                at += 1
+                end += 1 + len(parts[at])
+            ids = pieces.get(piece)
+            if ids is None:
+                ids = pieces[piece] = [token.id for token in tokenize(piece)]
+            found[at] += ids
+        self._words.update(zip(words, found, strict=True))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.split() for text in texts]
-        if len(self._known) >= REMEMBERED:
-            self._known.clear()
-        known = self._known
-        new = [w for w in set().union(*split) if w not in known]
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update(zip(new, (e.ids for e in encoded), strict=True))
-        out = []
+        if len(self._words) >= REMEMBERED:
+            self._words.clear()
+        if len(self._pieces) >= REMEMBERED:
+            self._pieces.clear()
+        new = [w for w in set().union(*split) if w not in self._words]
+        for i in range(0, len(new), 500):
+            self._learn(new[i:i + 500])
+        known, out = self._words, []
         for words in split:
             ids: list[int] = []
             for word in words:
