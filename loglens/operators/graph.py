@@ -124,6 +124,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         e = nxt
         if done:
             break
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     label = e.groupBy(F.col("u").alias("name")).agg(F.min("v").alias("_m"))
     return nodes.join(label, "name", "left").select(
         "name", F.least(F.col("name"), F.coalesce("_m", F.col("name"))).alias("component"))
@@ -161,6 +163,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         state = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iter} rounds")
     return state.select("name", "rank_score")
 
 

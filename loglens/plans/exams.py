@@ -32,19 +32,14 @@ def exam_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_exams(lines: DataFrame, out_dir: str, threshold: int = PASS_THRESHOLD) -> DataFrame:
     """Grade every line and route it to ``route=pass`` or ``route=fail`` text
     folders (course, name, avg_score); malformed lines go to ``rejected``.
-    Returns the routed rows read back with their route."""
+    Returns the graded rows with their route."""
     parsed = parse_exam(lines)
     grades = with_pass_fail(with_mean_score(parsed.where("is_valid")), threshold)
-    path = f"{out_dir}/routed"
-    write_routed(grades, path, "route", ["course", "name", "avg_score"],
+    write_routed(grades, f"{out_dir}/routed", "route", ["course", "name", "avg_score"],
                  sort_by=["course", "name"])
     parsed.where(~F.col("is_valid")).select("file_path", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{out_dir}/rejected")
-    back = lines.sparkSession.read.option("lineSep", "\n").text(path)
-    parts = F.split("value", "\t")
-    return back.select(F.get(parts, 0).alias("course"), F.get(parts, 1).alias("name"),
-                       F.get(parts, 2).cast("bigint").alias("avg_score"),
-                       F.col("route").cast("string"))
+    return grades.select("course", "name", F.col("avg_score").cast("bigint"), F.col("route").cast("string"))
 
 
 def exam_grades_routed(spark: SparkSession, data_dir: str) -> DataFrame:

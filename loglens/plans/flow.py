@@ -149,11 +149,13 @@ def bucket_totals_job(lines: DataFrame, out_dir: str) -> DataFrame:
     write_partitioned(totals, path, "bucket", ["phone"], TOTAL_COLUMNS)
     spark = lines.sparkSession
     back = spark.read.option("lineSep", "\n").text(path)
+    # Without a valid line there is no folder, and so no bucket column, to read.
+    bucket = F.col("bucket") if "bucket" in back.columns else F.lit(None)
     parts = F.split("value", "\t")
     return back.select(
         F.get(parts, 0).alias("phone"), F.get(parts, 1).cast("bigint").alias("up_flow"),
         F.get(parts, 2).cast("bigint").alias("down_flow"),
-        F.get(parts, 3).cast("bigint").alias("sum_flow"), F.col("bucket").cast("int"))
+        F.get(parts, 3).cast("bigint").alias("sum_flow"), bucket.cast("int").alias("bucket"))
 
 
 def flow_totals_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,13 +355,26 @@ def daily_phone_features(lines: DataFrame) -> DataFrame:
 def flow_anomaly_days(spark: SparkSession, data_dir: str, threshold: float = 3.0,
                       min_days: int = 5) -> DataFrame:
     """Phone-days whose bytes lie more than ``threshold`` standard deviations from
-    that phone's own daily mean, for phones seen on at least ``min_days`` days."""
-    daily = daily_phone_features(flow_lines(spark, data_dir))
+    the mean of that phone's other days, for phones seen on at least ``min_days`` days.
+
+    The judged day is left out of mean and deviation, so that a spike can't hide in
+    them. Phones whose other days are all equal have no deviation and are not judged."""
+    return anomaly_days(daily_phone_features(flow_lines(spark, data_dir)), threshold, min_days)
+
+
+def anomaly_days(daily: DataFrame, threshold: float = 3.0, min_days: int = 5) -> DataFrame:
+    """The unusual rows of ``daily`` (phone, day, lines, sum_flow)."""
     stats = daily.groupBy("phone").agg(
-        F.count(F.lit(1)).alias("days"), F.avg("sum_flow").alias("mean_daily"),
-        F.stddev_samp("sum_flow").alias("std_daily"))
-    joined = daily.join(stats, "phone").where(
-        (F.col("days") >= min_days) & (F.col("std_daily") > 0))
+        F.count(F.lit(1)).alias("days"), F.avg("sum_flow").alias("_mean"),
+        F.var_samp("sum_flow").alias("_var"))
+    off = F.col("sum_flow") - F.col("_mean")
+    others = F.col("days") - 1
+    spread = F.col("_var") * others
+    rest = spread - off * off * F.col("days") / others
+    joined = daily.join(stats, "phone").where((F.col("days") >= max(min_days, 3))).withColumn(
+        "mean_daily", F.col("_mean") - off / others).withColumn(
+        "std_daily", F.sqrt(F.when(rest > 1e-12 * spread, rest) / (F.col("days") - 2))).where(
+        F.col("std_daily") > 0)
     z = (F.col("sum_flow") - F.col("mean_daily")) / F.col("std_daily")
     return joined.withColumn("z_score", z).where(F.abs("z_score") > threshold).select(
         "phone", "day", "lines", "sum_flow", "mean_daily", "std_daily", "z_score")

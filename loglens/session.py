@@ -16,9 +16,16 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one if unset."""
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``, else the
+    folder given to ``setCheckpointDir``, else a new local one if Spark runs in one
+    process. On a cluster without either it fails, as executors share no local folder."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
     if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"{_CONF} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="loglens-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

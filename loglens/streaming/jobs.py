@@ -221,8 +221,10 @@ def change_feed_stream(spark: SparkSession, source: str, work: str, files_per_ba
     emitted = spark.read.parquet(f"{work}/feed")
     if mark is None:
         return emitted
-    tail = writes.where(F.col("ts") >= F.lit(mark)).join(
-        emitted.select("seq"), "seq", "left_anti")
+    # A write may still be buffered whatever its time, so what is left is told by seq.
+    last = emitted.groupBy("key").agg(F.max("seq").alias("_last"))
+    tail = writes.join(last, "key", "left").where(
+        F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last")
     seeds = emitted.groupBy("key").agg(F.max_by(F.struct("seq", "change", "value"), "seq").alias("_l"))
     seeds = seeds.select("key", F.col("_l.seq").alias("seq"),
                          F.when(F.col("_l.change") != "delete", F.col("_l.value")).alias("value"),
