@@ -3,11 +3,14 @@
 A capture is written as three neighbouring records: the request, the response (or a
 revisit, if its payload was archived before) and metadata. Request and metadata name
 the response in ``WARC-Concurrent-To``, and reading joins them again through it.
-Archives are uncompressed WARC 1.1, written and read through Spark's own file access.
+Archives are gzipped WARC 1.1, written and read through Spark's own file access;
+plain archives can be read as well.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.storage import Workspace
 
-#: Archives are cut at about this many bytes; a reading task holds one at a time.
+#: Archives are cut at about this many bytes before compression; a reading task holds one at a time.
 ARCHIVE_BYTES = 32 << 20
 _HEX_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -83,7 +86,7 @@ def write_captures(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     metadata = _record(F.lit("metadata"), ":metadata", about, "application/warc-fields",
                        F.concat(F.lit("page-id: "), "_key", F.lit("\r\n")))
     t.select(F.concat_ws(_END, request, response, metadata).alias("value")).write.option(
-        "lineSep", _END).option("maxRecordsPerFile", per_archive).text(path)
+        "lineSep", _END).option("maxRecordsPerFile", per_archive).option("compression", "gzip").text(path)
 
 
 def _fields(raw: bytes) -> dict[str, str]:
@@ -96,9 +99,23 @@ def _fields(raw: bytes) -> dict[str, str]:
     return out
 
 
+def _unzipped(data: bytes) -> bytes:
+    """The content of a gzip file of one or more members, as far as it goes."""
+    parts = []
+    with gzip.open(io.BytesIO(data)) as f:
+        try:
+            while part := f.read1(1 << 20):
+                parts.append(part)
+        except EOFError:
+            pass
+    return b"".join(parts)
+
+
 def parse_archive(data: bytes) -> Iterator[tuple]:
-    """The records of an archive, in the columns of ``RECORDS``. What is cut off at the
-    end of a damaged archive is given as far as it goes."""
+    """The records of a plain or gzipped archive, in the columns of ``RECORDS``. What is
+    cut off at the end of a damaged archive is given as far as it goes."""
+    if data.startswith(b"\x1f\x8b"):
+        data = _unzipped(data)
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         start = data.find(b"\r\n\r\n", at)

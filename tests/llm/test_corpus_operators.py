@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up rows, odd ones included."""
 
 import collections
+import gzip
 import os
 import re
 
@@ -184,6 +185,16 @@ def test_captures_round_trip(spark, tmp_path):
     assert all(len(r.requests) == len(r.metadata) == 1 for r in rows.values())
 
 
+def test_archives_of_many_gzip_members_and_damaged_ones_are_read():
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    plain = [record % i for i in range(3)]
+    zipped = b"".join(gzip.compress(r) for r in plain)
+    assert list(warc.parse_archive(zipped)) == list(warc.parse_archive(b"".join(plain)))
+    assert len(list(warc.parse_archive(zipped))) == 3
+    assert [r[0] for r in warc.parse_archive(zipped[:-30])][:2] == ["<urn:0>", "<urn:1>"]
+
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # "grumblo" and "snarkel" stand for insults; all texts are made up for this test.
     rng = np.random.default_rng(4)
