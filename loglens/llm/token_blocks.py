@@ -17,7 +17,7 @@ new symbols, again and again. A block is one row of a Parquet table:
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ class Encoder:
 
     It remembers the ids of whole words and of the pieces that the tokenizer's own
     normalizer and pre-tokenizer cut them into, so a piece is merged once, whatever the
-    case and punctuation around it.
+    case and punctuation around it. Ids are kept as little-endian 32-bit integers, so
+    those of a text are joined without a number object each.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -51,12 +52,16 @@ class Encoder:
         self._tokenizer = t = Tokenizer.from_str(tokenizer_json)
         self.size = t.get_vocab_size(with_added_tokens=True)
         self._added = [token.content.encode() for token in t.get_added_tokens_decoder().values()]
-        self._words: dict[bytes, list[int]] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._stored = [i.to_bytes(4, "little") for i in range(self.size)]
+        self._words: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _learn_whole(self, words: list[bytes]) -> None:
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self._words.update(zip(words, (e.ids for e in encoded), strict=True))
+        self._words.update(zip(words, (self._bytes(e.ids) for e in encoded), strict=True))
+
+    def _bytes(self, ids: Iterable[int]) -> bytes:
+        return b"".join([self._stored[i] for i in ids])
 
     def _learn(self, words: list[bytes]) -> None:
         t = self._tokenizer
@@ -67,7 +72,7 @@ class Encoder:
         if t.pre_tokenizer is None or len(parts) != len(words) or any(a in w for a in self._added for w in words):
             self._learn_whole(words)
             return
-        found: list[list[int]] = [[] for _ in words]
+        found = [b""] * len(words)
         at, end = 0, len(parts[0])
         pieces, tokenize = self._pieces, t.model.tokenize
         for piece, (start, _) in t.pre_tokenizer.pre_tokenize_str(text):
@@ -76,7 +81,7 @@ class Encoder:
                 end += 1 + len(parts[at])
             ids = pieces.get(piece)
             if ids is None:
-                ids = pieces[piece] = [token.id for token in tokenize(piece)]
+                ids = pieces[piece] = self._bytes([token.id for token in tokenize(piece)])
             found[at] += ids
         self._words.update(zip(words, found, strict=True))
 
@@ -89,13 +94,7 @@ class Encoder:
         new = [w for w in set().union(*split) if w not in self._words]
         for i in range(0, len(new), 500):
             self._learn(new[i:i + 500])
-        known, out = self._words, []
-        for words in split:
-            ids: list[int] = []
-            for word in words:
-                ids += known[word]
-            out.append(np.array(ids, np.uint32))
-        return out
+        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4") for words in split]
 
 
 def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,18 +116,24 @@ def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray
         if len(often) == 0:
             break
         chosen = np.sort(ordered[firsts[often]])
-        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero((chosen[place] == pairs) & inner)
+        pair = np.stack((chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)), axis=1).astype(np.uint32)
+        left, right = np.zeros((2, first_rule + n_rules), bool)
+        left[pair[:, 0]] = right[pair[:, 1]] = True
+        at = np.flatnonzero(inner & left[symbols[:-1]] & right[symbols[1:]])
+        place = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        same = chosen[place] == pairs[at]
+        at, place = at[same], place[same]
         # Of chosen pairs that overlap, every other one is replaced.
         run_start = np.concatenate(([True], np.diff(at) != 1))
         order = np.arange(len(at))
-        at = at[(order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0]
-        symbols[at] = first_rule + n_rules + place[at]
+        every_other = (order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0
+        at, place = at[every_other], place[every_other]
+        symbols[at] = first_rule + n_rules + place
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, last = symbols[kept], last[kept]
-        rules.append(np.stack((chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)), axis=1).astype(np.uint32))
+        rules.append(pair)
         n_rules += len(chosen)
     return np.concatenate(rules), symbols, np.diff(np.flatnonzero(last), prepend=-1)
 
