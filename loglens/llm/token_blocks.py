@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,12 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4") for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this worker process; tasks that follow each other share what it remembers."""
+    return Encoder(tokenizer_json)
+
+
 def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: ``rules`` (two symbols each), the packed symbols, and how many of them
     each document has. ``ends`` marks every document's last id; no pair crosses it.
@@ -198,7 +205,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_json: str, end_id:
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(sent.value)
+        encoder = _encoder(sent.value)
         doc_ids, ids, held, block = [], [], 0, 0
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
