@@ -95,23 +95,27 @@ class BucketedTable:
         ``ledger()``, kept up to date here) to avoid re-reading it for every
         batch of a run. Returns whether it ran."""
         ledger = self.ledger() if ledger is None else ledger
+        interrupted = [batch for batch, states in ledger.items() if states == {"staged"}]
+        for batch in interrupted:  # its buckets may be half written
+            self._finish(batch, ledger)
         states = ledger.setdefault(batch_id, set())
         if "done" in states:
-            return False
-        stage = self._stage_path(batch_id)
-        if "staged" not in states:
-            inc = incoming.withColumn("_bucket", self._bucket())
-            touched = inc.select("_bucket").distinct()
-            current = self.read().join(touched, "_bucket", "left_semi").drop("_bucket")
-            merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
-            merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").parquet(stage)
-            self._record(batch_id, "staged")
-            states.add("staged")
-        self._publish(stage)
-        self._record(batch_id, "done")
-        states.add("done")
+            return batch_id in interrupted
+        inc = incoming.withColumn("_bucket", self._bucket())
+        touched = inc.select("_bucket").distinct()
+        current = self.read().join(touched, "_bucket", "left_semi").drop("_bucket")
+        merged = merge(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
+        merged.withColumn("_bucket", self._bucket()).write.mode("overwrite").parquet(self._stage_path(batch_id))
+        self._record(batch_id, "staged")
+        states.add("staged")
+        self._finish(batch_id, ledger)
         return True
 
+    def _finish(self, batch_id: str, ledger: dict[str, set[str]]) -> None:
+        self._publish(self._stage_path(batch_id))
+        self._record(batch_id, "done")
+        ledger[batch_id].add("done")
+
 
 def add_merge(keys: Sequence[str], measures: Sequence[str]) -> Merge:
     """Merge that adds incoming measures to stored ones; new keys are inserted."""

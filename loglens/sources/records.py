@@ -18,6 +18,7 @@ from loglens.sources.text import read_lines
 
 
 def _handle(df: DataFrame, on_malformed: str, what: str) -> DataFrame:
+    df = df.withColumn("line", strip_one_cr("line"))
     if on_malformed == "keep":
         return df
     if on_malformed == "drop":
@@ -32,7 +33,7 @@ def _handle(df: DataFrame, on_malformed: str, what: str) -> DataFrame:
 def read_flow_log(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
     """Traffic log text with the strict parser: ``file_path``, ``line``, ``phone``,
     ``up_flow``, ``down_flow`` (fields 1, 8 and 9), ``reason``."""
-    df = parse_strict(read_lines(spark, path)).select(
+    df = parse_strict(read_lines(spark, path, strip_cr=False)).select(
         "file_path", "line", "phone", "up_flow", "down_flow", "reason", "is_valid")
     return _handle(df, on_malformed, "flow log")
 
@@ -40,7 +41,7 @@ def read_flow_log(spark: SparkSession, path: str, on_malformed: str = "error") -
 def read_flow_log_ragged(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
     """Traffic log text with the older parser that drops empty fields and reads
     the flows third- and second-last."""
-    df = parse_ragged(read_lines(spark, path)).select(
+    df = parse_ragged(read_lines(spark, path, strip_cr=False)).select(
         "file_path", "line", "phone", "up_flow", "down_flow", "is_valid")
     return _handle(df, on_malformed, "flow log")
 
@@ -50,7 +51,7 @@ def read_scores(spark: SparkSession, path: str, on_malformed: str = "error") ->
     like ``Double.parseDouble`` (so 'NaN' is NaN); a line without a number there
     is malformed."""
     f = split_dropping_trailing(strip_one_cr("line"), ",")
-    df = read_lines(spark, path).withColumn("_f", f)
+    df = read_lines(spark, path, strip_cr=False).withColumn("_f", f)
     score = F.get(F.col("_f"), 2).try_cast("double")
     df = df.select("file_path", "line", F.get("_f", 0).alias("subject"),
                    F.get("_f", 1).alias("name"), score.alias("score"),
@@ -60,7 +61,7 @@ def read_scores(spark: SparkSession, path: str, on_malformed: str = "error") ->
 
 def read_exams(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
     """``course,name,s1,...,sn`` lines: ``course``, ``name``, ``scores`` array<int>."""
-    df = parse_exam(read_lines(spark, path)).select(
+    df = parse_exam(read_lines(spark, path, strip_cr=False)).select(
         "file_path", "line", "course", "name", "scores", "reason", "is_valid")
     return _handle(df, on_malformed, "exam")
 
@@ -76,7 +77,7 @@ def read_adjacency(spark: SparkSession, path: str, key: str = "person",
     rest = F.regexp_replace(tail, r"\r\z", "")
     lst = F.when(rest == "", F.array().cast("array<string>")).otherwise(
         split_dropping_trailing(rest, ","))
-    return read_lines(spark, path).select(head.alias(key), lst.alias(values))
+    return read_lines(spark, path, strip_cr=False).select(head.alias(key), lst.alias(values))
 
 
 def read_movie_tables(spark: SparkSession, movies_path: str, ratings_path: str,
@@ -88,9 +89,9 @@ def read_movie_tables(spark: SparkSession, movies_path: str, ratings_path: str,
     """
     mline = strip_one_cr("line")
     first = F.instr(mline, "::")
-    movies = read_lines(spark, movies_path).select(
+    movies = read_lines(spark, movies_path, strip_cr=False).select(
         "file_path", "line", F.substring_index(mline, "::", 1).alias("movie_id"),
-        F.expr("substring(regexp_replace(line, '\\r$', ''), instr(line, '::') + 2)").alias("_rest"),
+        F.substr(mline, first + 2).alias("_rest"),
         (first > 0).alias("_ok"))
     movies = movies.select(
         "file_path", "line", "movie_id",
@@ -98,7 +99,7 @@ def read_movie_tables(spark: SparkSession, movies_path: str, ratings_path: str,
         F.regexp_extract("_rest", r"^(.*)::(.*)\z", 2).alias("movie_type"),
         (F.col("_ok") & F.col("_rest").rlike(r"::")).alias("is_valid"))
     parts = F.split(strip_one_cr("line"), "::")
-    ratings = read_lines(spark, ratings_path).select(
+    ratings = read_lines(spark, ratings_path, strip_cr=False).select(
         "file_path", "line", F.get(parts, 0).alias("user_id"), F.get(parts, 1).alias("movie_id"),
         parse_int(F.get(parts, 2)).alias("rate"), parse_long(F.get(parts, 3)).alias("ts"),
         F.size(parts) >= 4)

@@ -6,8 +6,12 @@ import pytest
 
 from loglens import session
 from loglens.operators.graph import connected_components
+from loglens.operators.inventory import list_tree
 from loglens.plans.exams import grade_exams
+from loglens.plans.files import compact_small_files
 from loglens.plans.flow import anomaly_days, bucket_totals_job
+from loglens.plans.upserts import merge_flow_days, merge_rating_days
+from loglens.sources.records import read_exams, read_movie_tables
 from loglens.streaming.jobs import change_feed_stream
 
 LINES = "file_path string, line_no int, line string"
@@ -64,3 +68,50 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 
     with pytest.raises(ValueError, match="shar"):
         session.checkpoint_root(Session())
+
+
+@pytest.mark.parametrize("paths", [["/other/a.log", "/other/b.log"], ["/logs/flow/2024-01-02/a.log", "/other/b.log"]])
+def test_log_files_without_a_date_are_merged_too(spark, tmp_path, paths):
+    line = "1\t13700000001\tmac\tip\thost\ttype\t1\t2\t10\t20\t200"
+    lines = spark.createDataFrame([(p, i, line) for i, p in enumerate(paths)], "file_path string, line_no long, line string")
+    one = merge_flow_days(lines.limit(1), f"{tmp_path}/one").collect()
+    both = merge_flow_days(lines, f"{tmp_path}/both").collect()
+    assert [r.phone for r in both] == [r.phone for r in one] == ["13700000001"]
+    assert both[0].sum_flow == 2 * one[0].sum_flow > 0
+
+
+def test_late_ratings_of_a_merged_day_reach_the_table(spark, tmp_path):
+    schema = "user_id string, movie_id string, rate int, ts long"
+    first, late = [("u", "m", 3, 100)], [("u", "m", 5, 200), ("v", "m", 1, 50)]
+    merge_rating_days(spark.createDataFrame(first, schema), str(tmp_path))
+    table = merge_rating_days(spark.createDataFrame(first + late, schema), str(tmp_path))
+    assert {tuple(r) for r in table.collect()} == set(late)
+
+
+def test_readers_drop_one_carriage_return_only(spark, tmp_path):
+    (tmp_path / "exams").write_bytes(b"art,p1,70\r\nart,p2,70\r\r\n")
+    found = {r.name: (r.line, r.is_valid) for r in read_exams(spark, f"{tmp_path}/exams", "keep").collect()}
+    assert found["p1"] == ("art,p1,70", True)
+    assert [valid for _, valid in found.values()].count(False) == 1
+    (tmp_path / "movies").write_bytes(b"1::A::B::x|y\r\n")
+    (tmp_path / "ratings").write_bytes(b"u::1::3::5\r\n")
+    movies, ratings = read_movie_tables(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings")
+    assert [tuple(r)[2:] for r in movies.collect()] == [("1", "A::B", "x|y")]
+    assert [tuple(r)[2:] for r in ratings.collect()] == [("u", "1", 3, 5)]
+
+
+def test_a_tree_below_a_uri_may_have_spaces_in_its_names(spark, tmp_path):
+    (tmp_path / "a b%20").mkdir()
+    (tmp_path / "a b%20" / "c d").write_text("x")
+    for root in (str(tmp_path), f"file://{tmp_path}"):
+        assert {r.path for r in list_tree(spark, root).collect()} == {
+            root, f"{root}/a b%20", f"{root}/a b%20/c d"}
+
+
+def test_compaction_refuses_files_it_would_lose(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a").write_text("x\n")
+    assert compact_small_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 1
+    (tmp_path / "in" / "_b").write_text("y\n")
+    with pytest.raises(ValueError, match="_b"):
+        compact_small_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
