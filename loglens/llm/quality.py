@@ -24,8 +24,7 @@ SMOOTHING = 4.0
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
-#: Runs of ASCII punctuation, and runs of everything else but white space.
-_TOKEN = r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\x20\x09-\x0D]+"
+_PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 
 def _let(value: Column, body) -> Column:
@@ -35,17 +34,18 @@ def _let(value: Column, body) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more."""
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"),
-        i.alias("i")))
+    windows = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
+        F.slice(h, F.lit(3), F.size(h)), lambda last, i: F.xxhash64(F.get(h, i), F.get(h, i + 1), last)))
     repeated = lambda s: F.transform(  # equal windows are neighbours in the sorted array
         F.filter(s, lambda w, k: (F.get(s, k - 1)["h"] == w["h"]) | (F.get(s, k + 1)["h"] == w["h"])),
         lambda w: w["i"])
     covered = lambda at: F.aggregate(
         F.zip_with(at, F.slice(at, F.lit(2), F.size(at)), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3))),
         F.lit(0), lambda total, n: total + n)
-    found = _let(F.sort_array(windows), lambda s: _let(F.sort_array(repeated(s)), covered))
-    return F.when(F.size(words) < 3, 0).otherwise(found)
+    placed = lambda w: F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    # Most texts repeat no window, and telling so needs no sorting.
+    return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(
+        _let(F.sort_array(placed(w)), lambda s: _let(F.sort_array(repeated(s)), covered))))
 
 
 def text_statistics(text: Column) -> Column:
@@ -66,10 +66,11 @@ def text_statistics(text: Column) -> Column:
         _repeated_words(words).cast("long").alias("n_repeat_words")))
 
 
-def _grams(text: Column, buckets: int) -> Column:
-    """Bucket numbers of a text's tokens and of its pairs of neighbouring tokens."""
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
+def _grams(text: Column) -> Column:
+    """Hashes of a text's tokens and of its pairs of neighbouring tokens. Tokens are runs
+    of ASCII punctuation, and runs of everything else but white space."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _PUNCTUATION, " $0 ")
+    hashes = F.transform(F.array_remove(F.split(spaced, _SPACES), ""), lambda t: F.xxhash64(t))
     return _let(hashes, lambda h: F.concat(h, F.transform(
         F.slice(h, F.lit(2), F.size(h)), lambda x, i: F.xxhash64(F.get(h, i), x))))
 
@@ -85,7 +86,7 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
     marked = docs.select("doc_id", "text").join(
         F.broadcast(target.withColumn("_trusted", F.lit(1))), "doc_id", "left")
-    grams = marked.select("_trusted", F.explode(_grams(F.col("text"), buckets)).alias("gram"))
+    grams = marked.select("_trusted", F.explode(_grams(F.col("text"))).alias("gram"))
     counts = Workspace(docs.sparkSession, "quality").store(grams.groupBy(
         F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")), "ngram-counts")
@@ -106,17 +107,20 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     without trusted documents only the order of scores has a meaning. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    weights = ngram_weights(docs, trusted, buckets)
-    rows = docs.select("doc_id", "text", F.inline(F.array(text_statistics(F.col("text")))))
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    keep = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    grams = rows.select("_row", *keep, F.explode_outer(_grams(F.col("text"), buckets)).alias("gram"))
-    scored = grams.withColumn("bucket", F.pmod("gram", F.lit(buckets))).join(
-        F.broadcast(weights), "bucket", "left").groupBy("_row", *keep).agg(
-        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score"))
+    weights = docs.sparkSession.range(buckets).join(
+        ngram_weights(docs, trusted, buckets), F.col("id") == F.col("bucket"), "left").agg(F.transform(
+            F.sort_array(F.collect_list(F.struct("id", F.coalesce("weight", F.lit(0.0)).alias("weight")))),
+            lambda b: b["weight"])).scalar()
+    total = lambda grams, w: F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + F.get(
+        w, F.pmod(gram, F.lit(buckets)).cast("int")))
+    score = _let(F.col("_weights"), lambda w: _let(_grams(F.col("text")), lambda grams: F.when(
+        F.size(grams) > 0, total(grams, w) / F.size(grams)).otherwise(0.0)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return scored.select(*keep, failed.alias("base_failed"), "score",
-                         (~failed & (F.col("score") >= min_score)).alias("kept"))
+    scored = docs.select("doc_id", "text", F.inline(F.array(text_statistics(F.col("text"))))).withColumn(
+        "_weights", weights).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), score.alias("score"))
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
