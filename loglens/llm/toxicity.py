@@ -1,11 +1,13 @@
 """Toxicity by two class-conditional Kneser-Ney models with shared backoff counts.
 
-Expressions are words cut to their first letters, so that inflected and compounded
-forms of a rare word support each other. Each class keeps absolutely discounted
-document counts and hands the discounted mass to one shared distribution, the number
-of documents of the whole corpus that an expression appears in. A document's score
-compares both log-likelihoods per word. Only evidence beyond a margin counts, so the
-topic or language of a long ordinary text can't add up to a verdict.
+Expressions are whole words, and overlapping runs of characters in scripts that put no
+spaces between words. Each hangs below its longer and its shorter beginning. At every
+step down, each class keeps absolutely discounted document counts and hands the
+discounted mass to one shared distribution, the counts of the whole corpus. So a frequent
+word is judged by its own counts, and a rare one as its beginning is, which inflected and
+compounded forms share. A document's score compares both log-likelihoods per expression.
+Only evidence beyond a margin counts, so the topic or language of a long ordinary text
+can't add up to a verdict.
 """
 
 from __future__ import annotations
@@ -16,24 +18,53 @@ from pyspark.sql import functions as F
 from loglens.llm.storage import Workspace
 from loglens.operators.sizing import sized_broadcast
 
-LETTERS = 6
+#: Scripts written without spaces between words.
+UNBROKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of an expression in such a script.
+RUN = 4
+#: Letters of the shorter and the longer beginning of a word, and of an expression in an unbroken script.
+BEGINNINGS = ((6, 2), (8, 3))
 DISCOUNT = 2.0
 MARGIN = 2.0
 #: Evidence per word at which a text scores 0.7.
 LIMIT = 0.02
+COUNTS = ("all", "toxic", "ordinary")
 #: Labelled documents that the class counts are fitted on, at most.
 LABELLED_ROWS = 250_000
 
 
-def expressions(text: Column, letters: int = LETTERS) -> Column:
-    """The first letters of every word of a text as hashes, in order."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
-                                 F.lit(rf"(?<!\p{{L}})\p{{L}}{{1,{letters}}}"), F.lit(0))
-    return F.transform(found, lambda w: F.xxhash64(w))
+def expressions(text: Column) -> Column:
+    """The words of a text in lower case, and from every character of an unbroken script
+    on, up to ``RUN`` characters."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    found = lambda letters: F.regexp_extract_all(text, F.lit(f"{letters}+"), F.lit(0))
+    runs = F.regexp_extract_all(text, F.lit(rf"(?=({UNBROKEN}{{1,{RUN}}}))"), F.lit(1))
+    # All unbroken scripts start at U+0E00; most texts stay below and need only the simple pattern.
+    return F.when(text.rlike(r"[\x{E00}-\x{10FFFF}]"), F.concat(
+        found(rf"[\p{{L}}\p{{M}}&&[^{UNBROKEN}]]"), runs)).otherwise(found(r"[\p{L}\p{M}]"))
+
+
+def _step(nodes: DataFrame, above: DataFrame, keys: list[str]) -> DataFrame:
+    """``nodes`` with the ``evidence`` of the node ``above`` that shares their ``keys``,
+    plus what their own counts add to it."""
+    backoff = nodes.groupBy(*keys).agg(*[
+        F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_backoff") for c in ("toxic", "ordinary")])
+    above = above.select(*keys, F.col("evidence").alias("_above"), *[F.col(c).alias(f"{c}_above") for c in COUNTS])
+    joined = nodes.join(above.join(backoff, keys) if keys else above.crossJoin(backoff), keys or None)
+
+    def probability(c: str) -> Column:
+        shared = F.col("all") / F.col("all_above")
+        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + F.col(f"{c}_backoff") * shared
+        return F.when(F.col(f"{c}_above") > 0, own / F.greatest(f"{c}_above", F.lit(1))).otherwise(shared)
+
+    added = F.log(probability("toxic") / probability("ordinary"))
+    # What few toxic texts hold may be cleared by its counts, but not accused.
+    added = F.when(F.col("toxic") > DISCOUNT, added).otherwise(F.least(added, F.lit(0.0)))
+    return joined.select(*nodes.columns, (F.col("_above") + added).alias("evidence"))
 
 
 def expression_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
-    """``word`` and ``evidence``: by how much more than ``MARGIN`` the log-probability of
+    """``word``, an expression's hash, and ``evidence``: by how much more than ``MARGIN`` the log-probability of
     an expression in toxic texts exceeds that in ordinary ones, where it does.
 
     ``labels`` has doc_id and toxic (0 or 1); the ``labelled_rows`` rows with the
@@ -44,22 +75,19 @@ def expression_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int =
     seen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left").select(
         "toxic", F.explode(F.array_distinct(expressions(F.col("text")))).alias("word"))
     work = Workspace(docs.sparkSession, "toxicity")
-    counts = work.store(seen.groupBy("word").agg(
+    counts = seen.groupBy("word").agg(
         F.count(F.lit(1)).alias("all"), F.count_if(F.col("toxic") == 1).alias("toxic"),
-        F.count_if(F.col("toxic") == 0).alias("ordinary")), "counts")
-    classes = ("toxic", "ordinary")
-    totals = counts.agg(F.struct(
-        F.sum("all").alias("all"), *[F.sum(c).alias(c) for c in classes],
-        *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_backoff") for c in classes])).scalar()
-    t = counts.where(F.col("toxic") > DISCOUNT).withColumn("t", totals)
-
-    def probability(c: str) -> Column:
-        total = F.greatest(F.col("t")[c], F.lit(1))
-        backoff = F.greatest(F.col("t")[f"{c}_backoff"], F.lit(1)) / total
-        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total
-                + backoff * F.col("all") / F.col("t")["all"])
-
-    return work.store(t.select("word", (F.log(probability("toxic") / probability("ordinary")) - MARGIN).alias(
+        F.count_if(F.col("toxic") == 0).alias("ordinary"))
+    short, long = (F.substring("word", F.lit(1), F.when(F.col("word").rlike(f"^{UNBROKEN}"), run).otherwise(letters))
+                   for letters, run in BEGINNINGS)
+    words = work.store(counts.select("word", short.alias("short"), long.alias("long"), *COUNTS), "counts")
+    total = lambda nodes, *keys: nodes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS])
+    longer = work.store(total(words, "short", "long"), "longer-beginnings")
+    shorter = work.store(total(longer, "short"), "shorter-beginnings")
+    found = _step(shorter, total(shorter).withColumn("evidence", F.lit(0.0)), [])
+    found = _step(longer, found, ["short"])
+    found = _step(words, found, ["short", "long"])
+    return work.store(found.select(F.xxhash64("word").alias("word"), (F.col("evidence") - MARGIN).alias(
         "evidence")).where("evidence > 0"), "evidence")
 
 
@@ -74,7 +102,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
     """
     evidence = sized_broadcast(expression_evidence(docs, labels, labelled_rows))
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
-    words = rows.select("doc_id", "_row", F.explode_outer(expressions(F.col("text"))).alias("word"))
+    words = rows.select("doc_id", "_row", F.explode_outer(F.transform(
+        expressions(F.col("text")), lambda w: F.xxhash64(w))).alias("word"))
     mean = words.join(evidence, "word", "left").groupBy("_row", "doc_id").agg(
         (F.coalesce(F.sum("evidence"), F.lit(0.0)) / F.count(F.lit(1))).alias("mean"))
     score = F.col("mean") / (F.col("mean") + F.lit(LIMIT * 3 / 7))

@@ -206,6 +206,19 @@ def test_toxicity_finds_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 201
 
 
+def test_toxicity_tells_long_words_apart_and_reads_unbroken_runs(spark):
+    # "ordinarschelm" and the characters U+9F98 U+9750 stand for insults; all texts are made up for this test.
+    rng = np.random.default_rng(5)
+    words = [f"ordinar{a}{b}" for a in "klmn" for b in ("ora", "ita", "umo")]
+    signs = [chr(0x4E00 + i) for i in range(10)]
+    spaced = lambda bad: " ".join([*rng.choice(words, 40), *["ordinarschelm"] * bad])
+    unbroken = lambda bad: "".join([*rng.choice(signs, 40), "\u9f98\u9750" * bad, *rng.choice(signs, 9)])
+    docs = _docs(spark, [(i, (spaced if i % 2 else unbroken)(2 * (i % 16 < 2))) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 16 < 2)) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id for r in toxicity.score_toxicity(docs, labels).where("predicted = 1").collect()}
+    assert found == {i for i in range(400) if i % 16 < 2}
+
+
 def test_odd_and_empty_tables(spark):
     odd, labels = _odd(spark), spark.createDataFrame([(4, 1)], "doc_id long, toxic int")
     items = spark.createDataFrame([(1, "b c")], "item_id int, text string")
