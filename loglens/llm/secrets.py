@@ -1,8 +1,9 @@
 """Secret scans that tell copied examples from live-looking credentials.
 
 Patterns find candidate secrets with their places. Every candidate's hash is then
-looked up across the corpus: how many repositories and how many owners hold it. An
-example key from a manual turns up under many owners; a real one stays with its own.
+looked up across the corpus: how many repositories and how many owners hold it, copies of
+one text counted once. An example key from a manual turns up in different texts of many
+owners; a real one stays with its own, however often its text is copied.
 All work is done by Spark's own functions.
 """
 
@@ -20,8 +21,10 @@ KINDS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 #: Long runs of key characters; they count only with a digit, a small and a capital
-#: letter, and only while a single owner holds them.
+#: letter, and only while they are no copied example.
 OPAQUE = ("opaque", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0, 20)
+#: Repositories and owners that must hold an example, or all owners if there are fewer.
+EXAMPLE_HOLDERS = 5
 
 
 def find_spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -56,8 +59,8 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``doc_id`` and ``spans``, an array of ``start``, ``end``, ``kind``, ``hash``,
     ``repositories``, ``owners`` and ``live``, ordered by start, then kind.
 
-    Spans of ``KINDS`` are always given; ``live`` says that one owner at most holds the
-    secret. ``OPAQUE`` spans are given only if they are live and touch none of the
+    Spans of ``KINDS`` are always given; ``live`` says that the secret is no example:
+    fewer than ``EXAMPLE_HOLDERS`` repositories or owners hold it in different texts. ``OPAQUE`` spans are given only if they are live and touch none of the
     others. A null text has no spans, a null owner or repository is not counted, and
     repeated rows are reported one by one. Secrets leave a row only as hashes. Other
     columns are ignored.
@@ -68,18 +71,23 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     opaque = F.filter(find_spans(text, OPAQUE[0], len(KINDS), *OPAQUE[1:]), lambda s: (
         s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]")))
     found = docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
-                        F.col(repository).cast("string").alias("repository"), F.inline(F.array(F.struct(
+                        F.col(repository).cast("string").alias("repository"),
+                        F.xxhash64(text).alias("copy"), F.inline(F.array(F.struct(
                             known.alias("known"), opaque.alias("opaque")))))
     free = F.filter("opaque", lambda o: ~F.exists("known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
     found = work.store(found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository", "copy",
         F.transform(F.concat("known", free), _keyed).alias("spans")), "candidates")
-    each = found.select("row", "owner", "repository", F.explode("spans").alias("span"))
-    per_owner = each.groupBy(F.col("span.value").alias("hash"), "owner", "repository").agg(F.lit(1).alias("n"))
+    each = found.select("row", "owner", "repository", "copy", F.explode("spans").alias("span"))
+    holder = F.min(F.struct(F.col("owner").isNull(), "owner", "repository"))
+    texts = each.groupBy(F.col("span.value").alias("hash"), "copy").agg(holder.alias("holder"))
+    per_owner = texts.groupBy("hash", "holder.owner", "holder.repository").agg(F.lit(1).alias("n"))
     spread = work.store(per_owner.groupBy("hash", "owner").agg(F.count("repository").alias("n")).groupBy("hash").agg(
         F.sum("n").alias("repositories"), F.count("owner").alias("owners")), "ownership")
+    owners = found.agg(F.count_distinct("owner")).scalar()
+    many = F.greatest(F.lit(2), F.least(F.lit(EXAMPLE_HOLDERS), owners))
     judged = each.withColumn("hash", F.col("span.value")).join(spread, "hash").withColumn(
-        "live", F.col("owners") <= 1).where((F.col("span.order") < len(KINDS)) | F.col("live"))
+        "live", F.least("owners", "repositories") < many).where((F.col("span.order") < len(KINDS)) | F.col("live"))
     spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         "span.start", "span.order", "span.end", "span.kind", "hash", "repositories", "owners", "live"))).alias("spans"))
     empty = F.array().cast(spans.schema["spans"].dataType)

@@ -173,6 +173,16 @@ def test_secrets(spark):
                     4: [("access", 0, 18), ("hex", 19, 37)], 5: []}
 
 
+def test_secrets_in_copied_texts_stay_live(spark):
+    # The credentials are made up for this test.
+    own, example = "Zq8" * 8, "Ab1" * 8
+    docs = spark.createDataFrame(
+        [(i, f"key {own}", f"s{i}") for i in range(8)] + [(10 + i, f"manual {i} {example}", f"s{i}") for i in range(8)],
+        "doc_id long, text string, source string")
+    rows = {r.doc_id: [s.kind for s in r.spans] for r in secrets.scan_secrets(docs).collect()}
+    assert rows == {i: ["opaque"] for i in range(8)} | {10 + i: [] for i in range(8)}
+
+
 def test_captures_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(3, "http://a/1", "same é"), (1, "http://a/2", "same é"), (2, None, None), (4, "http://a/\r\nX: 1", "WARC/1.1\r\n\r\n")],
