@@ -54,6 +54,26 @@ ADDRESS_RULES = (
     address_rule("example.com/de/", "block"),
     address_rule("org/fr/", "allow"),
 )
+
+
+def host_rule(word: str, verdict: str, folder: bool = False) -> UrlRule:
+    """Fits every URL with ``word`` as a whole token of its host or, with ``folder``, as a
+    whole part of its path."""
+    path = f"|/{re.escape(word)}(?:/|$)" if folder else ""
+    return UrlRule(word, verdict, f"(?i)(?:^[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9]){path})", (word.lower(),), False)
+
+
+#: Gambling, advertising and tracking. Words with other meanings count in hosts only.
+SITE_RULES = (
+    *(host_rule(w, "block", True) for w in (
+        "casino", "casinos", "poker", "roulette", "blackjack", "jackpot", "jackpots", "gambling", "betting",
+        "sportsbook", "bookmaker", "bookmakers", "ads", "adserver", "adservice", "adclick", "popunder")),
+    *(host_rule(w, "block") for w in (
+        "bets", "slots", "bingo", "lottery", "lotto", "wager", "ad", "advert", "adverts", "advertising", "banners",
+        "track", "tracker", "trackers", "tracking", "pixel", "beacon", "telemetry", "metrics", "analytics")),
+    # Names that run words together have no token to look up.
+    UrlRule("gambling name", "block", "(?i)^[^/]*(?:casino|sportsbook|jackpot|roulette|blackjack)", (), False),
+)
 #: Pages that hold forms or private views rather than text.
 TOKEN_RULES = tuple(token_rule(w, "block") for w in ("login", "signin", "signup", "logout", "checkout", "cart"))
 
@@ -89,7 +109,7 @@ def file_rules(rules: tuple[UrlRule, ...], addresses: DataFrame) -> DataFrame:
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("token")))["token"].alias("token"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = ADDRESS_RULES + TOKEN_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = ADDRESS_RULES + TOKEN_RULES + SITE_RULES) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): ``page_id``, ``host``, ``path``,
     ``rule`` (the listed rule that decides, else null), ``verdict`` and ``reason``
     (the name of whichever rule decides).

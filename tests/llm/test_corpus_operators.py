@@ -95,6 +95,17 @@ def test_url_rules(spark):
         8: (None, "block"), 9: (None, "allow")}
 
 
+def test_gambling_advertising_and_tracking_sites_are_blocked(spark):
+    # Made-up addresses.
+    blocked = ["https://lucky-casino.test/a", "http://mybigcasino.test/", "http://best-bets.test/x", "http://ads.paper.test/1",
+               "http://pixel.shop.test/i.gif", "http://paper.test/ads/7", "http://go-track.test"]
+    allowed = ["http://paper.test/history-of-casino-buildings", "http://music.test/track/7", "http://roads.test/",
+               "http://alphabets.test/bets"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    found = {r.page_id for r in url_rules.judge_urls(pages).where("verdict = 'block'").collect()}
+    assert found == set(range(len(blocked)))
+
+
 def test_mixing_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), [None, "a", "b"][i % 3]) for i in range(600)],
                                  "doc_id long, text string, source string")
