@@ -12,8 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.storage import Workspace
+from loglens.operators.sizing import sized_broadcast
 
+#: Buckets of a small corpus; a larger one has one for every ``GRAMS_A_BUCKET`` distinct
+#: n-grams, so that junk shares its buckets with as few ordinary n-grams as in a small one.
 BUCKETS = 1 << 16
+GRAMS_A_BUCKET = 8
+#: Larger tables of weights are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 #: Trusted documents that the target multinomial is fitted on, at most.
 TRUSTED_ROWS = 50_000
 #: Clean texts score about 0; a text passes unless its n-grams are markedly rarer in trusted texts.
@@ -75,6 +81,13 @@ def _grams(text: Column) -> Column:
         F.slice(h, F.lit(2), F.size(h)), lambda x, i: F.xxhash64(F.get(h, i), x))))
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """The number of buckets for the n-grams of ``docs``."""
+    distinct = docs.select(F.explode(_grams(F.col("text"))).alias("gram")).agg(
+        F.approx_count_distinct("gram", 0.02)).first()[0]
+    return max(BUCKETS, distinct // GRAMS_A_BUCKET)
+
+
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
                   trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """``bucket`` and ``weight``, the log of its share of the trusted texts' n-grams
@@ -97,7 +110,7 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE,
-                  buckets: int = BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): the ``text_statistics``,
     ``base_failed``, the mean n-gram weight ``score`` and ``kept``.
 
@@ -105,21 +118,20 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     not base_failed and ``score >= min_score``. A null, empty or blank text has score 0
     and fails; repeated rows and rows without doc_id are judged like any other;
     without trusted documents only the order of scores has a meaning. Other columns
-    are ignored, and an empty table gives an empty result.
+    are ignored, and an empty table gives an empty result. ``buckets`` defaults to
+    ``bucket_count``.
     """
-    weights = docs.sparkSession.range(buckets).join(
-        ngram_weights(docs, trusted, buckets), F.col("id") == F.col("bucket"), "left").agg(F.transform(
-            F.sort_array(F.collect_list(F.struct("id", F.coalesce("weight", F.lit(0.0)).alias("weight")))),
-            lambda b: b["weight"])).scalar()
-    total = lambda grams, w: F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + F.get(
-        w, F.pmod(gram, F.lit(buckets)).cast("int")))
-    score = _let(F.col("_weights"), lambda w: _let(_grams(F.col("text")), lambda grams: F.when(
-        F.size(grams) > 0, total(grams, w) / F.size(grams)).otherwise(0.0)))
+    buckets = buckets or bucket_count(docs)
+    weights = sized_broadcast(ngram_weights(docs, trusted, buckets), BROADCAST_BYTES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = docs.select("doc_id", "text", F.inline(F.array(text_statistics(F.col("text"))))).withColumn(
-        "_weights", weights).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), score.alias("score"))
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
+                       F.inline(F.array(text_statistics(F.col("text")))), _grams(F.col("text")).alias("_grams"))
+    grams = rows.select("_row", "doc_id", *statistics, F.explode_outer("_grams").alias("gram")).withColumn(
+        "bucket", F.pmod("gram", F.lit(buckets)))
+    scored = grams.join(weights, "bucket", "left").groupBy("_row", "doc_id", *statistics).agg(
+        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score")).select(
+        "doc_id", *statistics, failed.alias("base_failed"), "score")
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
 

@@ -83,6 +83,19 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
     assert {r.doc_id for r in quality.drop_low_quality(docs, trusted).collect()} == kept
 
 
+def test_quality_rejects_junk_in_a_large_vocabulary(spark):
+    # Made-up texts; their many distinct words would fill any fixed small number of buckets.
+    rng = np.random.default_rng(6)
+    clean = [(i, " ".join(f"w{n}" for n in rng.integers(0, 10**9, 3000)) + " of the" * 300) for i in range(400)]
+    junk = [(1000 + i, " ".join(f"z{n}" for n in rng.integers(0, 40, 80))) for i in range(10)]
+    docs = _docs(spark, clean + junk)
+    assert quality.bucket_count(docs) > 2 * quality.BUCKETS
+    assert quality.bucket_count(docs.limit(3)) == quality.BUCKETS
+    trusted = spark.createDataFrame([(i,) for i in range(200)], "doc_id long")
+    scores = {r.doc_id: r.score for r in quality.judge_quality(docs, trusted).where("doc_id >= 1000").collect()}
+    assert max(scores.values()) < quality.MIN_SCORE
+
+
 def test_url_rules(spark):
     urls = ["http://a.EXAMPLE.net/en/x?q", "https://b.net/de", "ftp://net/", "http://xnet/", "http://b.net", None,
             "no scheme", "http://example.com/de/1#f", "http://fine.dev/login", "http://fine.dev/loginless"]
