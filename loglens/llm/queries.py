@@ -73,13 +73,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind and the places of all spans."""
+    """Secrets of every document: counts by kind, the places of all spans, how many are
+    live, and the owners and repositories that hold each."""
     found = scan_secrets(_table(spark, data_dir, "documents"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("spans", lambda s: s["kind"] != OPAQUE[0])
     return found.select("doc_id", *[count(k[0]) for k in KINDS], F.sha2(places(known), 256).alias("base_sha256"),
-                        places(F.col("spans")).alias("spans"))
+                        places(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+                        F.transform("spans", lambda s: s["owners"]).alias("owners"),
+                        F.transform("spans", lambda s: s["repositories"]).alias("repositories"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

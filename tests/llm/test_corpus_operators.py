@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import contamination, mixing, near_duplicates, quality, secrets, token_blocks, token_counts
+from loglens.llm import contamination, mixing, near_duplicates, quality, queries, secrets, token_blocks, token_counts
 from loglens.llm import toxicity, url_rules, warc, words
 from loglens.llm.components import connected_components
 from loglens.llm.storage import Workspace
@@ -207,6 +207,14 @@ def test_secrets_in_copied_texts_stay_live(spark):
     assert rows == {i: ["opaque"] for i in range(8)} | {10 + i: [] for i in range(8)}
 
 
+def test_secret_spans_count_live_secrets(spark, tmp_path):
+    # The credentials are made up for this test.
+    rows = [(i, f"password={'k' * 12}" + f" note {i}", f"s{i}") for i in range(6)] + [(9, f"token={'q' * 12}", "s1")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_live) for r in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert found == {i: (1, 0) for i in range(6)} | {9: (1, 1)}
+
+
 def test_captures_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(3, "http://a/1", "same é"), (1, "http://a/2", "same é"), (2, None, None), (4, "http://a/\r\nX: 1", "WARC/1.1\r\n\r\n")],
