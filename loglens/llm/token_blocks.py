@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 8
 RULES_A_ROUND = 2000
 LEAST_PAIRS = 16
 #: Text pieces a task remembers the ids of; it starts anew when they are full.
@@ -108,11 +107,12 @@ def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray
     """Re-Pair: ``rules`` (two symbols each), the packed symbols, and how many of them
     each document has. ``ends`` marks every document's last id; no pair crosses it.
 
-    Each round replaces the most frequent pairs together, from left to right.
+    Each round replaces the most frequent pairs together, from left to right, until no
+    pair occurs ``LEAST_PAIRS`` times.
     """
     symbols, last, rules = ids.astype(np.uint32), ends.copy(), [np.zeros((0, 2), np.uint32)]
     n_rules = 0
-    for _ in range(ROUNDS):
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         inner = ~last[:-1]
         ordered = np.sort(pairs[inner])

@@ -156,6 +156,14 @@ def test_token_blocks_round_trip():
     assert (token_blocks.unpack_range(packed, rules, lengths, 50, 777, 4321) == ids[777:4321]).all()
 
 
+def test_packing_goes_on_while_pairs_are_frequent():
+    ids = np.zeros(1 << 14, np.uint32)
+    ends = np.arange(len(ids)) == len(ids) - 1
+    rules, packed, _ = token_blocks.pack(ids, ends, 50)
+    assert len(packed) <= token_blocks.LEAST_PAIRS + 1
+    assert (token_blocks.unpack(packed, rules, 50) == ids).all()
+
+
 def test_stored_tokens_are_the_tokenizers(spark, tmp_path):
     from tokenizers import Tokenizer
 
