@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.contamination import find_contamination
+from loglens.llm.infilling import fill_in_middle, original_text
 from loglens.llm.mixing import mix_plan
 from loglens.llm.near_duplicates import near_duplicate_groups
+from loglens.llm.packing import cut_documents, pack_pieces
 from loglens.llm.quality import judge_quality
 from loglens.llm.secrets import KINDS, OPAQUE, scan_secrets
 from loglens.llm.storage import Workspace
@@ -18,6 +20,7 @@ from loglens.llm.token_counts import count_tokens, read_vocabulary
 from loglens.llm.toxicity import score_toxicity
 from loglens.llm.url_rules import judge_urls
 from loglens.llm.warc import assemble_captures, read_records, write_captures
+from loglens.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,14 +105,36 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(f"{folder}/piece_bpe_32k.model"))
 
 
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of the rewritten text and of
+    the text put together again from it."""
+    made = fill_in_middle(_table(spark, data_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       digest(F.col("output")).alias("output_sha256"), digest(original_text()).alias("restored_sha256"))
+
+
+def _word_tokenizer(tokenizer_dir: str | None) -> str:
+    with open(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as f:
+        return f.read()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's pieces in training sequences of up to 4096 tokens."""
+    pieces = cut_documents(_table(spark, data_dir, "documents"), _word_tokenizer(tokenizer_dir))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
 def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` encoded with ``word_bpe_49k.json``, written as token blocks and read back:
     ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` per document."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
-        tokenizer = f.read()
     path = Workspace(docs.sparkSession, "token-blocks").path("blocks")
-    write_token_blocks(docs, path, tokenizer)
+    write_token_blocks(docs, path, _word_tokenizer(tokenizer_dir))
     return read_token_blocks(docs.sparkSession, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -56,7 +56,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and each text's offsets in them; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -69,7 +69,7 @@ def slices(batch: pa.RecordBatch, column: str = "text",
     """The batch in runs of rows that hold about ``max_bytes`` of text, or one row."""
     if batch.num_rows == 0:
         return
-    _, at = _text_bytes(batch.column(column))
+    _, at = text_bytes(batch.column(column))
     first = 0
     while first < batch.num_rows:
         last = int(np.searchsorted(at, at[first] + max_bytes, "right")) - 1
@@ -81,7 +81,7 @@ def slices(batch: pa.RecordBatch, column: str = "text",
 def word_hashes(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word
     (one entry more than there are texts)."""
-    data, at = _text_bytes(texts)
+    data, at = text_bytes(texts)
     found, counts = [], np.zeros(len(at), np.int64)
     lo, end = int(at[0]), int(at[-1])
     while lo < end:
