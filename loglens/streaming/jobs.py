@@ -5,29 +5,18 @@ columns; ``work`` holds checkpoints and sinks and is reused across restarts.
 
 from __future__ import annotations
 
-import datetime as _dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from loglens.functions.aggregates import checked_add, checked_sum
 from loglens.functions.flowlog import parse_strict
 from loglens.functions.timeutil import utc_hour_of_millis
-from loglens.operators.changes import change_labels
+from loglens.streaming.ordered_state import FEED_ROWS, FeedCorrector
 from loglens.streaming.sinks import (
     changelog_writer,
     latest_from_changelog,
     parquet_stream,
+    rocksdb_state,
     run_available,
 )
 
@@ -40,7 +29,7 @@ def _start(df_writer, work: str, name: str):
 # --- running totals ----------------------------------------------------------
 
 def flow_totals_stream(spark: SparkSession, source: str, work: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Running per-phone totals; invalid lines are appended to ``work/rejected``.
 
     The aggregation state lives in the checkpoint; each batch's changed phones go
@@ -60,7 +49,7 @@ def flow_totals_stream(spark: SparkSession, source: str, work: str,
 
 
 def rating_count_stream(spark: SparkSession, source: str, work: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Running count of valid ratings per movie, emitted after every batch."""
     stream = parquet_stream(spark, source, files_per_batch)
     counts = stream.where(F.col("rate").between(1, 5)).groupBy("movie_id").agg(
@@ -71,7 +60,7 @@ def rating_count_stream(spark: SparkSession, source: str, work: str,
 
 
 def live_members_stream(spark: SparkSession, source: str, work: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Each node's state from its greatest-seq event, updated as events arrive.
 
     The state per node is the maximum of (seq, is_up), so a late, older event
@@ -89,147 +78,70 @@ def live_members_stream(spark: SparkSession, source: str, work: str,
 
 # --- event-time windows ------------------------------------------------------
 
-def _hourly(df: DataFrame) -> DataFrame:
-    return df.groupBy(utc_hour_of_millis(F.col("t_ms")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        checked_sum("up_flow", "up_flow").alias("up_flow"),
-        checked_sum("down_flow", "down_flow").alias("down_flow"))
-
+HOURS = "hour_start timestamp, lines long, up_flow long, down_flow long, latest timestamp"
 
-def _final_watermark(events: DataFrame, time_col: str, delay_hours: int):
-    """The watermark once all of ``events`` is consumed: the largest event time
-    minus the delay. Computed from the input (one aggregate), so it does not
-    depend on the progress report of the last run, which may hold no batch."""
-    latest = events.agg(F.max(time_col)).first()[0]
-    return None if latest is None else latest - _dt.timedelta(hours=delay_hours)
 
+def _hour_writer(work: str, delay_hours: int):
+    """A ``foreachBatch`` function that takes the new totals of all hours a batch changed.
 
-def flow_hourly_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
+    ``work/hours`` gets the hours that are ``delay_hours`` past, once when they are and again
+    whenever a later line changes them. ``work/open`` gets the hours still open after the
+    batch. The hour of the latest line is always among them, so the next batch needs no more
+    than these few rows to know how far time has come. A replayed batch replaces its own rows.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        hours = changed.withColumn("is_new", F.lit(True))
+        if batch_id > 0:
+            known = changed.sparkSession.read.schema(HOURS).parquet(f"{work}/open/batch_id={batch_id - 1}")
+            hours = hours.unionByName(known.withColumn("is_new", F.lit(False)))
+        newest = F.max_by(F.struct("lines", "up_flow", "down_flow", "latest"), "is_new").alias("h")
+        hours = hours.groupBy("hour_start").agg(newest).select("hour_start", "h.*").persist()
+        now = hours.agg(F.max("latest")).first()[0]
+        is_past = F.col("hour_start") + F.make_dt_interval(hours=F.lit(delay_hours + 1)) <= F.lit(now)
+        hours.where(is_past).drop("latest").coalesce(1).write.mode("overwrite").parquet(f"{work}/hours/batch_id={batch_id}")
+        hours.where(~is_past).coalesce(1).write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
+        hours.unpersist()
+    return write
+
+
+def flow_hourly_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None,
                        delay_hours: int = 72) -> DataFrame:
-    """Hourly traffic windows by each line's own time, tolerating lines up to
-    ``delay_hours`` late. An hour is appended to ``work/hours`` once the watermark
-    passes its end, so each hour is written once.
+    """Hourly traffic windows by each line's own time. An hour is emitted to ``work/hours``
+    once the latest line is ``delay_hours`` past its end; lines that arrive later still count
+    and emit it again, corrected.
 
-    When the input is exhausted the watermark stops moving and the newest hours
-    stay open; the returned result closes them with a batch pass over the lines
-    at or after the final watermark, for the hours not yet written.
+    The totals of all hours stay in the checkpoint, one row per hour. Returned are the last
+    emitted row of every hour and, as the input has ended, the hours still open.
     """
     parsed = parse_strict(parquet_stream(spark, source, files_per_batch)).where(
         F.col("is_valid") & F.col("event_time").isNotNull())
-    windows = parsed.withWatermark("event_time", f"{delay_hours} hours").groupBy(
-        F.window("event_time", "1 hour")).agg(
+    totals = parsed.groupBy(utc_hour_of_millis(F.col("t_ms")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("lines"),
         checked_sum("up_flow", "up_flow").alias("up_flow"),
-        checked_sum("down_flow", "down_flow").alias("down_flow"))
-    out = windows.select(F.col("window.start").alias("hour_start"), "lines", "up_flow", "down_flow")
-    _start(out.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{work}/hours"), work, "hours")
-    done = spark.read.parquet(f"{work}/hours") if _has_files(spark, f"{work}/hours") else None
-    lines = parse_strict(spark.read.parquet(source)).where(
-        F.col("is_valid") & F.col("event_time").isNotNull())
-    mark = _final_watermark(lines, "event_time", delay_hours)
-    if mark is not None:
-        lines = lines.where(F.col("event_time") >= F.lit(mark - _dt.timedelta(hours=1)))
-    open_hours = _hourly(lines)
-    if done is None:
-        return open_hours
-    return done.unionByName(open_hours.join(done.select("hour_start"), "hour_start", "left_anti"))
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        return not spark.read.parquet(path).isEmpty()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+        checked_sum("down_flow", "down_flow").alias("down_flow"),
+        F.max("event_time").alias("latest"))
+    _start(totals.writeStream.outputMode("update").foreachBatch(_hour_writer(work, delay_hours)), work, "hours")
+    still_open = spark.read.parquet(f"{work}/open")
+    last_batch = still_open.agg(F.max("batch_id")).first()[0]
+    return latest_from_changelog(spark, f"{work}/hours", ["hour_start"]).unionByName(
+        still_open.where(F.col("batch_id") == F.lit(last_batch)).drop("latest", "batch_id"))
 
 
 # --- change feed with per-key state -------------------------------------------
 
-FEED_SCHEMA = StructType([
-    StructField("key", StringType()), StructField("seq", LongType()),
-    StructField("change", StringType()), StructField("value", StringType()),
-    StructField("previous_value", StringType()),
-])
-_STATE_SCHEMA = StructType([
-    StructField("last_seq", LongType()), StructField("present", BooleanType()),
-    StructField("value", StringType()),
-    StructField("pending_seq", ArrayType(LongType())),
-    StructField("pending_value", ArrayType(StringType())),
-    StructField("pending_ts", ArrayType(LongType())),
-])
-
-
-def change_feed_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1,
-                       delay_hours: int = 48) -> DataFrame:
+def change_feed_stream(spark: SparkSession, source: str, work: str,
+                       files_per_batch: int | None = None) -> DataFrame:
     """The change feed of ``config_changes`` rows arriving in any order.
 
-    ``applyInPandasWithState`` keeps, per key, the last emitted seq and value and
-    the writes not yet safe to label; a write is labelled once the watermark (the
-    largest ts seen minus ``delay_hours``) passes its ts, so no earlier write can still
-    arrive. Feed rows are appended to ``work/feed``. When the input is exhausted,
-    the writes still buffered are labelled in a batch pass seeded with each key's
-    last emitted state, and returned with the appended rows.
+    The state holds every key's writes in order. Each batch adds the rows of its writes to
+    ``work/feed_log``; a write that arrives after a higher ``seq`` of its key also adds a newer
+    version of the next write's row, or its withdrawal. Returned is the newest version of
+    every row.
     """
-    # Defined here so it is shipped to the workers with the job.
-    def _feed_step(key, batches, state):
-        """Per key: buffer writes until the watermark passes their time, then label
-        them in seq order against the remembered last value."""
-        if state.exists:
-            last_seq, present, value, p_seq, p_val, p_ts = state.get
-            pending = {s: (v, t) for s, v, t in zip(p_seq or [], p_val or [], p_ts or [])}
-        else:
-            last_seq, present, value, pending = None, False, None, {}
-        for pdf in batches:
-            for s, v, t in zip(pdf["seq"], pdf["value"], pdf["ts_ms"]):
-                s = int(s)
-                if last_seq is not None and s <= last_seq:
-                    continue
-                pending[s] = (None if pd.isna(v) else v, int(t))
-        mark = state.getCurrentWatermarkMs()
-        out = []
-        for s in sorted(pending):
-            v, t = pending[s]
-            if t >= mark:
-                break
-            del pending[s]
-            if v is not None:
-                out.append((key[0], s, "update" if present else "add", v, value if present else None))
-                present, value = True, v
-            elif present:
-                out.append((key[0], s, "delete", None, value))
-                present, value = False, None
-            last_seq = s
-        keep = sorted(pending)
-        state.update((last_seq, present, value, keep, [pending[s][0] for s in keep],
-                      [pending[s][1] for s in keep]))
-        if keep:
-            state.setTimeoutTimestamp(max(min(pending[s][1] for s in keep) + 1, mark + 1))
-        yield pd.DataFrame(out, columns=[f.name for f in FEED_SCHEMA.fields])
-
-    stream = parquet_stream(spark, source, files_per_batch).select(
-        "key", "seq", "value", "ts", F.unix_millis("ts").alias("ts_ms"))
-    feed = stream.withWatermark("ts", f"{delay_hours} hours").groupBy("key").applyInPandasWithState(
-        _feed_step, FEED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    _start(feed.writeStream.outputMode("append").format("parquet")
-           .option("path", f"{work}/feed"), work, "feed")
-    writes = spark.read.parquet(source).select("key", "seq", "value", "ts")
-    mark = _final_watermark(writes, "ts", delay_hours)
-    if not _has_files(spark, f"{work}/feed"):
-        return change_labels(writes)
-    emitted = spark.read.parquet(f"{work}/feed")
-    if mark is None:
-        return emitted
-    # A write may still be buffered whatever its time, so what is left is told by seq.
-    last = emitted.groupBy("key").agg(F.max("seq").alias("_last"))
-    tail = writes.join(last, "key", "left").where(
-        F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last")
-    seeds = emitted.groupBy("key").agg(F.max_by(F.struct("seq", "change", "value"), "seq").alias("_l"))
-    seeds = seeds.select("key", F.col("_l.seq").alias("seq"),
-                         F.when(F.col("_l.change") != "delete", F.col("_l.value")).alias("value"),
-                         F.lit(True).alias("_seed"))
-    both = seeds.unionByName(tail.select("key", "seq", "value", F.lit(False).alias("_seed")))
-    labelled = change_labels(both.select("key", "seq", "value")).join(
-        seeds.select("seq"), "seq", "left_anti")
-    return emitted.unionByName(labelled)
+    writes = parquet_stream(spark, source, files_per_batch).select("key", F.col("seq").cast("long"), "value")
+    with rocksdb_state(spark):
+        feed = writes.groupBy("key").transformWithStateInPandas(FeedCorrector(), FEED_ROWS, "Update", "None")
+        _start(feed.writeStream.outputMode("update").foreachBatch(
+            changelog_writer(f"{work}/feed_log")), work, "feed")
+    return latest_from_changelog(spark, f"{work}/feed_log", ["key", "seq"], "revision").where(
+        F.col("change").isNotNull())
