@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import top_n_per_group
-from loglens.operators.pairs import pairs_within_groups
-from loglens.session import checkpoint_root
+from loglens.operators.pairs import DEFAULT_CHUNK, pairs_within_groups, spread_join
+from loglens.session import checkpoint_root, run_dir
 
 
 def explode_adjacency(lists: DataFrame, person: str = "person", friends: str = "friends") -> DataFrame:
@@ -49,6 +49,29 @@ def collect_common_friends(pairs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("friend")).alias("friends"))
 
 
+def two_hop_reach(people: DataFrame, edges: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """For each distinct ``person`` of ``people``, how many distinct names two edges in a row
+    lead to, the person included if a path leads back.
+
+    Names are numbered first, so the many (person, reached) rows are pairs of numbers. Names
+    that very many people list are spread over tasks, and a path's two ends together decide
+    where it is counted, so neither a hub nor a person who reaches everyone fills one task.
+    """
+    numbers = people.select(F.col("person").alias("name")).union(edges.select("person")).union(
+        edges.select("friend")).distinct().withColumn("number", F.monotonically_increasing_id())
+    path = f"{run_dir(edges.sparkSession, 'two_hops')}/names"
+    numbers.write.parquet(path)
+    numbers = edges.sparkSession.read.parquet(path)
+    number_of = lambda c: numbers.select(F.col("name").alias(c), F.col("number").alias(f"{c}_number"))
+    hops = edges.join(number_of("person"), "person").join(number_of("friend"), "friend").select(
+        F.col("person_number").alias("a"), F.col("friend_number").alias("b"))
+    paths = spread_join(hops.select("a", F.col("b").alias("via")), hops.select(F.col("a").alias("via"), "b"),
+                        "via", "a", chunk)
+    reach = paths.groupBy("a").agg(F.count_distinct("b").alias("reach"))
+    return people.select("person").distinct().join(number_of("person"), "person").join(
+        reach, F.col("person_number") == F.col("a"), "left").select("person", F.coalesce("reach", F.lit(0)).alias("reach"))
+
+
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """Pairs a < b with edges a -> b and b -> a."""
     e = edges.where(F.col("person") != F.col("friend")).select(

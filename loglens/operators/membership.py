@@ -6,12 +6,17 @@ Events with an unknown state (null ``is_up``) are ignored; rows sharing a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.timeutil import MS_PER_HOUR
 from loglens.operators.sequences import DEFAULT_ROWS_PER_BUCKET, with_previous
 
+# Microseconds, and an instant after all others.
+_HOUR, _DAY, _FAR = 3_600_000_000, 86_400_000_000, 2**63 - 1
+
 
 def known_events(events: DataFrame, member: str = "node") -> DataFrame:
     return events.where(F.col("is_up").isNotNull()).dropDuplicates([member, "seq"])
@@ -95,3 +100,37 @@ def live_count_per_hour(events: DataFrame, hours: DataFrame, member: str = "node
         Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0))
     return grid.join(per_at, "_at", "left").select(
         "hour_start", running.cast("bigint").alias("live_nodes"))
+
+
+def uptime_by_day(events: DataFrame, first_day: date, days: int, member: str = "node") -> DataFrame:
+    """``up_seconds`` of every member on each of ``days`` days from ``first_day`` (UTC), one row
+    per member with an event and day.
+
+    At any instant the event with the greatest ``seq`` among those up to then tells the state, so
+    an event that was reported late counts from its own time on, unless a later one was
+    already known. Each member's events are put in order hour by hour, so a member with very
+    many of them spreads over tasks; the hours are joined by their last state.
+    """
+    known = events.where(F.col("is_up").isNotNull()).select(
+        member, F.unix_micros("ts").alias("at"), F.struct("seq", "is_up").alias("event"))
+    known = known.withColumn("hour", F.call_function("div", F.col("at") - F.pmod("at", F.lit(_HOUR)), F.lit(_HOUR)))
+    hours = known.groupBy(member, "hour").agg(F.min("at").alias("first_at"), F.max("event").alias("newest"))
+    by_hour = Window.partitionBy(member).orderBy("hour")
+    hours = hours.select(member, "hour", F.lead("first_at").over(by_hour).alias("next_hour_at"),
+                         F.max("newest").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    in_hour = Window.partitionBy(member, "hour").orderBy("at")
+    spans = known.withColumn("newest", F.max("event").over(in_hour)).withColumn("next_at", F.lead("at").over(in_hour)).join(
+        hours, [member, "hour"]).where(F.greatest("newest", "before")["is_up"])
+    start = (first_day - date(1970, 1, 1)).days
+    low = F.greatest("at", F.lit(start * _DAY))
+    high = F.least(F.coalesce("next_at", "next_hour_at", F.lit(_FAR)), F.lit((start + days) * _DAY))
+    day_of = lambda at: F.call_function("div", at, F.lit(_DAY))
+    cut = spans.select(member, low.alias("low"), high.alias("high")).where("low < high").select(
+        member, "low", "high", F.explode(F.sequence(day_of(F.col("low")), day_of(F.col("high") - 1))).alias("day"))
+    in_day = F.least("high", (F.col("day") + 1) * _DAY) - F.greatest("low", F.col("day") * _DAY)
+    up = cut.groupBy(member, "day").agg(F.sum(in_day).alias("micros"))
+    every = known.select(member).distinct().select(
+        member, F.explode(F.sequence(F.lit(start).cast("long"), F.lit(start + days - 1).cast("long"))).alias("day"))
+    return every.join(up, [member, "day"], "left").select(
+        member, F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        (F.coalesce("micros", F.lit(0)) / 1_000_000).alias("up_seconds"))

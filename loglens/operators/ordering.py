@@ -48,6 +48,16 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str],
     return out.select(*cols).sortWithinPartitions(name)
 
 
+def with_group_position(df: DataFrame, group: str, order: Sequence[Column | str],
+                        name: str = "position") -> DataFrame:
+    """Like ``with_global_position``, with places from 1 within every ``group``. A group of any
+    size spreads over tasks; only the place of its first row is joined back."""
+    placed = with_global_position(df, [group, *order], name)
+    firsts = placed.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_first"))
+    return placed.join(firsts, F.col(group).eqNullSafe(F.col("_group"))).select(
+        *df.columns, (F.col(name) - F.col("_first") + 1).alias(name))
+
+
 def top_n_per_group(df: DataFrame, n: int, group: Sequence[str],
                     order: Sequence[Column], name: str = "rank") -> DataFrame:
     """At most ``n`` rows per group in ``order``; ties do not extend ``n``.

@@ -44,3 +44,19 @@ def pairs_within_groups(df: DataFrame, group: str, member: str, order: Column |
                          fan.alias("_i"), cell.alias("_j"))
     return (left.join(right, [group, "_i", "_j"])
             .where(F.col("_oa") < F.col("_ob")).select(group, a, b))
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, spread: str,
+                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Inner join on ``key`` where one key may hold a large share of ``left``.
+
+    Keys with more than ``chunk`` rows on the left are cut into parts of about that
+    size by the hash of ``spread``, and their rows on the right go to every part, so
+    no task makes more than ``chunk`` times the right rows of one key.
+    """
+    parts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).alias("_parts")).where("_parts > 1")
+    n = F.coalesce("_parts", F.lit(1))
+    dealt = left.join(parts, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread), n)).drop("_parts")
+    copied = right.join(parts, key, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))).drop("_parts")
+    return dealt.join(copied, [key, "_part"]).drop("_part")

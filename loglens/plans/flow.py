@@ -20,10 +20,10 @@ from loglens.functions.timeutil import (
     utc_day_of_millis,
     utc_hour_of_millis,
 )
-from loglens.operators.ordering import with_global_position
+from loglens.operators.ordering import with_global_position, with_group_position
 from loglens.operators.sessions import sessionize
 from loglens.operators.traffic import flow_totals as total_by_phone
-from loglens.operators.traffic import sort_by_total_flow
+from loglens.operators.traffic import quota_crossings, sort_by_total_flow
 from loglens.plans.tables import table
 from loglens.session import run_dir
 from loglens.sources.sinks import write_delimited, write_partitioned
@@ -409,6 +409,28 @@ def flow_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: in
         "mean_daily_bytes", "up_share")
 
 
+def bucket_ranking_job(lines: DataFrame, out_dir: str, mapping: dict[str, int] | None = None) -> DataFrame:
+    """Totals ranked within their phone-prefix bucket and written to ``out_dir/ranked``, one
+    ``bucket=N`` folder per bucket that has phones, rows in order of their position.
+    ``mapping`` gives the bucket of a prefix, by default that of ``prefix_bucket``."""
+    totals = phone_totals(lines).withColumn("bucket", prefix_bucket("phone", mapping))
+    ranked = with_group_position(totals, "bucket", [F.desc("sum_flow"), F.asc("phone")]).select(
+        "bucket", "position", *TOTAL_COLUMNS)
+    write_partitioned(ranked, f"{out_dir}/ranked", "bucket", ["position"], ["position", *TOTAL_COLUMNS])
+    return ranked
+
+
+def flow_ranking_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total traffic per phone, ranked within each phone-prefix bucket."""
+    return bucket_ranking_job(flow_lines(spark, data_dir), run_dir(spark, "flow_ranking_by_bucket"))
+
+
+def flow_quota_crossings(spark: SparkSession, data_dir: str, quota: int = 100_000_000) -> DataFrame:
+    """When each phone used up its monthly data allowance of ``quota`` bytes."""
+    timed = valid_flows(flow_lines(spark, data_dir)).where(F.col("event_time").isNotNull())
+    return quota_crossings(timed.select("phone", "t_ms", _line_bytes().alias("bytes")), quota)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 # Independent statements of what the jobs return, over views named after the tables.
 
@@ -584,3 +606,15 @@ HEAVY_HITTERS_SQL = STRICT_LINES_SQL + """
 SELECT phone, count(*) AS est_lines FROM valid GROUP BY phone
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)
 """
+
+RANKED_BUCKETS_SQL = """
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY sum_flow DESC, phone) AS position,
+       phone, up_flow, down_flow, sum_flow
+FROM (""" + BUCKETED_PHONE_TOTALS_SQL + ")"
+
+QUOTA_CROSSINGS_SQL = STRICT_LINES_SQL + """
+, s AS (SELECT phone, t, CAST(date_trunc('month', t) AS DATE) AS month, sum(up + down) AS bytes FROM timed GROUP BY 1, 2),
+u AS (SELECT *, sum(bytes) OVER (PARTITION BY phone, month ORDER BY t) AS used FROM s)
+SELECT phone, month, min(t) AS crossed_at, CAST(arg_min(used, t) AS BIGINT) AS used_bytes
+FROM u WHERE used >= 100000000 GROUP BY 1, 2
+"""

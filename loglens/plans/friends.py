@@ -97,6 +97,12 @@ def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(graph.graph_nodes(lst, e), e)
 
 
+def friend_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct names each person reaches over the friends of their friends."""
+    lst = lists(spark, data_dir)
+    return graph.two_hop_reach(lst, graph.explode_adjacency(lst))
+
+
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected triangles each name belongs to."""
     return graph.triangle_counts(edges(spark, data_dir))
@@ -156,6 +162,11 @@ SELECT person, CAST(rank AS INTEGER) AS rank, candidate, common FROM (
 WHERE rank <= 10
 """
 
+TWO_HOP_REACH_SQL = EDGES_SQL + """
+SELECT p.person, count(DISTINCT b.friend) AS reach FROM (SELECT DISTINCT person FROM friend_lists) p
+LEFT JOIN e a ON a.person = p.person LEFT JOIN e b ON b.person = a.friend GROUP BY 1
+"""
+
 TRIANGLES_SQL = EDGES_SQL + """
 , u AS (SELECT DISTINCT least(person, friend) AS x, greatest(person, friend) AS y FROM e
         WHERE person <> friend),
@@ -164,3 +175,9 @@ t AS (SELECT a.x AS p, a.y AS q, b.y AS r FROM u a JOIN u b ON a.x = b.x AND a.y
 SELECT name, count(*) AS triangles FROM (
   SELECT p AS name FROM t UNION ALL SELECT q FROM t UNION ALL SELECT r FROM t) GROUP BY name
 """
+
+LOADED_LISTS_SQL = """
+SELECT f[1] AS person, list_filter(string_split(f[2], ','), lambda x: x <> '') AS friends FROM (
+  SELECT string_split(regexp_replace(concat(person, ':', array_to_string(friends, ',')), '[\\r\\n]', ' ', 'g'), ':') AS f
+  FROM friend_lists) WHERE regexp_matches(f[2], '[^,]')
+"""

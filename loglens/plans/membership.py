@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def live_member_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.live_count_per_hour(node_events(spark, data_dir), hour_grid(spark))
 
 
+def node_uptime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each node was up on every day of March 2026."""
+    return membership.uptime_by_day(node_events(spark, data_dir), date(2026, 3, 1), 31)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 EVENTS_SQL = "WITH ev AS (SELECT DISTINCT node, seq, is_up, ts FROM node_events WHERE is_up IS NOT NULL)\n"
@@ -79,3 +86,16 @@ SELECT h.hour_start, count(s.node) AS live_nodes FROM h LEFT JOIN LATERAL (
                     FROM ev WHERE ts < h.hour_start + INTERVAL 1 HOUR) WHERE r = 1 AND is_up) s ON TRUE
 GROUP BY h.hour_start
 """
+
+UPTIME_SQL = EVENTS_SQL + """
+, e AS (SELECT node, ts, bool_or(is_up) FILTER (WHERE seq = top) AS is_up FROM (
+          SELECT a.node, a.ts, b.seq, b.is_up, max(b.seq) OVER (PARTITION BY a.node, a.ts) AS top
+          FROM (SELECT DISTINCT node, ts FROM ev) a JOIN ev b ON b.node = a.node AND b.ts <= a.ts) GROUP BY 1, 2),
+s AS (SELECT *, lead(ts, 1, TIMESTAMPTZ '9999-01-01 00:00:00+00') OVER (PARTITION BY node ORDER BY ts) AS next_ts FROM e),
+d AS (SELECT DATE '2026-03-01' + CAST(i AS INTEGER) AS day, TIMESTAMPTZ '2026-03-01 00:00:00+00' + INTERVAL (i) DAY AS lo
+      FROM range(31) t(i))
+SELECT n.node, d.day, coalesce(sum(epoch_us(least(s.next_ts, d.lo + INTERVAL 1 DAY)) - epoch_us(greatest(s.ts, d.lo)))
+                               FILTER (WHERE s.is_up), 0) / 1000000 AS up_seconds
+FROM (SELECT DISTINCT node FROM ev) n CROSS JOIN d
+LEFT JOIN s ON s.node = n.node AND s.ts < d.lo + INTERVAL 1 DAY AND s.next_ts > d.lo GROUP BY 1, 2
+"""

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from loglens.operators.enrich import enrich, lookup_misses
 from loglens.operators.ordering import top_n_per_group
+from loglens.operators.similarity import most_similar_sets
+from loglens.operators.sizing import sized_broadcast
 from loglens.plans.tables import table
 from loglens.session import run_dir
+from loglens.sources.records import read_movie_tables
 from loglens.sources.sinks import write_delimited
 
 MOVIE_ATTRS = ["movie_name", "movie_type"]
@@ -104,6 +107,38 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     return top.select("genre", F.col("rank").cast("int"), "movie_id", "ratings")
 
 
+def similar_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every movie, the ``n`` others whose audiences overlap most with its own."""
+    audiences = valid_ratings(ratings(spark, data_dir)).select(
+        F.col("movie_id").alias("set"), F.col("user_id").alias("member")).distinct()
+    return most_similar_sets(audiences, n).select(
+        F.col("set").alias("movie_id"), "rank", F.col("similar").alias("similar_id"), "shared", "similarity")
+
+
+def rating_files_job(spark: SparkSession, movies_path: str, ratings_path: str, out_dir: str) -> DataFrame:
+    """Enrich the ratings of ``::``-separated text files with movies from such a file.
+
+    Of several lines for one movie the last wins. Writes the enriched ratings to
+    ``out_dir/enriched`` as tab-separated text in ``ENRICHED_COLUMNS`` order, and the lines
+    left out, movies included, to ``out_dir/rejected`` with the ``reason``: 'malformed' or
+    'unknown_movie'.
+    """
+    films, rates = read_movie_tables(spark, movies_path, ratings_path, on_malformed="keep")
+    last = F.max_by(F.struct(*MOVIE_ATTRS), "place").alias("m")
+    current = films.where("is_valid").groupBy("movie_id").agg(last).select("movie_id", "m.*", F.lit(True).alias("known"))
+    reason = F.when(~F.col("is_valid"), "malformed").when(F.col("known").isNull(), "unknown_movie")
+    judged = rates.join(sized_broadcast(current), "movie_id", "left").withColumn("reason", reason)
+    judged.write.parquet(f"{out_dir}/judged")
+    judged = spark.read.parquet(f"{out_dir}/judged")
+    enriched = judged.where("reason IS NULL").select(*ENRICHED_COLUMNS)
+    write_delimited(enriched, f"{out_dir}/enriched", inputs=[movies_path, ratings_path])
+    rejected = ["file_path", "line", "reason"]
+    judged.where("reason IS NOT NULL").select(*rejected).unionByName(
+        films.where(~F.col("is_valid")).withColumn("reason", F.lit("malformed")).select(*rejected)
+    ).write.parquet(f"{out_dir}/rejected")
+    return enriched
+
+
 def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
                           rank: int = 8, seed: int = 11) -> DataFrame:
     """Top ``k`` unseen movies per user from an ALS factorisation of the latest
@@ -202,3 +237,28 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, ratings FROM (
   FROM (SELECT DISTINCT * FROM g WHERE genre <> '') g JOIN c ON g.movie_id = c.movie_id)
 WHERE rank <= 10
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH a AS (SELECT DISTINCT movie_id, user_id FROM ratings WHERE rate BETWEEN 1 AND 5),
+n AS (SELECT movie_id, count(*) AS size FROM a GROUP BY 1),
+s AS (SELECT x.movie_id, y.movie_id AS similar_id, count(*) AS shared
+      FROM a x JOIN a y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY 1, 2),
+f AS (SELECT s.*, shared / (n.size + m.size - shared) AS similarity
+      FROM s JOIN n ON n.movie_id = s.movie_id JOIN n m ON m.movie_id = s.similar_id)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_id, shared, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, shared DESC, similar_id) AS rank FROM f)
+WHERE rank <= 10
+"""
+
+RATING_FILES_SQL = """
+WITH clean AS (
+  SELECT regexp_replace(concat(movie_id, '::', movie_name, '::', movie_type), '[\\r\\n]', ' ', 'g') AS line FROM movies),
+m AS (SELECT f[1] AS movie_id, arg_max(f[2], line) AS movie_name, arg_max(f[3], line) AS movie_type
+      FROM (SELECT line, string_split(line, '::') AS f FROM clean) WHERE len(f) >= 3 GROUP BY 1),
+r AS (SELECT string_split(regexp_replace(concat(user_id, '::', movie_id, '::', rate, '::', ts), '[\\r\\n]', ' ', 'g'), '::') AS f
+      FROM ratings),
+g AS (SELECT f[1] AS user_id, f[2] AS movie_id, TRY_CAST(f[3] AS INTEGER) AS rate, TRY_CAST(f[4] AS BIGINT) AS ts
+      FROM r WHERE regexp_full_match(f[3], '[+-]?[0-9]+') AND regexp_full_match(f[4], '[+-]?[0-9]+'))
+SELECT movie_id, user_id, rate, movie_name, movie_type, ts FROM g JOIN m USING (movie_id)
+WHERE rate IS NOT NULL AND ts IS NOT NULL
+"""

@@ -132,3 +132,10 @@ SCORE_BANDS_SQL = SCORED_SQL + """
 SELECT subject, CAST(floor(score / 10) * 10 AS INTEGER) AS band, count(*) AS records
 FROM s GROUP BY 1, 2
 """
+
+# What score text files hold after a comma in a subject or name has shifted the fields.
+LOADED_SCORES_SQL = """
+SELECT f[1] AS subject, f[2] AS name, CAST(f[3] AS DOUBLE) AS score FROM (
+  SELECT string_split(regexp_replace(concat(subject, ',', name, ',', score), '[\\r\\n]', ' ', 'g'), ',') AS f FROM score_records)
+WHERE regexp_full_match(f[3], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|nan|-?inf')
+"""

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from loglens.functions.flowlog import parse_ragged, parse_strict
 from loglens.functions.grading import parse_exam
-from loglens.functions.parsing import parse_int, parse_long, split_dropping_trailing, strip_one_cr
-from loglens.sources.text import read_lines
+from loglens.functions.parsing import parse_int, parse_long, strip_one_cr
+from loglens.sources.text import read_lines, read_placed_lines
+
+# Decimal numbers as Double.parseDouble reads them, without its type suffixes and
+# hexadecimal forms.
+NUMBER_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
 
 
 def _handle(df: DataFrame, on_malformed: str, what: str) -> DataFrame:
@@ -47,16 +51,15 @@ def read_flow_log_ragged(spark: SparkSession, path: str, on_malformed: str = "er
 
 
 def read_scores(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
-    """``subject,name,score`` lines; extra fields are ignored. The score is read
-    like ``Double.parseDouble`` (so 'NaN' is NaN); a line without a number there
+    """``subject,name,score`` lines; extra fields are ignored. The score is a decimal
+    number, with an exponent if need be, or NaN, Infinity or -Infinity; any other line
     is malformed."""
-    f = split_dropping_trailing(strip_one_cr("line"), ",")
-    df = read_lines(spark, path, strip_cr=False).withColumn("_f", f)
-    score = F.get(F.col("_f"), 2).try_cast("double")
-    df = df.select("file_path", "line", F.get("_f", 0).alias("subject"),
-                   F.get("_f", 1).alias("name"), score.alias("score"),
-                   (F.size("_f") >= 3) & score.isNotNull())
-    return _handle(df.withColumnRenamed(df.columns[-1], "is_valid"), on_malformed, "score")
+    f = F.split(strip_one_cr("line"), ",")
+    score = F.get(f, 2)
+    df = read_lines(spark, path, strip_cr=False).select(
+        "file_path", "line", F.get(f, 0).alias("subject"), F.get(f, 1).alias("name"),
+        F.when(score.rlike(NUMBER_PATTERN), score.try_cast("double")).alias("score"))
+    return _handle(df.withColumn("is_valid", F.col("score").isNotNull()), on_malformed, "score")
 
 
 def read_exams(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:
@@ -66,45 +69,32 @@ def read_exams(spark: SparkSession, path: str, on_malformed: str = "error") -> D
     return _handle(df, on_malformed, "exam")
 
 
-def read_adjacency(spark: SparkSession, path: str, key: str = "person",
-                   values: str = "friends") -> DataFrame:
-    """``key:v1,v2,...`` lines (plain or inverted lists) as ``key`` and an array
-    ``values``; a line without ':' gives an empty list."""
-    body = strip_one_cr("line")
-    has = F.instr(body, ":") > 0
-    head = F.when(has, F.substring_index(body, ":", 1)).otherwise(body)
-    tail = F.when(has, F.expr("substring(line, instr(line, ':') + 1)")).otherwise(F.lit(""))
-    rest = F.regexp_replace(tail, r"\r\z", "")
-    lst = F.when(rest == "", F.array().cast("array<string>")).otherwise(
-        split_dropping_trailing(rest, ","))
-    return read_lines(spark, path, strip_cr=False).select(head.alias(key), lst.alias(values))
+def read_adjacency(spark: SparkSession, path: str, key: str = "person", values: str = "friends",
+                   on_malformed: str = "error") -> DataFrame:
+    """``key:v1,v2,...`` lines (plain or inverted lists) as ``key`` and an array ``values``.
+    Fields after the second are ignored, and so are empty parts of the list; a line
+    without any other part is malformed."""
+    f = F.split(strip_one_cr("line"), ":")
+    found = F.array_remove(F.split(F.coalesce(F.get(f, 1), F.lit("")), ","), "")
+    df = read_lines(spark, path, strip_cr=False).select("file_path", "line", F.get(f, 0).alias(key), found.alias(values))
+    return _handle(df.withColumn("is_valid", F.size(values) > 0), on_malformed, "adjacency")
 
 
 def read_movie_tables(spark: SparkSession, movies_path: str, ratings_path: str,
                       on_malformed: str = "error") -> tuple[DataFrame, DataFrame]:
     """``movie_id::movie_name::movie_type`` and ``user_id::movie_id::rate::ts``.
 
-    The movie name is everything between the first and the last '::', so a name
-    holding '::' survives; the type stays one '|'-joined string.
+    Lines are split from the left and further fields ignored; the type stays one '|'-joined
+    string. A movie line needs three fields, a rating line four with integers in the last
+    two. ``place`` orders the movie lines as the files do, so that the last line of an id can
+    be told.
     """
-    mline = strip_one_cr("line")
-    first = F.instr(mline, "::")
-    movies = read_lines(spark, movies_path, strip_cr=False).select(
-        "file_path", "line", F.substring_index(mline, "::", 1).alias("movie_id"),
-        F.substr(mline, first + 2).alias("_rest"),
-        (first > 0).alias("_ok"))
-    movies = movies.select(
-        "file_path", "line", "movie_id",
-        F.regexp_extract("_rest", r"^(.*)::(.*)\z", 1).alias("movie_name"),
-        F.regexp_extract("_rest", r"^(.*)::(.*)\z", 2).alias("movie_type"),
-        (F.col("_ok") & F.col("_rest").rlike(r"::")).alias("is_valid"))
-    parts = F.split(strip_one_cr("line"), "::")
-    ratings = read_lines(spark, ratings_path, strip_cr=False).select(
-        "file_path", "line", F.get(parts, 0).alias("user_id"), F.get(parts, 1).alias("movie_id"),
-        parse_int(F.get(parts, 2)).alias("rate"), parse_long(F.get(parts, 3)).alias("ts"),
-        F.size(parts) >= 4)
-    ratings = ratings.withColumnRenamed(ratings.columns[-1], "_n4")
-    ratings = ratings.withColumn(
-        "is_valid", F.col("_n4") & F.col("ts").isNotNull() & (
-            F.col("rate").isNotNull() | (F.get(parts, 2) == ""))).drop("_n4")
-    return (_handle(movies, on_malformed, "movie"), _handle(ratings, on_malformed, "rating"))
+    f = F.split(strip_one_cr("line"), "::")
+    films = read_placed_lines(spark, movies_path).select(
+        "file_path", "line", F.get(f, 0).alias("movie_id"), F.get(f, 1).alias("movie_name"),
+        F.get(f, 2).alias("movie_type"), "place")
+    rates = read_lines(spark, ratings_path, strip_cr=False).select(
+        "file_path", "line", F.get(f, 0).alias("user_id"), F.get(f, 1).alias("movie_id"),
+        parse_int(F.get(f, 2)).alias("rate"), parse_long(F.get(f, 3)).alias("ts"))
+    return (_handle(films.withColumn("is_valid", F.col("movie_type").isNotNull()), on_malformed, "movie"),
+            _handle(rates.withColumn("is_valid", F.col("rate").isNotNull() & F.col("ts").isNotNull()), on_malformed, "rating"))
