@@ -15,6 +15,8 @@ Catalyst prunes what a job does not use.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from loglens.functions.parsing import (
     split_dropping_trailing,
     strip_one_cr,
 )
-from loglens.functions.timeutil import millis_to_timestamp
+from loglens.functions.timeutil import YEARS_1_TO_9999, millis_to_timestamp, utc_day_of_millis
 
 # Phone-prefix buckets of the bucketed totals job: the first three characters
 # of the phone map to these bucket numbers, anything else to DEFAULT_BUCKET.
@@ -88,6 +90,32 @@ def parse_strict(df: DataFrame, line: str = "line", isolate: bool = True) -> Dat
     return parsed_columns(parsed, source, STRICT_OUTPUTS)
 
 
+FULL_OUTPUTS = ["is_good", "event_time", "day", "phone", "access_point", "ip", "host", "site_class", "up_packets",
+                "down_packets", "up_flow", "down_flow", "status"]
+
+
+def parse_full(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add every field of ``line`` with its type, and ``is_good``.
+
+    A line of 10 fields lost the site class and is read with an empty one. A line is good
+    if it then has 11 fields, with integers within bigint for the counts and flows, and a
+    time in the years 1 to 9999. Text fields stay as written, an empty one empty.
+    """
+    f = F.split(strip_one_cr(line), "\t", -1)
+    f = F.when(F.size(f) == 10, F.concat(F.slice(f, 1, 5), F.array(F.lit("")), F.slice(f, 6, 5))).otherwise(f)
+    parsed = df.withColumn("_f", f)
+    texts = {1: "phone", 2: "access_point", 3: "ip", 4: "host", 5: "site_class", 10: "status"}
+    numbers = {6: "up_packets", 7: "down_packets", 8: "up_flow", 9: "down_flow"}
+    parsed = parsed.withColumns({name: F.get("_f", F.lit(i)) for i, name in texts.items()}
+                                | {name: parse_long(F.get("_f", F.lit(i))) for i, name in numbers.items()}
+                                | {"_ms": parse_long(F.replace(F.get("_f", F.lit(0)), F.lit(" "), F.lit("")))})
+    parsed = parsed.withColumn("event_time", F.when(F.col("_ms").between(*YEARS_1_TO_9999), F.timestamp_millis("_ms")))
+    filled = [F.col(c).isNotNull() for c in (*numbers.values(), "event_time")]
+    parsed = parsed.withColumn("day", utc_day_of_millis(F.when(F.col("event_time").isNotNull(), F.col("_ms")))).withColumn(
+        "is_good", (F.size("_f") == 11) & reduce(Column.__and__, filled))
+    return parsed_columns(parsed, df.columns, FULL_OUTPUTS)
+
+
 def parse_ragged(df: DataFrame, line: str = "line", isolate: bool = True) -> DataFrame:
     """Add the ragged parse of ``line``: ``phone``, ``up_flow``, ``down_flow`` and
     ``is_valid`` (at least three non-empty fields and integer flows)."""

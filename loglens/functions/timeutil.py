@@ -15,6 +15,8 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 # timestamp_millis overflows beyond this many milliseconds from the epoch.
 MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+# First and last epoch millisecond of the years 1 to 9999.
+YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def millis_to_timestamp(ms: Column) -> Column:

@@ -53,6 +53,33 @@ def change_labels(writes: DataFrame, key: str = "key", seq: str = "seq", value:
                     F.col("_p_" + value).alias("previous_value")).where(F.col("change").isNotNull())
 
 
+def changed_writes(log: DataFrame, key: str = "key", seq: str = "seq", value: str = "value", ts: str = "ts",
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The writes that left their key in another state than before, null standing for
+    absent: ``key``, ``seq``, ``value``, ``ts``. A copy of a write never changes anything."""
+    w = with_previous(log.select(key, seq, value, ts), [key], seq, [value], prefix="_p_", rows_per_bucket=rows_per_bucket)
+    return w.where(~F.col(value).eqNullSafe(F.col("_p_" + value))).select(
+        F.col(key).alias("key"), F.col(seq).alias("seq"), F.col(value).alias("value"), F.col(ts).alias("ts"))
+
+
+def value_periods(log: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Which value every key held from when to when: ``key``, ``from_seq``, ``value``,
+    ``valid_from`` and ``valid_to``, null while the value still holds.
+
+    Each change ends the period that the change before it began. Keys with very many writes
+    are cut into ranges of ``seq``, and a period may reach over any number of them.
+    """
+    changes = changed_writes(log, rows_per_bucket=rows_per_bucket)
+    ended = with_previous(changes, ["key"], "seq", ["value", "ts"], prefix="_p_", rows_per_bucket=rows_per_bucket).where(
+        F.col("_p_value").isNotNull()).select(
+        "key", F.col("_p_seq").alias("from_seq"), F.col("_p_value").alias("value"), F.col("_p_ts").alias("valid_from"),
+        F.col("ts").alias("valid_to"))
+    current = latest_values(changes, carry=("value", "ts")).where(F.col("value").isNotNull())
+    return ended.unionByName(current.select(
+        "key", F.col("seq").alias("from_seq"), "value", F.col("ts").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to")))
+
+
 def latest_values(writes: DataFrame, key: str = "key", seq: str = "seq",
                   carry: tuple[str, ...] = ("value",)) -> DataFrame:
     """Per key, the columns of its greatest-``seq`` write."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import top_n_per_group
-from loglens.operators.pairs import spread_join
+from loglens.operators.pairs import DEFAULT_CHUNK, spread_join
 from loglens.session import run_dir
 
 #: Bounds are loosened by this share, far above the rounding of doubles.
@@ -38,24 +38,25 @@ def fraction_order(part: Column, whole: Column) -> list[Column]:
     return digits
 
 
-def _shared(members: DataFrame, partners: DataFrame) -> DataFrame:
+def _shared(members: DataFrame, partners: DataFrame, chunk: int) -> DataFrame:
     """Number of common members of every two different sets, ``a`` from ``members``. Where sizes
     alone keep two sets below the similarity ``sure`` of the first, they are left out."""
     both = spread_join(
         members.select("member", F.col("set").alias("a"), F.col("size").alias("size_a"), "sure"),
-        partners.select("member", F.col("set").alias("b"), F.col("size").alias("size_b")), "member", "a")
+        partners.select("member", F.col("set").alias("b"), F.col("size").alias("size_b")), "member", "a", chunk)
     near = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= F.col("sure") * (1 - _SLACK)
     return both.where((F.col("a") != F.col("b")) & near).groupBy("a", "b", "size_a", "size_b").agg(
         F.count(F.lit(1)).alias("shared"))
 
 
-def most_similar_sets(members: DataFrame, n: int) -> DataFrame:
+def most_similar_sets(members: DataFrame, n: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """For each set of ``members`` (distinct rows of ``set`` and ``member``, none null), the
     ``n`` others with the largest share of common members in all members of both.
 
     Returns ``set``, ``rank`` (from 1), ``similar``, ``shared`` and ``similarity``. Shares are
     compared as exact fractions; ties go to the higher ``shared``, then to the smaller name.
-    Sets that share no member with another have no rows.
+    Sets that share no member with another have no rows. A member in more than ``chunk`` sets
+    is spread over tasks.
     """
     work = run_dir(members.sparkSession, "similar_sets")
 
@@ -73,7 +74,7 @@ def most_similar_sets(members: DataFrame, n: int) -> DataFrame:
     # 1. The members that hold half of all rows, the less active ones.
     usual = rows.agg(F.percentile_approx("activity", 0.5)).first()[0]
     quiet = rows.where(F.col("activity") <= F.lit(usual)).withColumn("sure", F.lit(0.0))
-    first = top_n_per_group(_shared(quiet, quiet).withColumn("sure", similarity), n, ["a"], [F.desc("sure")])
+    first = top_n_per_group(_shared(quiet, quiet, chunk).withColumn("sure", similarity), n, ["a"], [F.desc("sure")])
     sure = first.where(F.col("rank") == n).select(F.col("a").alias("set"), "sure")
 
     # 2. Per set, the activity above which fewer members lie than a partner must share.
@@ -86,13 +87,13 @@ def most_similar_sets(members: DataFrame, n: int) -> DataFrame:
         F.coalesce(F.first("sure"), F.lit(0.0)).alias("sure")), "limits")
     limited = rows.join(limits, "set")
     most = F.least(F.col("shared") + F.col("uncounted"), "size_a", "size_b")
-    found = store(_shared(limited.where("activity <= limit"), rows).join(
+    found = store(_shared(limited.where("activity <= limit"), rows, chunk).join(
         limits.select(F.col("set").alias("a"), "uncounted", "sure"), "a").where(
         most / (F.col("size_a") + F.col("size_b") - most) >= F.col("sure") * (1 - _SLACK)).drop("sure", "uncounted"), "found")
 
     # 3. What the active members add.
     active = limited.where("activity > limit").select(F.col("set").alias("a"), "member")
-    checked = spread_join(active, found.select("a", "b"), "a", "member").join(
+    checked = spread_join(active, found.select("a", "b"), "a", "member", chunk).join(
         rows.select(F.col("set").alias("b"), "member"), ["b", "member"], "left_semi")
     more = checked.groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
     exact = found.join(more, ["a", "b"], "left").withColumn("shared", F.col("shared") + F.coalesce("more", F.lit(0)))

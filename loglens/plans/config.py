@@ -54,6 +54,17 @@ def config_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("value").alias("distinct_values"))
 
 
+def config_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value every key held from when to when."""
+    return changes.value_periods(change_log(spark, data_dir))
+
+
+def config_key_churn(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
+    """Keys whose state changed more than ``most`` times on one UTC day, with the days."""
+    changed = changes.changed_writes(change_log(spark, data_dir)).withColumn("day", utc_day(F.col("ts")))
+    return changed.groupBy("key", "day").agg(F.count(F.lit(1)).alias("changes")).where(F.col("changes") > most)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 SNAPSHOT_DIFF_SQL = """
@@ -96,3 +107,18 @@ SELECT key, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS writes,
        count(*) FILTER (WHERE value IS NULL) AS deletes, count(DISTINCT value) AS distinct_values
 FROM w GROUP BY 1, 2
 """
+
+CHANGED_WRITES_SQL = """
+WITH w AS (SELECT DISTINCT key, seq, value, ts FROM config_changes),
+c AS (SELECT * FROM (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY seq) AS before FROM w)
+      WHERE value IS DISTINCT FROM before)
+"""
+
+VALUE_HISTORY_SQL = CHANGED_WRITES_SQL + """
+SELECT key, seq AS from_seq, value, ts AS valid_from, valid_to
+FROM (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY seq) AS valid_to FROM c) WHERE value IS NOT NULL
+"""
+
+KEY_CHURN_SQL = CHANGED_WRITES_SQL + """
+SELECT key, CAST(ts AS DATE) AS day, count(*) AS changes FROM c GROUP BY 1, 2 HAVING count(*) > 3
+"""

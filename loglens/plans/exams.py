@@ -56,6 +56,16 @@ def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("pass_rate", F.col("passed").cast("double") / F.col("sheets"))
 
 
+def student_report_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student: well-formed sheets, courses sat, courses passed by at least one sheet, and
+    the names of the others."""
+    courses = with_pass_fail(graded(spark, data_dir)).groupBy("name", "course").agg(
+        F.count(F.lit(1)).alias("sheets"), F.bool_or(F.col("route") == "pass").alias("is_passed"))
+    return courses.groupBy("name").agg(
+        F.sum("sheets").alias("sheets"), F.count(F.lit(1)).alias("courses"), F.count_if("is_passed").alias("passed"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_passed"), F.col("course")))).alias("open_courses"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 EXAM_PARSE_SQL = r"""
@@ -94,3 +104,9 @@ EXAM_PASS_RATES_SQL = EXAM_PARSE_SQL + """
 SELECT course, count(*) AS sheets, count(*) FILTER (WHERE avg_score >= 60) AS passed,
        count(*) FILTER (WHERE avg_score >= 60) / count(*) AS pass_rate FROM g GROUP BY course
 """
+
+REPORT_CARDS_SQL = EXAM_PARSE_SQL + """
+, c AS (SELECT name, course, count(*) AS sheets, max(avg_score) >= 60 AS passed FROM g GROUP BY 1, 2)
+SELECT name, CAST(sum(sheets) AS BIGINT) AS sheets, count(*) AS courses, count(*) FILTER (WHERE passed) AS passed,
+       coalesce(list_sort(list(course) FILTER (WHERE NOT passed)), []) AS open_courses FROM c GROUP BY 1
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from loglens.functions.aggregates import checked_add, checked_sum
-from loglens.functions.flowlog import parse_ragged, parse_strict, prefix_bucket
-from loglens.functions.parsing import ascii_lower, is_blank
+from loglens.functions.flowlog import parse_full, parse_ragged, parse_strict, prefix_bucket
+from loglens.functions.parsing import ascii_lower, is_blank, strip_one_cr
 from loglens.functions.timeutil import (
     MS_PER_DAY,
     MS_PER_HOUR,
@@ -26,6 +26,7 @@ from loglens.operators.traffic import flow_totals as total_by_phone
 from loglens.operators.traffic import quota_crossings, sort_by_total_flow
 from loglens.plans.tables import table
 from loglens.session import run_dir
+from loglens.sources.replaced import replace_table
 from loglens.sources.sinks import write_delimited, write_partitioned
 from loglens.sources.text import read_delimited
 
@@ -431,6 +432,29 @@ def flow_quota_crossings(spark: SparkSession, data_dir: str, quota: int = 100_00
     return quota_crossings(timed.select("phone", "t_ms", _line_bytes().alias("bytes")), quota)
 
 
+CLEAN_COLUMNS = ["file_path", "line_no", "event_time", "day", "phone", "access_point", "ip", "host", "site_class",
+                 "up_packets", "down_packets", "up_flow", "down_flow", "status"]
+
+
+def clean_table_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The good lines as a typed table in ``out_dir/clean``, one folder per day of the event, and
+    the others with their file and number in ``out_dir/rejected``. Of equal lines of a file,
+    which are one delivery repeated, the first is kept. A rerun replaces both tables whole.
+    """
+    parsed = parse_full(lines.select("file_path", "line_no", "line"))
+    replace_table(parsed.where(~F.col("is_good")).select("file_path", "line_no", "line"), f"{out_dir}/rejected")
+    # A line's fields follow from its text, so the parse can wait until the copies are gone.
+    first = lines.groupBy("file_path", strip_one_cr("line").alias("line")).agg(F.min("line_no").alias("line_no"))
+    good = parse_full(first).where("is_good").select(*CLEAN_COLUMNS)
+    # Days are written by as many tasks as their size asks for.
+    return replace_table(good.hint("rebalance", "day"), f"{out_dir}/clean", ["day"])
+
+
+def flow_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway log as a typed table without repeated lines, partitioned by event day."""
+    return clean_table_job(flow_lines(spark, data_dir), run_dir(spark, "flow_clean_table"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 # Independent statements of what the jobs return, over views named after the tables.
 
@@ -618,3 +642,17 @@ u AS (SELECT *, sum(bytes) OVER (PARTITION BY phone, month ORDER BY t) AS used F
 SELECT phone, month, min(t) AS crossed_at, CAST(arg_min(used, t) AS BIGINT) AS used_bytes
 FROM u WHERE used >= 100000000 GROUP BY 1, 2
 """
+
+CLEAN_LINES_SQL = r"""
+WITH s AS (SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS text FROM flow_lines),
+f AS (SELECT *, string_split(text, chr(9)) AS f FROM s),
+g AS (SELECT *, CASE WHEN len(f) = 10 THEN list_concat(f[1:5], [''], f[6:10]) ELSE f END AS g FROM f),
+n AS (SELECT *, list_transform([replace(g[1], ' ', ''), g[7], g[8], g[9], g[10]],
+        lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END) AS n FROM g WHERE len(g) = 11),
+k AS (SELECT *, row_number() OVER (PARTITION BY file_path, text ORDER BY line_no) AS copy FROM n
+      WHERE len(list_filter(n, lambda x: x IS NULL)) = 0 AND n[1] BETWEEN -62135596800000 AND 253402300799999)
+SELECT file_path, line_no, make_timestamp(n[1] * 1000) AS event_time, CAST(make_timestamp(n[1] * 1000) AS DATE) AS day,
+       g[2] AS phone, g[3] AS access_point, g[4] AS ip, g[5] AS host, g[6] AS site_class, n[2] AS up_packets,
+       n[3] AS down_packets, n[4] AS up_flow, n[5] AS down_flow, g[11] AS status
+FROM k WHERE copy = 1
+"""

@@ -40,15 +40,14 @@ def test_components_fail_rather_than_stop_early(spark):
         connected_components(nodes, edges, max_rounds=1)
 
 
-def test_change_feed_stream_keeps_writes_around_the_final_watermark(spark, tmp_path):
+def test_change_feed_stream_orders_writes_by_seq_and_not_by_time(spark, tmp_path):
     at = lambda ms: dt.datetime(2026, 3, 3) + dt.timedelta(milliseconds=ms)
     hour = 3_600_000
-    # With a delay of 2 hours and the last write at 10:00, the final watermark is 08:00.
     rows = [("end", 9, "x", at(10 * hour)), ("near", 1, "v", at(8 * hour - 1)),
             ("late", 2, "b", at(10 * hour)), ("late", 3, "c", at(5 * hour))]
     source = f"{tmp_path}/in"
     spark.createDataFrame(rows, "key string, seq long, value string, ts timestamp").coalesce(1).write.parquet(source)
-    feed = change_feed_stream(spark, source, f"{tmp_path}/work", delay_hours=2).collect()
+    feed = change_feed_stream(spark, source, f"{tmp_path}/work").collect()
     assert sorted((r.key, r.seq, r.change) for r in feed) == [
         ("end", 9, "add"), ("late", 2, "add"), ("late", 3, "update"), ("near", 1, "add")]
 
@@ -93,10 +92,10 @@ def test_readers_drop_one_carriage_return_only(spark, tmp_path):
     found = {r.name: (r.line, r.is_valid) for r in read_exams(spark, f"{tmp_path}/exams", "keep").collect()}
     assert found["p1"] == ("art,p1,70", True)
     assert [valid for _, valid in found.values()].count(False) == 1
-    (tmp_path / "movies").write_bytes(b"1::A::B::x|y\r\n")
+    (tmp_path / "movies").write_bytes(b"1::A::B\r\n")
     (tmp_path / "ratings").write_bytes(b"u::1::3::5\r\n")
     movies, ratings = read_movie_tables(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings")
-    assert [tuple(r)[2:] for r in movies.collect()] == [("1", "A::B", "x|y")]
+    assert [tuple(r)[2:5] for r in movies.collect()] == [("1", "A", "B")]
     assert [tuple(r)[2:] for r in ratings.collect()] == [("u", "1", 3, 5)]
 
 

@@ -26,6 +26,9 @@ CASES = [
     (flow.flow_phone_percentile, flow.PHONE_PERCENTILE_SQL),
     (flow.phone_prefix_buckets, flow.PREFIX_BUCKETS_SQL),
     (flow.flow_heavy_hitters_approx, flow.HEAVY_HITTERS_SQL),
+    (flow.flow_quota_crossings, flow.QUOTA_CROSSINGS_SQL),
+    (flow.flow_ranking_by_bucket, flow.RANKED_BUCKETS_SQL),
+    (flow.flow_clean_table, flow.CLEAN_LINES_SQL),
     (files.file_line_counts, files.FILE_LINE_COUNTS_SQL),
     (scores.top_scores_per_subject, scores.TOP5_SCORES_SQL),
     (scores.top3_scores_per_subject, scores.TOP3_SCORES_SQL),
@@ -38,6 +41,7 @@ CASES = [
     (exams.exam_mean_scores, exams.EXAM_MEANS_SQL),
     (exams.exam_line_validation, exams.EXAM_REJECTS_SQL),
     (exams.exam_pass_rates, exams.EXAM_PASS_RATES_SQL),
+    (exams.student_report_cards, exams.REPORT_CARDS_SQL),
     (friends.friend_edges, friends.FRIEND_EDGES_SQL),
     (friends.inverted_friend_lists, friends.INVERTED_LISTS_SQL),
     (friends.shared_friend_pairs, friends.SHARED_PAIRS_SQL),
@@ -46,6 +50,7 @@ CASES = [
     (friends.friend_degrees, friends.DEGREES_SQL),
     (friends.friend_recommendations, friends.RECOMMENDATIONS_SQL),
     (friends.friend_triangles, friends.TRIANGLES_SQL),
+    (friends.friend_two_hop_reach, friends.TWO_HOP_REACH_SQL),
     (ratings.enriched_ratings, ratings.ENRICHED_RATINGS_SQL),
     (ratings.enriched_ratings_keep_missing, ratings.ENRICHED_KEEP_MISSING_SQL),
     (ratings.movie_lookup_misses, ratings.LOOKUP_MISSES_SQL),
@@ -53,21 +58,26 @@ CASES = [
     (ratings.user_rating_stats, ratings.USER_STATS_SQL),
     (ratings.latest_ratings, ratings.LATEST_RATINGS_SQL),
     (ratings.top_movies_per_genre, ratings.TOP_MOVIES_PER_GENRE_SQL),
+    (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
     (inventory.files_with_suffix, inventory.SUFFIX_FILES_SQL),
     (inventory.empty_paths, inventory.EMPTY_PATHS_SQL),
     (inventory.directory_sizes, inventory.DIRECTORY_SIZES_SQL),
     (inventory.largest_files_per_dir, inventory.LARGEST_FILES_SQL),
     (inventory.suffix_counts, inventory.SUFFIX_COUNTS_SQL),
     (inventory.duplicate_inventory_rows, inventory.DUPLICATE_ROWS_SQL),
+    (inventory.cleanup_plan, inventory.CLEANUP_PLAN_SQL),
     (config.snapshot_diff, config.SNAPSHOT_DIFF_SQL),
     (config.change_feed, config.CHANGE_FEED_SQL),
     (config.config_state_latest, config.LATEST_STATE_SQL),
     (config.config_state_as_of, config.STATE_AS_OF_SQL),
     (config.config_change_counts, config.CHANGE_COUNTS_SQL),
+    (config.config_value_history, config.VALUE_HISTORY_SQL),
+    (config.config_key_churn, config.KEY_CHURN_SQL),
     (membership.live_members, membership.LIVE_MEMBERS_SQL),
     (membership.member_flaps, membership.FLAPS_SQL),
     (membership.member_up_intervals, membership.UP_INTERVALS_SQL),
     (membership.live_member_hourly, membership.LIVE_HOURLY_SQL),
+    (membership.node_uptime_daily, membership.UPTIME_SQL),
 ]
 SLOW_CASES = [
     (upserts.flow_totals_upsert, flow.PHONE_TOTALS_SQL),
