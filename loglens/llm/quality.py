@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from loglens.llm.storage import Workspace
 from loglens.operators.sizing import sized_broadcast
 
-#: Buckets of a small corpus; a larger one has one for every ``GRAMS_A_BUCKET`` distinct
-#: n-grams, so that junk shares its buckets with as few ordinary n-grams as in a small one.
-BUCKETS = 1 << 16
-GRAMS_A_BUCKET = 8
+#: Tokens count by their last characters. Most words of a large corpus are seen once and say
+#: nothing, while their endings are as common in a small corpus as in a large one.
+ENDING = 3
+#: N-grams seen less often have a weight of 0 and are not stored.
+LEAST_SEEN = 16
 #: Larger tables of weights are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 #: Trusted documents that the target multinomial is fitted on, at most.
 TRUSTED_ROWS = 50_000
 #: Clean texts score about 0; a text passes unless its n-grams are markedly rarer in trusted texts.
-MIN_SCORE = -0.5
-#: N-grams added to every bucket, in equal shares of both corpora, so that a bucket
-#: with few n-grams says little.
+MIN_SCORE = -0.3
+#: Added to the count of every n-gram, in equal shares of both corpora, so that a rare one
+#: says little.
 SMOOTHING = 4.0
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -73,44 +74,35 @@ def text_statistics(text: Column) -> Column:
 
 
 def _grams(text: Column) -> Column:
-    """Hashes of a text's tokens and of its pairs of neighbouring tokens. Tokens are runs
-    of ASCII punctuation, and runs of everything else but white space."""
+    """Hashes of a text's tokens and of its pairs of neighbouring tokens, by their endings. Tokens
+    are runs of ASCII punctuation, and runs of everything else but white space."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _PUNCTUATION, " $0 ")
-    hashes = F.transform(F.array_remove(F.split(spaced, _SPACES), ""), lambda t: F.xxhash64(t))
+    hashes = F.transform(F.array_remove(F.split(spaced, _SPACES), ""), lambda t: F.xxhash64(F.substring(t, -ENDING, ENDING)))
     return _let(hashes, lambda h: F.concat(h, F.transform(
         F.slice(h, F.lit(2), F.size(h)), lambda x, i: F.xxhash64(F.get(h, i), x))))
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """The number of buckets for the n-grams of ``docs``."""
-    distinct = docs.select(F.explode(_grams(F.col("text"))).alias("gram")).agg(
-        F.approx_count_distinct("gram", 0.02)).first()[0]
-    return max(BUCKETS, distinct // GRAMS_A_BUCKET)
-
-
-def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-                  trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
-    """``bucket`` and ``weight``, the log of its share of the trusted texts' n-grams
-    over its share of all texts' n-grams, smoothed by ``SMOOTHING``. Every n-gram of
-    ``docs`` is counted; ``trusted`` gives doc_ids, of which the ``trusted_rows``
-    with the smallest hashes are used. The result has at most ``buckets`` rows.
+def ngram_weights(docs: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS,
+                  least_seen: int = LEAST_SEEN) -> DataFrame:
+    """``gram`` and ``weight`` of every n-gram seen ``least_seen`` times: the log of its share of
+    the trusted texts' n-grams over its share of all texts' n-grams, smoothed by
+    ``SMOOTHING``. Every n-gram of ``docs`` is counted; ``trusted`` gives doc_ids, of which the
+    ``trusted_rows`` with the smallest hashes are used.
     """
     target = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
     marked = docs.select("doc_id", "text").join(
         F.broadcast(target.withColumn("_trusted", F.lit(1))), "doc_id", "left")
     grams = marked.select("_trusted", F.explode(_grams(F.col("text"))).alias("gram"))
-    counts = Workspace(docs.sparkSession, "quality").store(grams.groupBy(
-        F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
+    counts = Workspace(docs.sparkSession, "quality").store(grams.groupBy("gram").agg(
         F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")), "ngram-counts")
     totals = counts.agg(F.struct(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
     share = lambda c: F.col(c) / F.greatest(F.col("_all")[c], F.lit(1)) + SMOOTHING / F.col("_all")["raw"]
-    return counts.withColumn("_all", totals.scalar()).select(
-        "bucket", F.log(share("target") / share("raw")).alias("weight"))
+    return counts.where(F.col("raw") >= least_seen).withColumn("_all", totals.scalar()).select(
+        "gram", F.log(share("target") / share("raw")).alias("weight"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE,
-                  buckets: int | None = None) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): the ``text_statistics``,
     ``base_failed``, the mean n-gram weight ``score`` and ``kept``.
 
@@ -118,19 +110,18 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     not base_failed and ``score >= min_score``. A null, empty or blank text has score 0
     and fails; repeated rows and rows without doc_id are judged like any other;
     without trusted documents only the order of scores has a meaning. Other columns
-    are ignored, and an empty table gives an empty result. ``buckets`` defaults to
-    ``bucket_count``.
+    are ignored, and an empty table gives an empty result.
     """
-    buckets = buckets or bucket_count(docs)
-    weights = sized_broadcast(ngram_weights(docs, trusted, buckets), BROADCAST_BYTES)
+    weights = sized_broadcast(ngram_weights(docs, trusted), BROADCAST_BYTES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
                        F.inline(F.array(text_statistics(F.col("text")))), _grams(F.col("text")).alias("_grams"))
-    grams = rows.select("_row", "doc_id", *statistics, F.explode_outer("_grams").alias("gram")).withColumn(
-        "bucket", F.pmod("gram", F.lit(buckets)))
-    scored = grams.join(weights, "bucket", "left").groupBy("_row", "doc_id", *statistics).agg(
-        F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score")).select(
+    grams = rows.select("_row", "doc_id", *statistics, F.explode_outer("_grams").alias("gram"))
+    # A text's n-grams lie next to each other, so a task hands on one row for each text.
+    scored = grams.join(weights, "gram", "left").groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in ("doc_id", *statistics)],
+        F.avg(F.coalesce("weight", F.lit(0.0))).alias("score")).select(
         "doc_id", *statistics, failed.alias("base_failed"), "score")
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
 
