@@ -16,9 +16,7 @@ new symbols, again and again. A block is one row of a Parquet table:
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,116 +24,52 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.llm.encoding import word_encoder
+from loglens.llm.words import slices
+
 BLOCK_TOKENS = 1 << 20
-RULES_A_ROUND = 2000
 LEAST_PAIRS = 16
-#: Text pieces a task remembers the ids of; it starts anew when they are full.
-REMEMBERED = 1_000_000
 
 BLOCKS = ("shard int, block int, doc_ids array<long>, n_tokens array<int>, n_symbols array<int>, first_rule long, "
           "rules binary, lengths binary, width int, symbols binary")
 
 
-class Encoder:
-    """Encodes texts with a tokenizer that never joins what white space separates.
-
-    It remembers the ids of whole words and of the pieces that the tokenizer's own
-    normalizer and pre-tokenizer cut them into, so a piece is merged once, whatever the
-    case and punctuation around it. Ids are kept as little-endian 32-bit integers, so
-    those of a text are joined without a number object each.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = t = Tokenizer.from_str(tokenizer_json)
-        self.size = t.get_vocab_size(with_added_tokens=True)
-        self._added = [token.content.encode() for token in t.get_added_tokens_decoder().values()]
-        self._stored = [i.to_bytes(4, "little") for i in range(self.size)]
-        self._words: dict[bytes, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _learn_whole(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self._words.update(zip(words, (self._bytes(e.ids) for e in encoded), strict=True))
-
-    def _bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join([self._stored[i] for i in ids])
-
-    def _learn(self, words: list[bytes]) -> None:
-        t = self._tokenizer
-        text = b" ".join(words).decode()
-        if t.normalizer is not None:
-            text = t.normalizer.normalize_str(text)
-        parts = text.split(" ")
-        if t.pre_tokenizer is None or len(parts) != len(words) or any(a in w for a in self._added for w in words):
-            self._learn_whole(words)
-            return
-        found = [b""] * len(words)
-        at, end = 0, len(parts[0])
-        pieces, tokenize = self._pieces, t.model.tokenize
-        for piece, (start, _) in t.pre_tokenizer.pre_tokenize_str(text):
-            while start > end:
-                at += 1
-                end += 1 + len(parts[at])
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = pieces[piece] = self._bytes([token.id for token in tokenize(piece)])
-            found[at] += ids
-        self._words.update(zip(words, found, strict=True))
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        if len(self._words) >= REMEMBERED:
-            self._words.clear()
-        if len(self._pieces) >= REMEMBERED:
-            self._pieces.clear()
-        new = [w for w in set().union(*split) if w not in self._words]
-        for i in range(0, len(new), 500):
-            self._learn(new[i:i + 500])
-        return [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4") for words in split]
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of this worker process; tasks that follow each other share what it remembers."""
-    return Encoder(tokenizer_json)
-
-
 def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: ``rules`` (two symbols each), the packed symbols, and how many of them
     each document has. ``ends`` marks every document's last id; no pair crosses it.
 
-    Each round replaces the most frequent pairs together, from left to right, until no
-    pair occurs ``LEAST_PAIRS`` times.
+    Each round replaces all pairs that occur ``LEAST_PAIRS`` times, from left to right, until
+    there is none. A pair that was not frequent can't become so, and no frequent one is left
+    over, so later rounds only count the pairs next to a symbol of the round before.
     """
     symbols, last, rules = ids.astype(np.uint32), ends.copy(), [np.zeros((0, 2), np.uint32)]
-    n_rules = 0
+    newest, n_rules = 0, 0
     while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inner = ~last[:-1]
-        ordered = np.sort(pairs[inner])
-        firsts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else ordered
-        counts = np.diff(np.append(firsts, len(ordered)))
-        often = np.flatnonzero(counts >= LEAST_PAIRS)
-        often = often[np.argsort(-counts[often], kind="stable")[:RULES_A_ROUND]]
-        if len(often) == 0:
+        is_new = symbols >= newest
+        at = np.flatnonzero((is_new[:-1] | is_new[1:]) & ~last[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        ordered = np.sort(pairs)
+        # Equal pairs are neighbours now: a frequent one equals that LEAST_PAIRS - 1 places on.
+        often = ordered[:max(len(ordered) - LEAST_PAIRS + 1, 0)]
+        chosen = often[often == ordered[LEAST_PAIRS - 1:]]
+        if len(chosen) == 0:
             break
-        chosen = np.sort(ordered[firsts[often]])
+        chosen = chosen[np.concatenate(([True], chosen[1:] != chosen[:-1]))]
         pair = np.stack((chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)), axis=1).astype(np.uint32)
         left, right = np.zeros((2, first_rule + n_rules), bool)
         left[pair[:, 0]] = right[pair[:, 1]] = True
-        at = np.flatnonzero(inner & left[symbols[:-1]] & right[symbols[1:]])
-        place = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        same = chosen[place] == pairs[at]
+        maybe = np.flatnonzero(left[symbols[at]] & right[symbols[at + 1]])
+        at, pairs = at[maybe], pairs[maybe]
+        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        same = chosen[place] == pairs
         at, place = at[same], place[same]
         # Of chosen pairs that overlap, every other one is replaced.
         run_start = np.concatenate(([True], np.diff(at) != 1))
         order = np.arange(len(at))
         every_other = (order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0
         at, place = at[every_other], place[every_other]
-        symbols[at] = first_rule + n_rules + place
+        newest = first_rule + n_rules
+        symbols[at] = newest + place
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
@@ -205,15 +139,14 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_json: str, end_id:
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(sent.value)
+        encoder = word_encoder(sent.value)
         doc_ids, ids, held, block = [], [], 0, 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in part.column("text")]
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+            for part in slices(batch, max_bytes=8 << 20):
+                found, at = encoder.encode(part.column("text"))
+                for doc_id, first, last in zip(part.column("doc_id").to_pylist(), at[:-1], at[1:], strict=True):
                     doc_ids.append(doc_id)
-                    ids.append(np.append(found, np.uint32(end_id)))
+                    ids.append(np.append(found[first:last], np.uint32(end_id)))
                     held += len(ids[-1])
                     if held >= BLOCK_TOKENS:
                         yield _block(block, doc_ids, ids, encoder.size)

@@ -52,7 +52,7 @@ def test_near_duplicates_link_at_the_threshold_only(spark):
                          (7, None), (8, ""), (None, " ".join(BASE))])
     found = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs, 2).collect()}
     assert {i: found[i].component_id for i in found} == {9: 3, 3: 3, 5: 3, 6: 6, 7: 7, 8: 8, None: None}
-    assert [i for i in found if not found[i].kept] == [9, 5]
+    assert {i for i in found if not found[i].kept} == {9, 5}
     assert found[7].n_shingles == 0 and found[9].n_shingles == 59
 
 
@@ -84,18 +84,36 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
 
 
 def test_quality_rejects_junk_in_a_large_vocabulary(spark):
-    # Made-up texts; their many distinct words would fill any fixed small number of buckets.
+    # Made-up texts; nearly all of their words are seen once.
     rng = np.random.default_rng(6)
     clean = [(i, " ".join(f"w{n}" for n in rng.integers(0, 10**9, 3000)) + " of the" * 300) for i in range(400)]
     junk = [(1000 + i, " ".join(f"z{n}" for n in rng.integers(0, 40, 80))) for i in range(10)]
     docs = _docs(spark, clean + junk)
-    assert quality.bucket_count(docs) > 2 * quality.BUCKETS
-    assert quality.bucket_count(docs.limit(3)) == quality.BUCKETS
     trusted = spark.createDataFrame([(i,) for i in range(200)], "doc_id long")
     scores = {r.doc_id: r.score for r in quality.judge_quality(docs, trusted).where("doc_id >= 1000").collect()}
     assert max(scores.values()) < quality.MIN_SCORE
 
 
+def test_quality_scores_equal_plain_counting(spark):
+    rng = np.random.default_rng(8)
+    texts = [(i, " ".join(rng.choice(["the", "fishing", "nation,", "station", "###", "é-x"], 60))) for i in range(30)]
+    texts += [(None, "the the"), (3, "station the"), (50, None)]
+    trusted = set(range(12))
+
+    def grams(text):
+        tokens = [t[-3:] for t in re.sub(r"([!-/:-@\[-`{-~]+)", r" \1 ", text or "").split()]
+        return tokens + list(zip(tokens, tokens[1:]))
+
+    raw = collections.Counter(g for _, t in texts for g in grams(t))
+    target = collections.Counter(g for i, t in texts if i in trusted for g in grams(t))
+    smooth = quality.SMOOTHING / raw.total()
+    weight = {g: np.log((target[g] / target.total() + smooth) / (n / raw.total() + smooth))
+              for g, n in raw.items() if n >= quality.LEAST_SEEN}
+    want = sorted(sum(weight.get(g, 0.0) for g in grams(t)) / max(len(grams(t)), 1) for _, t in texts)
+    labels = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    assert sorted(r.score for r in quality.judge_quality(_docs(spark, texts), labels).collect()) == pytest.approx(want)
+
+
 def test_url_rules(spark):
     urls = ["http://a.EXAMPLE.net/en/x?q", "https://b.net/de", "ftp://net/", "http://xnet/", "http://b.net", None,
             "no scheme", "http://example.com/de/1#f", "http://fine.dev/login", "http://fine.dev/loginless"]
