@@ -55,18 +55,11 @@ def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray
         if len(chosen) == 0:
             break
         chosen = chosen[np.concatenate(([True], chosen[1:] != chosen[:-1]))]
-        pair = np.stack((chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)), axis=1).astype(np.uint32)
-        left, right = np.zeros((2, first_rule + n_rules), bool)
-        left[pair[:, 0]] = right[pair[:, 1]] = True
-        maybe = np.flatnonzero(left[symbols[at]] & right[symbols[at + 1]])
-        at, pairs = at[maybe], pairs[maybe]
-        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        same = chosen[place] == pairs
+        place, same = _find(chosen, pairs)
         at, place = at[same], place[same]
         # Of chosen pairs that overlap, every other one is replaced.
-        run_start = np.concatenate(([True], np.diff(at) != 1))
-        order = np.arange(len(at))
-        every_other = (order - np.maximum.accumulate(np.where(run_start, order, 0))) % 2 == 0
+        runs = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        every_other = np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at))) & 1 == 0
         at, place = at[every_other], place[every_other]
         newest = first_rule + n_rules
         symbols[at] = newest + place
@@ -74,11 +67,30 @@ def pack(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols, last = symbols[kept], last[kept]
-        rules.append(pair)
+        rules.append(np.stack((chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)), axis=1).astype(np.uint32))
         n_rules += len(chosen)
     return np.concatenate(rules), symbols, np.diff(np.flatnonzero(last), prepend=-1)
 
 
+def _find(chosen: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``pairs`` its place in the sorted ``chosen``, and whether it is there at all.
+
+    A table of hashes answers for nearly all; pairs whose slot several of ``chosen`` share are
+    searched for.
+    """
+    slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+    table, own, wanted = np.zeros(1 << 20, np.int32), slot(chosen), slot(pairs)
+    table[own] = np.arange(len(chosen))
+    place = table[wanted]
+    same = chosen[place] == pairs
+    shared = np.zeros(1 << 20, bool)
+    shared[own[table[own] != np.arange(len(chosen))]] = True
+    rest = np.flatnonzero(shared[wanted] & ~same)
+    place[rest] = np.minimum(np.searchsorted(chosen, pairs[rest]), len(chosen) - 1)
+    same[rest] = chosen[place[rest]] == pairs[rest]
+    return place, same
+
+
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The number of ids that each rule unpacks to."""
     lengths: list[int] = []
@@ -99,6 +111,16 @@ def unpack(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def unpack_all(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """Like ``unpack``, for many symbols: every rule is unpacked once and then copied."""
+    n_symbols = first_rule + len(rules)
+    bodies = unpack(np.arange(n_symbols, dtype=np.uint32), rules, first_rule)
+    sizes = np.concatenate((np.ones(first_rule, np.int64), lengths))
+    n = sizes[symbols]
+    from_body = np.repeat((np.cumsum(sizes) - sizes)[symbols] - (np.cumsum(n) - n), n)
+    return bodies[from_body + np.arange(len(from_body))]
+
+
 def unpack_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int,
                  start: int, end: int) -> np.ndarray:
     """Ids ``start`` to ``end`` of packed symbols; only symbols that touch them are unpacked."""
@@ -163,7 +185,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batch.to_pylist():
             rules = np.frombuffer(b["rules"], "<u4").reshape(-1, 2)
             symbols = np.frombuffer(b["symbols"], f"<u{b['width']}").astype(np.uint32)
-            ids = unpack(symbols, rules, b["first_rule"]).astype("<u4").tobytes()
+            lengths = np.frombuffer(b["lengths"], "<u4").astype(np.int64)
+            ids = unpack_all(symbols, rules, lengths, b["first_rule"]).astype("<u4").tobytes()
             n = np.array(b["n_tokens"], np.int64)
             upto = np.cumsum(n)
             for i in range(0, len(n), 1000):

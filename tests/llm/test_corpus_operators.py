@@ -171,6 +171,7 @@ def test_token_blocks_round_trip():
     assert len(packed) < len(ids) / 3 and sizes.sum() == len(packed) and len(sizes) == ends.sum()
     assert (token_blocks.unpack(packed, rules, 50) == ids).all()
     lengths = token_blocks.rule_lengths(rules, 50)
+    assert (token_blocks.unpack_all(packed, rules, lengths, 50) == ids).all()
     assert (token_blocks.unpack_range(packed, rules, lengths, 50, 777, 4321) == ids[777:4321]).all()
 
 
