@@ -160,12 +160,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     Self-edges are dropped. Every node keeps (1 - damping) / N; nodes without
     out-edges spread their score evenly over all N nodes. Iterates until the L1
-    change falls below ``tol``.
+    change falls below ``tol``. Without nodes there are no rows.
     """
     e = edges.where(F.col("person") != F.col("friend")).select(
         F.col("person").alias("src"), F.col("friend").alias("dst"))
     e = _checkpointed(e)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("name", F.lit(0.0).alias("rank_score"))
     outdeg = e.groupBy(F.col("src").alias("name")).agg(F.count(F.lit(1)).alias("_out"))
     state = _checkpointed(nodes.join(outdeg, "name", "left").select(
         "name", F.coalesce("_out", F.lit(0)).alias("_out"), F.lit(1.0 / n).alias("rank_score")))

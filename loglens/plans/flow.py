@@ -383,7 +383,8 @@ def anomaly_days(daily: DataFrame, threshold: float = 3.0, min_days: int = 5) ->
 
 def flow_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Usage profiles: k-means over each phone's daily traffic features (active days,
-    mean daily lines and bytes, upload share), log-scaled and standardised."""
+    mean daily lines and bytes, upload share), log-scaled and standardised. A log without
+    a valid line gives no rows."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -404,8 +405,9 @@ def flow_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: in
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    # Without a phone there is nothing to fit.
+    clustered = feats.withColumn("cluster", F.lit(0)) if feats.isEmpty() else pipeline.fit(feats).transform(feats)
+    return clustered.select(
         "phone", F.col("cluster").cast("int"), "active_days", "mean_daily_lines",
         "mean_daily_bytes", "up_share")
 

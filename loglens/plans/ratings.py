@@ -149,7 +149,7 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
     user who has seen s movies needs the top k + s. Users are served in two
     tiers: most users get k + the 90th-percentile seen count, and the few heavier
     users get k + the largest seen count, so one heavy user does not widen the
-    lists of everybody else.
+    lists of everybody else. Without a valid rating there are no rows.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -161,6 +161,8 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
     train = latest.join(users, "user_id").join(items, "movie_id").select(
         F.col("_u").cast("int").alias("u"), F.col("_m").cast("int").alias("m"),
         F.col("rate").cast("float").alias("r"))
+    if train.isEmpty():
+        return spark.createDataFrame([], "user_id string, rank int, movie_id string, movie_name string, score double")
     model = ALS(userCol="u", itemCol="m", ratingCol="r", rank=rank, maxIter=10, regParam=0.1,
                 seed=seed, coldStartStrategy="drop").fit(train)
     seen = train.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))

@@ -21,8 +21,8 @@ _DAY_IN_PATH = r"^/logs/flow/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> DataFrame:
     """Merge each day's log files (by the date in their path) into a per-phone
-    totals table, day by day; days already merged are skipped. Files without a date
-    in their path are merged together, as one more day.
+    totals table, day by day; days already merged are skipped. A file without a date
+    in its path is merged on its own, so one that arrives later is not taken for merged.
 
     One pass over the log totals every (day, phone) and writes them partitioned
     by day, with the invalid lines set aside beside them; each daily merge then
@@ -32,7 +32,7 @@ def merge_flow_days(lines: DataFrame, target_dir: str, buckets: int = 8) -> Data
     target = BucketedTable(spark, f"{target_dir}/totals", ["phone"],
                            StructType(TOTALS_SCHEMA.fields[:3]), buckets)
     dated = lines.withColumn("day", F.coalesce(
-        F.nullif(F.regexp_extract("file_path", _DAY_IN_PATH, 1), F.lit("")), F.lit("undated")))
+        F.nullif(F.regexp_extract("file_path", _DAY_IN_PATH, 1), F.lit("")), "file_path"))
     daily_path = f"{target_dir}/daily"
     totals = total_by_phone(flows(dated), key=["day", "phone"]).where(F.col("up_flow").isNotNull()).drop("sum_flow")
     totals.write.mode("overwrite").partitionBy("day").parquet(daily_path)

@@ -9,7 +9,9 @@ from loglens.operators.graph import connected_components
 from loglens.operators.inventory import list_tree
 from loglens.plans.exams import grade_exams
 from loglens.plans.files import compact_small_files
-from loglens.plans.flow import anomaly_days, bucket_totals_job
+from loglens.plans.flow import anomaly_days, bucket_totals_job, flow_usage_clusters
+from loglens.plans.friends import friend_pagerank, friend_two_hop_reach
+from loglens.plans.ratings import rating_recommendation, similar_movies
 from loglens.plans.upserts import merge_flow_days, merge_rating_days
 from loglens.sources.records import read_exams, read_movie_tables
 from loglens.streaming.jobs import change_feed_stream
@@ -114,3 +116,20 @@ def test_compaction_refuses_files_it_would_lose(spark, tmp_path):
     (tmp_path / "in" / "_b").write_text("y\n")
     with pytest.raises(ValueError, match="_b"):
         compact_small_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+
+def test_jobs_that_fit_a_model_or_a_rank_take_empty_tables(spark, tmp_path):
+    empty = {"flow_lines": "file_path string, line_no int, line string", "movies": "movie_id string, movie_name string, movie_type string",
+             "ratings": "user_id string, movie_id string, rate int, ts long", "friend_lists": "person string, friends array<string>"}
+    for name, schema in empty.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (flow_usage_clusters, rating_recommendation, friend_pagerank, similar_movies, friend_two_hop_reach):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_undated_log_files_that_come_later_are_merged(spark, tmp_path):
+    line = "1\t9\tap\tip\th\tc\t1\t1\t5\t6\t200"
+    files = [("/a/one.log", 1, line), ("/logs/flow/2026-03-01/00/gw1/01.log", 1, line), ("/a/two.log", 1, line)]
+    for n in (1, 2, 3, 3):
+        found = merge_flow_days(spark.createDataFrame(files[:n], LINES), str(tmp_path), buckets=1)
+        assert [tuple(r) for r in found.collect()] == [("9", 5 * n, 6 * n, 11 * n)]
