@@ -193,6 +193,34 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return state.select("name", "rank_score")
 
 
+def most_listed(edges: DataFrame) -> DataFrame:
+    """The ``name`` with the most edges into it, the smallest of several; no row without edges."""
+    return edges.groupBy(F.col("friend").alias("name")).agg(F.count(F.lit(1)).alias("_n")).orderBy(
+        F.desc("_n"), "name").limit(1).select("name")
+
+
+def distances_to(nodes: DataFrame, edges: DataFrame, goal: DataFrame) -> DataFrame:
+    """``name`` and ``hops``, the edges on the shortest directed path from each name of ``nodes``
+    to a name of ``goal``; null when none leads there.
+
+    Goes backwards from the goal. Each round writes the names it reaches first to a folder of
+    their own, so a lost executor costs no more than the round at hand.
+    """
+    spark = edges.sparkSession
+    path = f"{run_dir(spark, 'distances')}/reached"
+    back = _checkpointed(edges.where(F.col("person") != F.col("friend")).select("person", "friend"))
+    level = lambda hops: spark.read.schema("name string").parquet(f"{path}/hops={hops}")
+    reached = lambda: spark.read.schema("name string, hops int").parquet(path)
+    goal.select("name").write.parquet(f"{path}/hops=0")
+    hops = 0
+    while not level(hops).isEmpty():
+        found = back.join(level(hops).withColumnRenamed("name", "friend"), "friend").select(
+            F.col("person").alias("name")).distinct().join(reached(), "name", "left_anti")
+        hops += 1
+        found.write.parquet(f"{path}/hops={hops}")
+    return nodes.select("name").distinct().join(reached(), "name", "left").select("name", "hops")
+
+
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``name`` and ``triangles``: undirected triangles through each name.
 

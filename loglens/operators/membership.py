@@ -51,6 +51,12 @@ def flaps(events: DataFrame, member: str = "node",
         F.count(F.when(~prev & cur, 1)).alias("ups"))
 
 
+def outages(events: DataFrame, member: str = "node", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The events that took a member down that was up before."""
+    w = _with_previous_state(events, member, rows_per_bucket)
+    return w.where(F.col("_p_is_up") & ~F.col("is_up")).select(member, "seq", "ts")
+
+
 def up_intervals(events: DataFrame, member: str = "node",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Intervals from an up event that follows a down (or nothing) to the next down

@@ -48,6 +48,22 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str],
     return out.select(*cols).sortWithinPartitions(name)
 
 
+def with_running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "total") -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows up to and with this one in ``order``.
+    Rows equal in ``order`` share the total that includes them all.
+
+    Ranges of rows are summed up in parallel, and each starts from the sum of the ranges before it.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum(value).over(Window.partitionBy("_part").orderBy(*order))
+    return ranges.withColumn(name, local).join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col(name)).alias(name))
+
+
 def with_group_position(df: DataFrame, group: str, order: Sequence[Column | str],
                         name: str = "position") -> DataFrame:
     """Like ``with_global_position``, with places from 1 within every ``group``. A group of any

@@ -3,11 +3,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.timeutil import utc_day, utc_instant
 from loglens.operators import changes
+from loglens.operators.impact import events_around
+from loglens.operators.membership import outages
 from loglens.plans.tables import table
 
 OLD_SNAPSHOT = "2026-03-10"
@@ -65,6 +69,14 @@ def config_key_churn(spark: SparkSession, data_dir: str, most: int = 3) -> DataF
     return changed.groupBy("key", "day").agg(F.count(F.lit(1)).alias("changes")).where(F.col("changes") > most)
 
 
+def config_change_impact(spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Per key with a change, how many node outages came at most ``within`` before and after
+    its changes. Many more after than before point to a key that breaks nodes."""
+    near = events_around(changes.changed_writes(change_log(spark, data_dir)),
+                         outages(table(spark, data_dir, "node_events")), within)
+    return near.select("key", "changes", F.col("before").alias("outages_before"), F.col("after").alias("outages_after"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 SNAPSHOT_DIFF_SQL = """
@@ -122,3 +134,12 @@ FROM (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY seq) AS valid_to FROM c
 KEY_CHURN_SQL = CHANGED_WRITES_SQL + """
 SELECT key, CAST(ts AS DATE) AS day, count(*) AS changes FROM c GROUP BY 1, 2 HAVING count(*) > 3
 """
+
+CHANGE_IMPACT_SQL = CHANGED_WRITES_SQL + """
+, n AS (SELECT DISTINCT node, seq, is_up, ts FROM node_events WHERE is_up IS NOT NULL),
+o AS (SELECT ts FROM (SELECT *, lag(is_up) OVER (PARTITION BY node ORDER BY seq) AS was_up FROM n)
+      WHERE was_up AND NOT is_up)
+SELECT key, count(DISTINCT seq) AS changes, count(o.ts) FILTER (WHERE o.ts < c.ts) AS outages_before,
+       count(o.ts) FILTER (WHERE o.ts > c.ts) AS outages_after
+FROM c LEFT JOIN o ON o.ts BETWEEN c.ts - INTERVAL 10 MINUTE AND c.ts + INTERVAL 10 MINUTE GROUP BY key
+"""

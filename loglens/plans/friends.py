@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import graph
+from loglens.operators.communities import communities
 from loglens.plans.tables import table
 from loglens.session import run_dir
 from loglens.sources.sinks import write_adjacency
@@ -90,6 +91,13 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(graph.graph_nodes(lst, e), e)
 
 
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of friends: communities with many links inside and few between them."""
+    lst = lists(spark, data_dir)
+    e = graph.explode_adjacency(lst)
+    return communities(graph.graph_nodes(lst, e), e)
+
+
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of every name in the directed graph."""
     lst = lists(spark, data_dir)
@@ -103,6 +111,13 @@ def friend_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.two_hop_reach(lst, graph.explode_adjacency(lst))
 
 
+def friend_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over how many friends every name reaches the name that most people list."""
+    lst = lists(spark, data_dir)
+    e = graph.explode_adjacency(lst)
+    return graph.distances_to(graph.graph_nodes(lst, e), e, graph.most_listed(e))
+
+
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected triangles each name belongs to."""
     return graph.triangle_counts(edges(spark, data_dir))
@@ -167,6 +182,13 @@ SELECT p.person, count(DISTINCT b.friend) AS reach FROM (SELECT DISTINCT person
 LEFT JOIN e a ON a.person = p.person LEFT JOIN e b ON b.person = a.friend GROUP BY 1
 """
 
+DISTANCES_SQL = EDGES_SQL.replace("WITH", "WITH RECURSIVE") + """
+, n AS (SELECT person AS name FROM friend_lists UNION SELECT friend FROM e),
+r AS (SELECT friend AS name, 0 AS hops FROM (SELECT friend FROM e GROUP BY 1 ORDER BY count(*) DESC, friend LIMIT 1)
+      UNION SELECT e.person, r.hops + 1 FROM r JOIN e ON e.friend = r.name WHERE r.hops < (SELECT least(count(*), 50) FROM n))
+SELECT n.name, min(r.hops) AS hops FROM n LEFT JOIN r ON r.name = n.name GROUP BY 1
+"""
+
 TRIANGLES_SQL = EDGES_SQL + """
 , u AS (SELECT DISTINCT least(person, friend) AS x, greatest(person, friend) AS y FROM e
         WHERE person <> friend),

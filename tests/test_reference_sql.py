@@ -3,7 +3,7 @@ including the small table set with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from loglens.plans import config, exams, files, flow, friends, inventory, membership, ratings
+from loglens.plans import config, delivery, exams, files, flow, friends, inventory, membership, ratings
 from loglens.plans import scores, upserts
 from tests.compare import assert_same, duck
 
@@ -29,6 +29,7 @@ CASES = [
     (flow.flow_quota_crossings, flow.QUOTA_CROSSINGS_SQL),
     (flow.flow_ranking_by_bucket, flow.RANKED_BUCKETS_SQL),
     (flow.flow_clean_table, flow.CLEAN_LINES_SQL),
+    (delivery.gateway_delivery_report, delivery.DELIVERY_REPORT_SQL),
     (files.file_line_counts, files.FILE_LINE_COUNTS_SQL),
     (scores.top_scores_per_subject, scores.TOP5_SCORES_SQL),
     (scores.top3_scores_per_subject, scores.TOP3_SCORES_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (friends.friend_recommendations, friends.RECOMMENDATIONS_SQL),
     (friends.friend_triangles, friends.TRIANGLES_SQL),
     (friends.friend_two_hop_reach, friends.TWO_HOP_REACH_SQL),
+    (friends.friend_distances, friends.DISTANCES_SQL),
     (ratings.enriched_ratings, ratings.ENRICHED_RATINGS_SQL),
     (ratings.enriched_ratings_keep_missing, ratings.ENRICHED_KEEP_MISSING_SQL),
     (ratings.movie_lookup_misses, ratings.LOOKUP_MISSES_SQL),
@@ -73,6 +75,7 @@ CASES = [
     (config.config_change_counts, config.CHANGE_COUNTS_SQL),
     (config.config_value_history, config.VALUE_HISTORY_SQL),
     (config.config_key_churn, config.KEY_CHURN_SQL),
+    (config.config_change_impact, config.CHANGE_IMPACT_SQL),
     (membership.live_members, membership.LIVE_MEMBERS_SQL),
     (membership.member_flaps, membership.FLAPS_SQL),
     (membership.member_up_intervals, membership.UP_INTERVALS_SQL),
