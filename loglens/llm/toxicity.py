@@ -3,7 +3,8 @@
 Expressions are whole words, and overlapping runs of characters in scripts that put no
 spaces between words. Each hangs below its longer and its shorter beginning. At every
 step down, each class keeps absolutely discounted document counts and hands the
-discounted mass to one shared distribution, the counts of the whole corpus. So a frequent
+discounted mass to one shared distribution: by how many different expressions of the whole
+corpus continue each beginning, however often each of them occurs. So a frequent
 word is judged by its own counts, and a rare one as its beginning is, which inflected and
 compounded forms share. A document's score compares both log-likelihoods per expression.
 Only evidence beyond a margin counts, so the topic or language of a long ordinary text
@@ -22,13 +23,15 @@ from loglens.operators.sizing import sized_broadcast
 UNBROKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Characters of an expression in such a script.
 RUN = 4
+# The numbers below did best in four-fold cross-validation among labelled documents.
 #: Letters of the shorter and the longer beginning of a word, and of an expression in an unbroken script.
-BEGINNINGS = ((6, 2), (8, 3))
-DISCOUNT = 2.0
-MARGIN = 2.0
+BEGINNINGS = ((4, 2), (7, 3))
+DISCOUNT = 3.0
+MARGIN = 2.5
 #: Evidence per word at which a text scores 0.7.
-LIMIT = 0.02
-COUNTS = ("all", "toxic", "ordinary")
+LIMIT = 0.015
+#: Different expressions, and labelled documents that hold them.
+COUNTS = ("forms", "toxic", "ordinary")
 #: Labelled documents that the class counts are fitted on, at most.
 LABELLED_ROWS = 250_000
 
@@ -53,7 +56,7 @@ def _step(nodes: DataFrame, above: DataFrame, keys: list[str]) -> DataFrame:
     joined = nodes.join(above.join(backoff, keys) if keys else above.crossJoin(backoff), keys or None)
 
     def probability(c: str) -> Column:
-        shared = F.col("all") / F.col("all_above")
+        shared = F.col("forms") / F.col("forms_above")
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + F.col(f"{c}_backoff") * shared
         return F.when(F.col(f"{c}_above") > 0, own / F.greatest(f"{c}_above", F.lit(1))).otherwise(shared)
 
@@ -68,7 +71,7 @@ def expression_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int =
     an expression in toxic texts exceeds that in ordinary ones, where it does.
 
     ``labels`` has doc_id and toxic (0 or 1); the ``labelled_rows`` rows with the
-    smallest hashes are used. The shared counts cover every document of ``docs``.
+    smallest hashes are used. The shared counts cover the expressions of every document of ``docs``.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
@@ -76,11 +79,12 @@ def expression_evidence(docs: DataFrame, labels: DataFrame, labelled_rows: int =
         "toxic", F.explode(F.array_distinct(expressions(F.col("text")))).alias("word"))
     work = Workspace(docs.sparkSession, "toxicity")
     counts = seen.groupBy("word").agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(F.col("toxic") == 1).alias("toxic"),
+        F.count_if(F.col("toxic") == 1).alias("toxic"),
         F.count_if(F.col("toxic") == 0).alias("ordinary"))
     short, long = (F.substring("word", F.lit(1), F.when(F.col("word").rlike(f"^{UNBROKEN}"), run).otherwise(letters))
                    for letters, run in BEGINNINGS)
-    words = work.store(counts.select("word", short.alias("short"), long.alias("long"), *COUNTS), "counts")
+    words = work.store(counts.select("word", short.alias("short"), long.alias("long"), F.lit(1).cast("bigint").alias("forms"),
+                                     "toxic", "ordinary"), "counts")
     total = lambda nodes, *keys: nodes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS])
     longer = work.store(total(words, "short", "long"), "longer-beginnings")
     shorter = work.store(total(longer, "short"), "shorter-beginnings")
