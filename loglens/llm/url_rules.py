@@ -43,9 +43,9 @@ def address_rule(rule: str, verdict: str) -> UrlRule:
                    tuple(t for t in tokens if t), True)
 
 
-def token_rule(word: str, verdict: str) -> UrlRule:
-    """Fits every URL with ``word`` as a whole token of its host or path, in any case."""
-    return UrlRule(word, verdict, f"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word.lower(),), False)
+def page_rule(page: str, verdict: str) -> UrlRule:
+    """Fits the page ``page`` at the top of any site, such as ``/user/login``, and what lies below it."""
+    return UrlRule(page, verdict, f"(?i)^[^/]*/{re.escape(page)}(?:/|$)", tuple(re.split(_TOKEN_GAP, page.lower())), False)
 
 
 ADDRESS_RULES = (
@@ -56,26 +56,33 @@ ADDRESS_RULES = (
 )
 
 
-def host_rule(word: str, verdict: str, folder: bool = False) -> UrlRule:
-    """Fits every URL with ``word`` as a whole token of its host or, with ``folder``, as a
-    whole part of its path."""
-    path = f"|/{re.escape(word)}(?:/|$)" if folder else ""
-    return UrlRule(word, verdict, f"(?i)(?:^[^/]*(?<![a-z0-9]){re.escape(word)}(?![a-z0-9]){path})", (word.lower(),), False)
+def site_rule(word: str, verdict: str) -> UrlRule:
+    """Fits every URL with ``word`` as a whole token of its host, or at the top of its path."""
+    w = re.escape(word)
+    return UrlRule(word, verdict, f"(?i)^[^/]*(?:(?<![a-z0-9]){w}(?![a-z0-9])|/{w}(?:/|$))", (word.lower(),), False)
 
 
-#: Gambling, advertising and tracking. Words with other meanings count in hosts only.
+def service_rule(word: str, verdict: str) -> UrlRule:
+    """Fits hosts that serve a site as its ``word``, like ``ad.paper.test``, or are named for it,
+    like ``go-track.test``. A site called just ``word`` may be about anything."""
+    w = re.escape(word)
+    return UrlRule(word, verdict, f"(?i)^(?:[^/]*\\.)?(?:[^./]*[^a-z0-9./]{w}\\.|{w}\\.[^./]+\\.)", (word.lower(),), False)
+
+
+#: Gambling, advertising and tracking. Words with other meanings count only in names of services.
 SITE_RULES = (
-    *(host_rule(w, "block", True) for w in (
+    *(site_rule(w, "block") for w in (
         "casino", "casinos", "poker", "roulette", "blackjack", "jackpot", "jackpots", "gambling", "betting",
         "sportsbook", "bookmaker", "bookmakers", "ads", "adserver", "adservice", "adclick", "popunder")),
-    *(host_rule(w, "block") for w in (
+    *(service_rule(w, "block") for w in (
         "bets", "slots", "bingo", "lottery", "lotto", "wager", "ad", "advert", "adverts", "advertising", "banners",
         "track", "tracker", "trackers", "tracking", "pixel", "beacon", "telemetry", "metrics", "analytics")),
     # Names that run words together have no token to look up.
     UrlRule("gambling name", "block", "(?i)^[^/]*(?:casino|sportsbook|jackpot|roulette|blackjack)", (), False),
 )
 #: Pages that hold forms or private views rather than text.
-TOKEN_RULES = tuple(token_rule(w, "block") for w in ("login", "signin", "signup", "logout", "checkout", "cart"))
+PAGE_RULES = tuple(page_rule(f"{folder}{w}", "block") for folder in ("", "account/", "user/", "users/")
+                   for w in ("login", "signin", "signup", "logout", "checkout", "cart"))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -109,7 +116,7 @@ def file_rules(rules: tuple[UrlRule, ...], addresses: DataFrame) -> DataFrame:
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("token")))["token"].alias("token"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = ADDRESS_RULES + TOKEN_RULES + SITE_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = ADDRESS_RULES + PAGE_RULES + SITE_RULES) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): ``page_id``, ``host``, ``path``,
     ``rule`` (the listed rule that decides, else null), ``verdict`` and ``reason``
     (the name of whichever rule decides).

@@ -129,9 +129,11 @@ def test_url_rules(spark):
 def test_gambling_advertising_and_tracking_sites_are_blocked(spark):
     # Made-up addresses.
     blocked = ["https://lucky-casino.test/a", "http://mybigcasino.test/", "http://best-bets.test/x", "http://ads.paper.test/1",
-               "http://pixel.shop.test/i.gif", "http://paper.test/ads/7", "http://go-track.test"]
+               "http://pixel.shop.test/i.gif", "http://paper.test/ads/7", "http://go-track.test",
+               "http://shop.test/user/login?next=1", "http://shop.test/Cart/"]
     allowed = ["http://paper.test/history-of-casino-buildings", "http://music.test/track/7", "http://roads.test/",
-               "http://alphabets.test/bets"]
+               "http://alphabets.test/bets", "https://wiki.test/wiki/Cart", "https://www.ad.test", "http://track-and-field.test",
+               "http://pixel-art.test/", "http://docs.test/how-to-login"]
     pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
     found = {r.page_id for r in url_rules.judge_urls(pages).where("verdict = 'block'").collect()}
     assert found == set(range(len(blocked)))
