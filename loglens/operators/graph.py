@@ -154,13 +154,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         "name", F.least(F.col("name"), F.coalesce("_m", F.col("name"))).alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 300) -> DataFrame:
     """``name`` and ``rank_score`` by power iteration to a fixed point.
 
     Self-edges are dropped. Every node keeps (1 - damping) / N; nodes without
-    out-edges spread their score evenly over all N nodes. Iterates until the L1
-    change falls below ``tol``. Without nodes there are no rows.
+    out-edges spread their score evenly over all N nodes. Iterates until no score
+    changes by more than ``tol`` of itself, which takes as many rounds for a large
+    graph as for a small one. Without nodes there are no rows.
     """
     e = edges.where(F.col("person") != F.col("friend")).select(
         F.col("person").alias("src"), F.col("friend").alias("dst"))
@@ -184,7 +185,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank_score"),
             F.col("rank_score").alias("_old"))
         new = _checkpointed(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank_score") - F.col("_old")))).first()[0] or 0.0
+        delta = new.agg(F.max(F.abs(F.col("rank_score") / F.col("_old") - 1))).first()[0] or 0.0
         state = new.drop("_old")
         if delta < tol:
             break
