@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from loglens.operators.pairs import spread_join
 from loglens.operators.similarity import fraction_order, most_similar_sets
 from loglens.operators.traffic import quota_crossings
 from loglens.plans.flow import bucket_ranking_job, clean_table_job
+from loglens.session import checkpoint_root
 
 UTC = dt.timezone.utc
 LINES = "file_path string, line_no int, line string"
@@ -42,6 +44,17 @@ def test_similar_sets_equal_comparing_all_pairs(spark):
             assert {tuple(r) for r in found.collect()} == _most_similar(sets, n)
 
 
+def test_similar_sets_store_no_pairs(spark):
+    rows = [(f"s{i:03d}", m) for i in range(200) for m in (-1, -2, i)]
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "loglens"
+    before = set(root.glob("similar_sets-*/*"))
+    found = most_similar_sets(spark.createDataFrame(rows, "set string, member long"), 2, chunk=100)
+    assert {(r.set, r.rank, r.similar) for r in found.where("set < 's003'").collect()} == {
+        ("s000", 1, "s001"), ("s000", 2, "s002"), ("s001", 1, "s000"), ("s001", 2, "s002"), ("s002", 1, "s000"), ("s002", 2, "s001")}
+    stored = set(root.glob("similar_sets-*/*")) - before
+    assert stored and all(spark.read.parquet(str(p)).count() <= len(rows) for p in stored)
+
+
 def test_fractions_are_ordered_exactly(spark):
     big = 2**32 - 1
     rows = [(1, 3), (2, 6), (big - 1, big), (big - 2, big - 1), (1, big), (1, big - 1), (big // 2, big), (5, 5), (2**31, big)]
