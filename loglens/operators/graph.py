@@ -7,6 +7,7 @@ not the whole history.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from loglens.operators.ordering import top_n_per_group
 from loglens.operators.pairs import DEFAULT_CHUNK, pairs_within_groups, spread_join
 from loglens.session import checkpoint_root, run_dir
 
+#: Edges that one task of an iterative job keeps.
+_EDGES_PER_TASK = 200_000
+
 
 def explode_adjacency(lists: DataFrame, person: str = "person", friends: str = "friends") -> DataFrame:
     """One row per distinct (person, friend); null and empty names give no edge."""
@@ -162,25 +166,34 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out-edges spread their score evenly over all N nodes. Iterates until no score
     changes by more than ``tol`` of itself, which takes as many rounds for a large
     graph as for a small one. Without nodes there are no rows.
+
+    Names are numbered first, and the edges stay where their source's score comes in,
+    so a round moves only scores.
     """
-    e = edges.where(F.col("person") != F.col("friend")).select(
-        F.col("person").alias("src"), F.col("friend").alias("dst"))
-    e = _checkpointed(e)
-    n = nodes.count()
+    spark = edges.sparkSession
+    path = f"{run_dir(spark, 'pagerank')}/names"
+    nodes.select("name", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    names = spark.read.parquet(path)
+    n = names.count()
     if n == 0:
         return nodes.select("name", F.lit(0.0).alias("rank_score"))
-    outdeg = e.groupBy(F.col("src").alias("name")).agg(F.count(F.lit(1)).alias("_out"))
-    state = _checkpointed(nodes.join(outdeg, "name", "left").select(
-        "name", F.coalesce("_out", F.lit(0)).alias("_out"), F.lit(1.0 / n).alias("rank_score")))
+    number_of = lambda c, number: names.select(F.col("name").alias(c), F.col("id").alias(number))
+    e = _checkpointed(edges.where(F.col("person") != F.col("friend")).join(number_of("person", "src"), "person").join(
+        number_of("friend", "dst"), "friend").select("src", "dst"))
+    parts = e.count() // _EDGES_PER_TASK + 1
+    e = e.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    outdeg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
+    state = _checkpointed(names.join(outdeg, "id", "left").select(
+        "id", F.coalesce("_out", F.lit(0)).alias("_out"), F.lit(1.0 / n).alias("rank_score")))
     for _ in range(max_iter):
         shares = state.where(F.col("_out") > 0).select(
-            F.col("name").alias("src"), (F.col("rank_score") / F.col("_out")).alias("_share"))
-        contrib = e.join(shares, "src").groupBy(F.col("dst").alias("name")).agg(
+            F.col("id").alias("src"), (F.col("rank_score") / F.col("_out")).alias("_share"))
+        contrib = e.join(shares.repartition(parts, "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum("_share").alias("_in"))
         dangling = state.where(F.col("_out") == 0).select(
             F.coalesce(F.sum("rank_score"), F.lit(0.0))).scalar()
-        new = state.join(contrib, "name", "left").select(
-            "name", "_out",
+        new = state.join(contrib, "id", "left").select(
+            "id", "_out",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * (
                 F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank_score"),
             F.col("rank_score").alias("_old"))
@@ -191,7 +204,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             break
     else:
         raise RuntimeError(f"PageRank did not settle in {max_iter} rounds")
-    return state.select("name", "rank_score")
+    e.unpersist()
+    return names.join(state, "id").select("name", "rank_score")
 
 
 def most_listed(edges: DataFrame) -> DataFrame:

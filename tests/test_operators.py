@@ -149,6 +149,15 @@ def test_components_equal_union_find(spark):
     assert got == want
 
 
+def test_pagerank_rounds_carry_no_names(spark, monkeypatch):
+    kept, checkpointed = [], graph._checkpointed
+    monkeypatch.setattr(graph, "_checkpointed", lambda df: kept.append(df.dtypes) or checkpointed(df))
+    e = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "person string, friend string")
+    scores = {r.name: r.rank_score for r in graph.pagerank(graph.graph_nodes(e, e), e).collect()}
+    assert abs(sum(scores.values()) - 1) < 1e-6 and scores["a"] > scores["b"] > scores["c"]
+    assert kept and "string" not in {kind for columns in kept for _, kind in columns}
+
+
 def test_pagerank_equals_dense_power_iteration(spark):
     rows, e = _random_edges(spark, n_people=40, seed=7)
     lists = spark.createDataFrame(rows, "person string, friends array<string>")
