@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import top_n_per_group
-from loglens.operators.pairs import DEFAULT_CHUNK, pairs_within_groups, spread_join
+from loglens.operators.pairs import DEFAULT_CHUNK, gathered_pairs, pairs_within_groups, spread_join
 from loglens.session import checkpoint_root, run_dir
 
 #: Edges that one task of an iterative job keeps.
@@ -40,17 +40,23 @@ def explode_inverted(inverted: DataFrame) -> DataFrame:
     return inverted.select(F.explode("persons").alias("person"), "friend")
 
 
-def shared_friend_pairs(edges: DataFrame) -> DataFrame:
+def shared_friend_pairs(edges: DataFrame, gathered: bool = False) -> DataFrame:
     """(person_a, person_b, friend) for every friend and every two people who
-    both list it, person_a < person_b; balanced for celebrity friends."""
+    both list it, person_a < person_b; balanced for celebrity friends.
+
+    With ``gathered``, a column ``part`` comes first, and all rows of a pair lie in its partition."""
+    if gathered:
+        return gathered_pairs(edges, "friend", "person", a="person_a", b="person_b")
     p = pairs_within_groups(edges, "friend", "person", a="person_a", b="person_b")
     return p.select("person_a", "person_b", "friend")
 
 
 def collect_common_friends(pairs: DataFrame) -> DataFrame:
-    """Per pair, the sorted friends both list; pairs sharing none are absent."""
-    return pairs.groupBy("person_a", "person_b").agg(
-        F.sort_array(F.collect_list("friend")).alias("friends"))
+    """Per pair, the sorted friends both list; pairs sharing none are absent. Gathered
+    pairs are collected where they lie."""
+    keys = [c for c in ("part", "person_a", "person_b") if c in pairs.columns]
+    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_list("friend")).alias("friends")).select(
+        "person_a", "person_b", "friends")
 
 
 def two_hop_reach(people: DataFrame, edges: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -95,15 +101,13 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def recommendations(edges: DataFrame, n: int = 10) -> DataFrame:
     """For each person, up to ``n`` people they do not list, ranked by the number
     of friends both list (ties by name)."""
-    common = shared_friend_pairs(edges).groupBy("person_a", "person_b").agg(
-        F.count(F.lit(1)).alias("common"))
-    both = common.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
-                         "common").union(
-        common.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"),
-                      "common"))
+    # Listed people meet the candidates as rows without a shared friend.
     listed = edges.select("person", F.col("friend").alias("candidate"))
-    fresh = both.join(listed, ["person", "candidate"], "left_anti")
-    top = top_n_per_group(fresh, n, ["person"], [F.desc("common"), F.asc("candidate")])
+    pairs = gathered_pairs(edges, "friend", "person", a="person", b="candidate", both=True, extra=listed)
+    counted = pairs.groupBy("part", "person", "candidate").agg(
+        F.count("friend").alias("common"), F.count(F.lit(1)).alias("_rows"))
+    fresh = counted.where(F.col("common") == F.col("_rows"))
+    top = top_n_per_group(fresh, n, ["part", "person"], [F.desc("common"), F.asc("candidate")])
     return top.select("person", F.col("rank").cast("int"), "candidate", "common")
 
 

@@ -16,6 +16,9 @@ from loglens.operators.sizing import sized_broadcast
 
 DEFAULT_CHUNK = 20_000
 
+#: Pairs that one task of ``gathered_pairs`` makes, on average.
+PAIRS_PER_TASK = 500_000
+
 
 def pairs_within_groups(df: DataFrame, group: str, member: str, order: Column | None = None,
                         a: str = "member_a", b: str = "member_b",
@@ -46,6 +49,32 @@ def pairs_within_groups(df: DataFrame, group: str, member: str, order: Column |
             .where(F.col("_oa") < F.col("_ob")).select(group, a, b))
 
 
+def gathered_pairs(df: DataFrame, group: str, member: str, a: str, b: str, both: bool = False,
+                   extra: DataFrame | None = None, chunk: int = PAIRS_PER_TASK) -> DataFrame:
+    """Rows ``(part, a, b, group)`` for every two distinct members of a group, with ``a < b`` or,
+    with ``both``, in both orders. ``df`` must hold each (group, member) once.
+
+    All rows of an ``a`` have the same ``part`` and lie in one partition, so what is grouped by
+    ``part`` and ``a`` needs no shuffle. Lists of members are sent there instead of pairs: a large
+    group goes once to every part, not once to every member. There is about one task for every
+    ``chunk`` pairs. The rows ``(a, b)`` of ``extra`` are added with a null group.
+    """
+    lists = df.groupBy(group).agg(F.collect_list(member).alias("_all"))
+    size = F.count(F.lit(1)).cast("double")
+    pairs = df.groupBy(group).agg((size * size / (1 if both else 2)).alias("_n")).agg(F.sum("_n")).first()[0] or 0
+    tasks = int(pairs / chunk) + 1
+    parts = 4 * tasks  # several for each task even out their sizes
+    part = lambda c: F.pmod(F.xxhash64(c), F.lit(parts)).alias("part")
+    mine = df.groupBy(group, part(member)).agg(F.collect_list(member).alias("_mine"))
+    later = F.filter("_all", lambda x: x > F.array_min("_mine"))
+    dealt = mine.join(lists, group).select("part", group, "_mine", ("_all" if both else later.alias("_all")))
+    if extra is not None:
+        dealt = dealt.union(extra.select(part(a), F.lit(None), F.array(a), F.array(b)))
+    rows = dealt.repartition(tasks, "part").select("part", group, F.explode("_mine").alias(a), "_all").select(
+        "part", a, F.explode("_all").alias(b), group)
+    return rows.where(F.col(a) != F.col(b) if both else F.col(a) < F.col(b))
+
+
 def spread_join(left: DataFrame, right: DataFrame, key: str, spread: str,
                 chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Inner join on ``key`` where one key may hold a large share of ``left``.

@@ -12,7 +12,7 @@ from loglens.operators.changes import value_periods
 from loglens.operators.graph import two_hop_reach
 from loglens.operators.inventory import list_folders
 from loglens.operators.membership import uptime_by_day
-from loglens.operators.pairs import spread_join
+from loglens.operators.pairs import gathered_pairs, spread_join
 from loglens.operators.similarity import fraction_order, most_similar_sets
 from loglens.operators.traffic import quota_crossings
 from loglens.plans.flow import bucket_ranking_job, clean_table_job
@@ -62,6 +62,18 @@ def test_fractions_are_ordered_exactly(spark):
     assert [tuple(r) for r in found] == sorted(rows, key=lambda r: (-Fraction(*r), r[0]))
 
 
+def test_gathered_pairs_of_a_member_lie_in_one_partition(spark):
+    groups = {"hot": range(30), "small": (3, 1), "one": (7,)}
+    rows = spark.createDataFrame([(g, m) for g, members in groups.items() for m in members], "g string, m long")
+    extra = spark.createDataFrame([(3, 99)], "a long, b long")
+    for both in (False, True):
+        found = gathered_pairs(rows, "g", "m", "a", "b", both, extra, chunk=50).withColumn("at", F.spark_partition_id()).collect()
+        pairs = [(a, b, g) for g, members in groups.items() for a in members for b in members if a < b or both and a != b]
+        assert sorted((r.a, r.b, r.g or "") for r in found) == sorted([*pairs, (3, 99, "")])
+        assert len({(r.a, r.part, r["at"]) for r in found}) == len({r.a for r in found})
+        assert len({r["at"] for r in found}) > 1
+
+
 def test_spread_join_gives_every_match_once(spark):
     left = spark.createDataFrame([("hot", i) for i in range(50)] + [("b", 1), ("only left", 1), (None, 1)], "k string, l long")
     right = spark.createDataFrame([("hot", i) for i in range(4)] + [("b", 7), ("b", 7), (None, 1)], "k string, r long")
