@@ -7,6 +7,8 @@ when its rate is between 1 and 5.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +141,14 @@ def rating_files_job(spark: SparkSession, movies_path: str, ratings_path: str, o
     return enriched
 
 
+def seen_tiers(most: int, first: int = 16, factor: int = 4) -> list[tuple[int, int]]:
+    """Ranges (above, up to) of seen movies from 0 to ``most``, each ``factor`` times as far as the last."""
+    ends = [0, first]
+    while ends[-1] < most:
+        ends.append(ends[-1] * factor)
+    return list(zip(ends, [*ends[1:-1], most]))
+
+
 def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
                           rank: int = 8, seed: int = 11) -> DataFrame:
     """Top ``k`` unseen movies per user from an ALS factorisation of the latest
@@ -146,10 +156,9 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
 
     Ids are numbered densely in parallel (no driver-side index). ALS ranks every
     movie for a user; to keep ``k`` unseen ones after removing the seen ones, a
-    user who has seen s movies needs the top k + s. Users are served in two
-    tiers: most users get k + the 90th-percentile seen count, and the few heavier
-    users get k + the largest seen count, so one heavy user does not widen the
-    lists of everybody else. Without a valid rating there are no rows.
+    user who has seen s movies needs the top k + s. Users are served in tiers of
+    similar s, so all lists together grow with the ratings, and one heavy user does
+    not widen the lists of others. Without a valid rating there are no rows.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -165,16 +174,10 @@ def rating_recommendation(spark: SparkSession, data_dir: str, k: int = 10,
         return spark.createDataFrame([], "user_id string, rank int, movie_id string, movie_name string, score double")
     model = ALS(userCol="u", itemCol="m", ratingCol="r", rank=rank, maxIter=10, regParam=0.1,
                 seed=seed, coldStartStrategy="drop").fit(train)
-    seen = train.groupBy("u").agg(F.count(F.lit(1)).alias("_seen"))
-    stats = seen.agg(F.percentile_approx("_seen", 0.9).alias("p90"), F.max("_seen").alias("top")).first()
-    light_k, heavy_k = k + int(stats.p90 or 0), k + int(stats.top or 0)
-    light = model.recommendForUserSubset(seen.where(F.col("_seen") <= stats.p90).select(
-        F.col("u")), light_k)
-    tiers = light
-    if heavy_k > light_k:
-        heavy = model.recommendForUserSubset(seen.where(F.col("_seen") > stats.p90).select(
-            F.col("u")), heavy_k)
-        tiers = light.unionByName(heavy)
+    seen = train.groupBy("u").agg(F.count(F.lit(1)).alias("_seen")).persist()
+    tiers = [model.recommendForUserSubset(seen.where(F.col("_seen").between(low + 1, high)).select("u"), k + high)
+             for low, high in seen_tiers(seen.agg(F.max("_seen")).first()[0])]
+    tiers = reduce(DataFrame.unionByName, tiers)
     recs = tiers.select("u", F.explode("recommendations").alias("_rec")).select(
         "u", F.col("_rec.m").alias("m"), F.col("_rec.rating").alias("score"))
     unseen = recs.join(train.select("u", "m"), ["u", "m"], "left_anti")

@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from loglens.plans import flow, friends
+from loglens.plans.ratings import seen_tiers
 
 
 def _exact_lines(spark, data_dir):
@@ -69,3 +70,11 @@ def test_recommendations_are_unseen_and_ten_per_user(spark, data_root):
     seen = {r.user_id: r["count"] for r in latest.groupBy("user_id").count().collect()}
     assert set(per_user) == set(seen)
     assert all(n == min(10, movies - seen[u]) for u, n in per_user.items())
+
+
+def test_recommendation_lists_stay_near_what_a_user_has_seen():
+    for most in (1, 16, 17, 5000):
+        tiers = seen_tiers(most)
+        for seen in range(1, most + 1):
+            (up_to,) = [high for low, high in tiers if low < seen <= high]
+            assert seen <= up_to <= max(16, 4 * seen)
