@@ -53,7 +53,7 @@ def common_friends_job(edge_df: DataFrame, out_dir: str) -> DataFrame:
     friend and collects each pair's shared friends, written as
     ``a-b:f1,f2`` text."""
     inverted = inverted_lists_job(edge_df, out_dir)
-    pairs = graph.shared_friend_pairs(graph.explode_inverted(inverted))
+    pairs = graph.shared_friend_pairs(graph.explode_inverted(inverted), gathered=True)
     common = graph.collect_common_friends(pairs)
     path = f"{out_dir}/common"
     common.write.mode("overwrite").parquet(path)
