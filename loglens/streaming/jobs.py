change_feed_stream: handle the writes of many keys in one call

Symptom: the change feed spent most of its CPU time in Python, however few writes a key had in a batch.
Evidence: a profile of the Python workers showed two thirds of their time in building and converting a pandas data frame for every key, and most of the rest in six state calls for each; over 252,500 writes of 13,206 keys the query took 86 CPU seconds, 79 of them in Python.
Fix: the state is grouped by 1,024 sets of keys, so a frame holds the writes of many keys, and state is read only where a key has some. Checkpoints of the earlier layout stop with a schema error; such a feed must start anew in an empty work folder.
Effect: at 1 GB of input CPU 2442 -> 1072 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 10085 -> 2602 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 2293 -> 1220 s, shuffle 0.71 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -129,6 +129,10 @@ def flow_hourly_stream(spark: SparkSession, source: str, work: str, files_per_ba
 
 # --- change feed with per-key state -------------------------------------------
 
+# Sets of keys that the feed's state is kept in. A checkpoint is tied to it.
+KEY_SETS = 1024
+
+
 def change_feed_stream(spark: SparkSession, source: str, work: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """The change feed of ``config_changes`` rows arriving in any order.
@@ -138,9 +142,10 @@ def change_feed_stream(spark: SparkSession, source: str, work: str,
     version of the next write's row, or its withdrawal. Returned is the newest version of
     every row.
     """
-    writes = parquet_stream(spark, source, files_per_batch).select("key", F.col("seq").cast("long"), "value")
+    writes = parquet_stream(spark, source, files_per_batch).select(
+        F.pmod(F.xxhash64("key"), F.lit(KEY_SETS)).alias("key_set"), "key", F.col("seq").cast("long"), "value")
     with rocksdb_state(spark):
-        feed = writes.groupBy("key").transformWithStateInPandas(FeedCorrector(), FEED_ROWS, "Update", "None")
+        feed = writes.groupBy("key_set").transformWithStateInPandas(FeedCorrector(), FEED_ROWS, "Update", "None")
         _start(feed.writeStream.outputMode("update").foreachBatch(
             changelog_writer(f"{work}/feed_log")), work, "feed")
     return latest_from_changelog(spark, f"{work}/feed_log", ["key", "seq"], "revision").where(

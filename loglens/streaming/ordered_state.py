@@ -8,6 +8,7 @@ however long the key's history is.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,19 +21,20 @@ _LOWEST = -(2**63)
 class OrderedWrites:
     """Writes by ``seq`` in runs of up to ``most`` of them.
 
-    ``bounds`` holds the lowest seq that each run may hold; ``runs`` maps a bound to the run's
-    seqs and values and is read and written one run at a time.
+    ``bounds`` holds the lowest seq that each run may hold, and is empty before the first write.
+    ``runs`` maps ``owner`` and a bound to the run's seqs and values and is read and written one
+    run at a time.
     """
 
-    def __init__(self, bounds: list[int], runs, most: int = 256) -> None:
+    def __init__(self, bounds: list[int], runs, most: int = 256, owner: tuple = ()) -> None:
         self.bounds = bounds or [_LOWEST]
-        self._stored, self._loaded, self._changed, self._most = runs, {}, set(), most
+        self._loaded = {} if bounds else {_LOWEST: ([], [])}
+        self._stored, self._changed, self._most, self._owner = runs, set(), most, owner
 
     def _run(self, i: int) -> tuple[list[int], list[str | None]]:
         bound = self.bounds[i]
         if bound not in self._loaded:
-            found = self._stored.getValue((bound,)) if self._stored.containsKey((bound,)) else ([], [])
-            self._loaded[bound] = tuple(map(list, found))
+            self._loaded[bound] = tuple(map(list, self._stored.getValue((*self._owner, bound))))
         return self._loaded[bound]
 
     def insert(self, seq: int, value: str | None) -> bool:
@@ -71,7 +73,7 @@ class OrderedWrites:
 
     def save(self) -> None:
         for bound in self._changed:
-            self._stored.updateValue((bound,), self._loaded[bound])
+            self._stored.updateValue((*self._owner, bound), self._loaded[bound])
         self._changed = set()
 
 
@@ -83,36 +85,46 @@ def change_of(previous: str | None, value: str | None) -> str | None:
 
 
 class FeedCorrector(StatefulProcessor):
-    """Labels a key's writes as they arrive, and labels the following write anew if one
+    """Labels each key's writes as they arrive, and labels the following write anew if one
     arrives late.
 
     Every emitted row replaces earlier rows of the same write with a smaller ``revision``; a
-    null ``change`` withdraws them.
+    null ``change`` withdraws them. The stream is grouped by sets of keys: most keys have few
+    writes in a batch, and a data frame for each of them costs far more than the writes do.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._index = handle.getValueState("index", "bounds array<long>, revision long")
-        self._runs = handle.getMapState("runs", "bound long", "seqs array<long>, vals array<string>")
+        self._revision = handle.getValueState("revision", "revision long")
+        self._bounds = handle.getMapState("bounds", "key string", "bounds array<long>")
+        self._runs = handle.getMapState("runs", "key string, bound long", "seqs array<long>, vals array<string>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
-        bounds, revision = self._index.get() if self._index.exists() else ([], 0)
+        revision, = self._revision.get() or (0,)
         for batch in rows:
-            writes = OrderedWrites(list(bounds), self._runs)
-            values = batch["value"].astype(object).where(batch["value"].notna(), None)
-            new = {s for s, v in zip(batch["seq"].tolist(), values, strict=True) if writes.insert(s, v)}
             revision += 1
-            out = []
-            for seq in sorted(new):
-                previous, value, after = writes.around(seq)
-                if change := change_of(previous, value):
-                    out.append((key[0], seq, change, value, previous, revision))
-                if after is not None and after not in new:
-                    _, later, _ = writes.around(after)
-                    out.append((key[0], after, change_of(value, later), later, value, revision))
-            writes.save()
-            bounds = writes.bounds
+            values = batch["value"].astype(object).where(batch["value"].notna(), None)
+            arrived = defaultdict(list)
+            for name, seq, value in zip(batch["key"], batch["seq"].tolist(), values, strict=True):
+                arrived[name].append((seq, value))
+            out = [(name, *row, revision) for name, writes in arrived.items() for row in self._label(name, writes)]
             yield pd.DataFrame(out, columns=["key", "seq", "change", "value", "previous_value", "revision"])
-        self._index.update((bounds, revision))
+        self._revision.update((revision,))
+
+    def _label(self, name: str, arrived: list[tuple[int, str | None]]) -> Iterator[tuple]:
+        """Add writes of one key to the state; the labels that are new or changed."""
+        known, = self._bounds.getValue((name,)) or ([],)
+        writes = OrderedWrites(list(known), self._runs, owner=(name,))
+        new = {seq for seq, value in arrived if writes.insert(seq, value)}
+        for seq in sorted(new):
+            previous, value, after = writes.around(seq)
+            if change := change_of(previous, value):
+                yield seq, change, value, previous
+            if after is not None and after not in new:
+                _, later, _ = writes.around(after)
+                yield after, change_of(value, later), later, value
+        writes.save()
+        if writes.bounds != known:
+            self._bounds.updateValue((name,), (writes.bounds,))
 
     def close(self) -> None:
         pass

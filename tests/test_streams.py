@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from loglens.operators.changes import change_labels
 from loglens.streaming import jobs
-from loglens.streaming.ordered_state import OrderedWrites, change_of
+from loglens.streaming.ordered_state import FeedCorrector, OrderedWrites, change_of
 
 WRITES = "key string, seq long, value string, ts timestamp"
 UTC = dt.timezone.utc
@@ -47,6 +48,50 @@ def _feed_by_hand(rows):
     return out
 
 
+class _Handle:
+    """The states of one group, kept in memory; a missing value is None, as in a stream."""
+
+    def getMapState(self, *_):
+        state = _Runs()
+        state.getValue = state.get
+        return state
+
+    def getValueState(self, *_):
+        return _Value()
+
+
+class _Value:
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_the_writes_of_many_keys_are_labelled_in_one_frame():
+    rng = random.Random(3)
+    rows = [(f"k{rng.randrange(90)}" if seq % 40 else "", seq, rng.choice([None, "", "x", "y"])) for seq in range(600)]
+    rng.shuffle(rows)
+    corrector, newest = FeedCorrector(), {}
+    corrector.init(_Handle())
+    for part in (rows[:300], rows[280:]):
+        frames = list(corrector.handleInputRows((5,), iter([pd.DataFrame(part, columns=["key", "seq", "value"])]), None))
+        assert len(frames) == 1
+        newest |= {(r.key, r.seq): tuple(r)[:5] for r in frames[0].itertuples(index=False)}
+    assert {r for r in newest.values() if r[2]} == _feed_by_hand(rows)
+
+
+def test_a_missing_key_is_a_key_of_its_own(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for rows in [(None, 2, "b", at), ("", 3, "c", at)], [(None, 1, "a", at), ("k", 4, None, at)]:
+        _append(spark, rows, WRITES, source)
+        found = {tuple(r) for r in jobs.change_feed_stream(spark, source, work).collect()}
+    assert found == {(None, 1, "add", "a", None), (None, 2, "update", "b", "a"), ("", 3, "add", "c", None)}
+
+
 def _append(spark, rows, schema, source):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
 
